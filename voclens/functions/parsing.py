@@ -46,7 +46,8 @@ def parse_created_at(c) -> Column:
     minute = F.coalesce(F.nullif(part(5), F.lit("")).cast("int"), F.lit(0))
     second_whole = F.coalesce(F.nullif(part(6), F.lit("")).cast("int"), F.lit(0))
     micros = F.rpad(part(7), 6, "0").cast("int")
-    seconds = second_whole.cast("decimal(8,6)") + (micros.cast("decimal(8,6)") / F.lit(1000000))
+    total_micros = (second_whole.cast("long") * F.lit(1000000) + micros).cast("decimal(10,0)")
+    seconds = (total_micros / F.lit(1000000)).cast("decimal(8,6)")
     zone = part(8)
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     off_h = F.when(zone.rlike("^[+-]"), F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
