@@ -125,3 +125,68 @@ def labels(reply):
     if not isinstance(summ, str) or len(summ) > 200:
         return None
     return (s, c, summ, u)
+
+
+def first_valid(replies):
+    """Per feedback id: (attempt, labels) of the first valid attempt 1-3, or (None, None)."""
+    by_id = {}
+    for r in replies:
+        attempts = by_id.setdefault(r["feedback_id"], {})
+        cur = attempts.get(r["attempt"])
+        if cur is None or r["reply_id"] < cur[0]:
+            attempts[r["attempt"]] = (r["reply_id"], r["reply"])
+    out = {}
+    for fid, attempts in by_id.items():
+        out[fid] = (None, None)
+        for a in (1, 2, 3):
+            if a in attempts:
+                lab = labels(attempts[a][1])
+                if lab:
+                    out[fid] = (a, lab)
+                    break
+    return out
+
+
+def ingest_sequential(stored_ids, incoming_rows, outcomes):
+    """File-by-file ingest exactly as the rules state it.
+
+    Returns (appended rows by id, per-file ledger dict).
+    """
+    stored = set(stored_ids)
+    files = {}
+    for r in incoming_rows:
+        files.setdefault(r["file_name"], {})[r["row_no"]] = r
+    order = sorted(files, key=lambda f: (next(iter(files[f].values()))["landed_at"], f))
+    appended, ledger = {}, {}
+    for f in order:
+        rows = [files[f][k] for k in sorted(files[f])]
+        landed = rows[0]["landed_at"]
+        bad_ids = sum(1 for r in rows if parse_id(r["id"]) is None)
+        if bad_ids:
+            ledger[f] = (landed, "rejected", "bad_id", len(rows), 0, 0, 0, bad_ids)
+            continue
+        firsts = {}
+        for r in rows:
+            firsts.setdefault(parse_id(r["id"]), r)
+        remaining = {i: r for i, r in firsts.items() if i not in stored}
+        bad_dates = sum(1 for r in remaining.values() if parse_created_at(r["created_at"]) is None)
+        if bad_dates:
+            ledger[f] = (landed, "rejected", "bad_created_at", len(rows), 0, 0, 0, bad_dates)
+            continue
+        ok = fail = 0
+        for i, r in remaining.items():
+            attempt, lab = outcomes.get(i, (None, None))
+            rec = {
+                "id": i,
+                "source": r["source"] if r["source"] is not None else "",
+                "text": clean_text(r["text"]),
+                "created_at": parse_created_at(r["created_at"]),
+                "labels": lab,
+                "processing_failed": 0 if lab else 1,
+            }
+            appended[i] = rec
+            stored.add(i)
+            ok += 1 if lab else 0
+            fail += 0 if lab else 1
+        ledger[f] = (landed, "loaded", None, len(rows), ok, fail, len(rows) - ok - fail, 0)
+    return appended, ledger

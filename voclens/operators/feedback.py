@@ -47,25 +47,35 @@ def top_category(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(best).select(*keys, "best.category", "best.count")
 
 
-def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Overview per key: total, count per sentiment, high urgency, top category.
-
-    Counts are combined per (keys, category) first, so every input row is
-    touched once and the top category (most rows, then smallest first id)
-    falls out of the same pass. With no keys and no rows the result is still
-    one row of zeros and a NULL category.
-    """
-    per_category = rows.groupBy(*keys, "category").agg(
+def category_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """First stage of the overview: per (keys, category) the row count, the
+    smallest id, the per-sentiment counts and the high-urgency count."""
+    return rows.groupBy(*keys, "category").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("id").alias("first_id"),
         *sentiment_counts(),
         F.count_if(F.col("urgency") == "high").alias("high"),
     )
+
+
+def combine_category_counts(per_category: DataFrame, keys: list[str]) -> DataFrame:
+    """Second stage: totals per key and the top category (most rows, then
+    smallest first id; a NULL category can win and gives NULL)."""
     zero = F.lit(0).cast("long")
-    totals = per_category.groupBy(*keys).agg(
+    return per_category.groupBy(*keys).agg(
         F.coalesce(F.sum("n"), zero).alias("total_reviews"),
         *[F.coalesce(F.sum(s), zero).alias(s) for s in SENTIMENTS],
         F.coalesce(F.sum("high"), zero).alias("high_urgency_count"),
         F.min_by("category", F.struct((-F.col("n")).alias("n"), F.col("first_id"))).alias("top_category"),
     )
-    return totals
+
+
+def summarize(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Overview per key: total, count per sentiment, high urgency, top category.
+
+    Counts are combined per (keys, category) first, so every input row is
+    touched once and the top category falls out of the same pass. With no
+    keys and no rows the result is still one row of zeros and a NULL
+    category.
+    """
+    return combine_category_counts(category_counts(rows, keys), keys)

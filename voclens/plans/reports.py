@@ -165,7 +165,7 @@ def _daily_negatives(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _with_trend(daily: DataFrame, keys: list[str]) -> DataFrame:
+def with_trend(daily: DataFrame, keys: list[str]) -> DataFrame:
     """Add the negative share and its mean over this and the two previous rows."""
     w = Window.partitionBy(*keys).orderBy("day") if keys else Window.orderBy("day")
     nums = [F.col("negative_count"), F.lag("negative_count", 1).over(w), F.lag("negative_count", 2).over(w)]
@@ -187,12 +187,12 @@ def sentiment_trend(feedback: DataFrame) -> DataFrame:
     The window runs on one row per day, so its single partition holds a
     calendar's worth of rows however large the table is.
     """
-    return _with_trend(_daily_negatives(labelled(feedback), []), []).orderBy("day")
+    return with_trend(_daily_negatives(labelled(feedback), []), []).orderBy("day")
 
 
 def sentiment_trend_by_source(feedback: DataFrame) -> DataFrame:
     """The daily trend separately per source, each over its own days."""
-    return _with_trend(_daily_negatives(labelled(feedback), ["source"]), ["source"])
+    return with_trend(_daily_negatives(labelled(feedback), ["source"]), ["source"])
 
 
 def negative_share_by_week(feedback: DataFrame) -> DataFrame:
