@@ -56,23 +56,29 @@ def first_valid_reply(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
     """Per feedback id: the labels of its first valid attempt (1 to
     ``max_attempts``) and that attempt's number, or a failure flag.
 
-    Each attempt's reply is taken from its smallest reply_id; only that one
-    reply per attempt is validated. Both aggregates combine partially before
-    their shuffle.
+    Each reply is validated where it is read; one aggregate per feedback id
+    then keeps, for every attempt, the outcome of its smallest reply_id.
+    Only the short label values cross the shuffle, after a partial
+    aggregate, never the raw reply text.
     """
     spark = replies.sparkSession
     with duplicate_keys_last_wins(spark):
-        per_attempt = replies.groupBy("feedback_id", "attempt").agg(F.min_by("reply", "reply_id").alias("reply"))
-        checked = per_attempt.select("feedback_id", "attempt", reply_labels("reply").alias("l"))
-    usable = F.col("attempt").between(1, max_attempts) & F.col("l").isNotNull()
-    order = F.when(usable, F.col("attempt"))
-    outcome = checked.groupBy("feedback_id").agg(
-        F.min_by(F.col("l"), order).alias("l"), F.min(order).alias("attempt_used")
+        checked = replies.select("feedback_id", "attempt", "reply_id", reply_labels("reply").alias("l"))
+    outcome = F.struct(F.col("l").isNotNull().alias("ok"), F.col("l"))
+    per_id = checked.groupBy("feedback_id").agg(
+        *[
+            F.min_by(outcome, F.when(F.col("attempt") == a, F.col("reply_id"))).alias(f"a{a}")
+            for a in range(1, max_attempts + 1)
+        ]
     )
-    return outcome.select(
+    attempts = range(1, max_attempts + 1)
+    labels = F.coalesce(*[F.when(F.col(f"a{a}.ok"), F.col(f"a{a}.l")) for a in attempts])
+    attempt_used = F.coalesce(*[F.when(F.col(f"a{a}.ok"), F.lit(a)) for a in attempts])
+    chosen = per_id.select("feedback_id", labels.alias("l"), attempt_used.cast("int").alias("attempt_used"))
+    return chosen.select(
         "feedback_id",
         *[F.col(f"l.{c}").alias(c) for c in LABEL_COLUMNS],
-        F.col("attempt_used").cast("int").alias("attempt_used"),
+        "attempt_used",
         F.when(F.col("attempt_used").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("processing_failed"),
     )
 

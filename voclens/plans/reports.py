@@ -234,19 +234,19 @@ def mean_high_urgency_age(feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
 def stale_urgent_issues(feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """High-urgency issues strictly older than their mean age, oldest first.
 
-    The comparison ``age * n > sum(age)`` is exact, so a row equal to the
-    mean is excluded and the choice of rows does not depend on ``as_of``.
-    The baseline is a scalar subquery: Spark computes the one-row aggregate
-    first and inlines it into the filter, with no join.
+    Ages are whole microseconds, so ``age > mean`` is exactly
+    ``age > floor(sum / n)``: a row equal to the mean is excluded and the
+    choice of rows does not depend on ``as_of``. The threshold is one scalar
+    subquery: Spark computes the one-row aggregate first and inlines it
+    into the filter, with no join.
     """
     rows = _high_urgency(feedback, as_of)
-    baseline = rows.agg(
-        F.struct(
-            F.count(F.lit(1)).cast("decimal(38,0)").alias("n"),
-            F.sum(F.col("age_us").cast("decimal(38,0)")).alias("total_us"),
-        ).alias("b")
-    ).scalar()
-    stale = rows.where(F.col("age_us").cast("decimal(38,0)") * baseline["n"] > baseline["total_us"])
+    total = F.sum(F.col("age_us").cast("decimal(38,0)"))
+    n = F.count(F.lit(1)).cast("decimal(38,0)")
+    truncated = idiv(total, n)
+    floored = F.when(truncated.cast("decimal(38,0)") * n > total, truncated - F.lit(1)).otherwise(truncated)
+    threshold = rows.agg(floored.alias("threshold")).scalar()
+    stale = rows.where(F.col("age_us") > threshold)
     return stale.select(
         "id", "source", "issue_summary", "category", days_1dp(F.col("age_us")).alias("age_days")
     ).orderBy(F.col("age_days").desc(), F.col("id").asc())
