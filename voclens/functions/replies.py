@@ -9,10 +9,10 @@ is coerced, and for a duplicate key the last value counts.
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voclens.functions.text import WHITESPACE_CLASS, _col
+from voclens.functions.text import _col, strip_whitespace
 from voclens.schema import CATEGORIES, MAX_SUMMARY_CHARS, SENTIMENTS, URGENCIES
 
 # Appended after the reply inside a JSON array: a reply is one JSON value
@@ -40,12 +40,15 @@ def duplicate_keys_last_wins(spark: SparkSession):
 def strip_fences(c) -> Column:
     """Trim whitespace, drop a leading ```json, then a leading ```, then a
     trailing ```, and trim again. Case-sensitive; text around a fence stays."""
-    ws = WHITESPACE_CLASS
-    s = F.regexp_replace(_col(c), rf"^{ws}+|{ws}+\z", "")
-    s = F.regexp_replace(s, r"^```json", "")
-    s = F.regexp_replace(s, r"^```", "")
-    s = F.regexp_replace(s, r"```\z", "")
-    return F.regexp_replace(s, rf"^{ws}+|{ws}+\z", "")
+    s = strip_whitespace(_col(c))
+    s = _remove_prefix(s, "```json")
+    s = _remove_prefix(s, "```")
+    s = F.when(F.endswith(s, F.lit("```")), F.left(s, F.length(s) - F.lit(3))).otherwise(s)
+    return strip_whitespace(s)
+
+
+def _remove_prefix(s: Column, prefix: str) -> Column:
+    return F.when(F.startswith(s, F.lit(prefix)), F.substr(s, F.lit(len(prefix) + 1))).otherwise(s)
 
 
 def parse_strict(stripped) -> Column:
@@ -70,16 +73,35 @@ def json_type(v) -> Column:
     )
 
 
+def kind_of_text(text) -> Column:
+    """Kind of a text already known to be exactly one JSON value with no
+    surrounding whitespace, read from its first character."""
+    first = F.left(_col(text), F.lit(1))
+    return (
+        F.when(first == "{", F.lit("object"))
+        .when(first == "[", F.lit("array"))
+        .when(first == '"', F.lit("string"))
+        .when(first.isin("t", "f"), F.lit("boolean"))
+        .when(first == "n", F.lit("null"))
+        .otherwise(F.lit("number"))
+    )
+
+
 def _string_field(v: Column, key: str) -> Column:
     """The field's value when it is a JSON string, else NULL."""
     field = F.try_variant_get(v, f"$.{key}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
-def extract_labels(v) -> Column:
-    """STRUCT of the four labels when the parsed reply is a valid label object, else NULL."""
+def extract_labels(v, is_object: Column | None = None) -> Column:
+    """STRUCT of the four labels when the parsed reply is a valid label object, else NULL.
+
+    ``is_object`` may be given when cheaper to know than from the value's
+    schema, e.g. from the first character of the text it was parsed from.
+    """
     v = _col(v)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    if is_object is None:
+        is_object = F.schema_of_variant(v).startswith("OBJECT")
     sentiment = _string_field(v, "sentiment")
     category = _string_field(v, "category")
     summary = _string_field(v, "issue_summary")
@@ -104,6 +126,22 @@ def extract_labels(v) -> Column:
 def reply_labels(reply) -> Column:
     """From raw reply text straight to the label STRUCT, or NULL when invalid.
 
-    Build inside ``duplicate_keys_last_wins`` so repeated keys parse.
+    Build inside ``duplicate_keys_last_wins`` so repeated keys parse. Over
+    a DataFrame prefer ``with_reply_labels``, which parses each reply once.
     """
     return extract_labels(parse_strict(strip_fences(reply)))
+
+
+def with_reply_labels(df: DataFrame, reply: str = "reply", out: str = "l") -> DataFrame:
+    """Add the label STRUCT of column ``reply`` as column ``out``.
+
+    The stripped text and the parsed value are separate projections, so
+    the JSON is parsed once per reply rather than once per use.
+    """
+    spark = df.sparkSession
+    with duplicate_keys_last_wins(spark):
+        stripped = df.withColumn("_s", strip_fences(reply))
+        staged = stripped.withColumn("_v", parse_strict("_s"))
+        # A whole JSON value with no surrounding whitespace is an object exactly when it starts with '{'.
+        is_object = F.startswith(F.col("_s"), F.lit("{"))
+        return staged.withColumn(out, extract_labels("_v", is_object)).drop("_v", "_s")

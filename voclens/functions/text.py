@@ -12,13 +12,23 @@ WHITESPACE_CLASS = (
 )
 
 
+# The same code points as a plain string, for Spark's trim(chars).
+WHITESPACE_CHARS = "".join(
+    [chr(c) for c in range(0x09, 0x0E)]
+    + [chr(c) for c in range(0x1C, 0x21)]
+    + ["\u0085", "\u00a0", "\u1680"]
+    + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip_whitespace(c) -> Column:
     """Remove whitespace (the set above) from both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z", "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c) -> Column:

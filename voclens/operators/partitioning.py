@@ -1,0 +1,16 @@
+"""Parallelism helpers."""
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields
+    fewer partitions than cores, before CPU-heavy per-row work (JSON and
+    date parsing). A table stored as one large row group otherwise runs
+    in a single task; inputs that already arrive in many partitions are
+    left alone, so large tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

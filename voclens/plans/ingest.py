@@ -133,17 +133,20 @@ def ingest(
     run_id = uuid.uuid4().hex
     store.ensure(spark)
 
-    rows = typed(incoming).join(store.read_log(spark).select("file_name"), "file_name", "left_anti")
+    # Landed rows are parsed once and staged; every later step reads the copy.
+    untreated = typed(incoming).join(store.read_log(spark).select("file_name"), "file_name", "left_anti")
+    if max_files is not None:
+        firsts = untreated.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+        chosen = firsts.orderBy("landed_at", "file_name").limit(max_files).select("file_name")
+        untreated = untreated.join(chosen, "file_name", "left_semi")
+    rows_path = store.staging_path(run_id, "rows")
+    untreated.write.parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     files = rows.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(~F.col("id_valid")).alias("bad_id_rows"),
     )
-    files_path = store.staging_path(run_id, "files")
-    if max_files is not None:
-        files = files.orderBy("landed_at", "file_name").limit(max_files)
-    files.write.parquet(files_path)
-    files = spark.read.parquet(files_path)
 
     # Step 2: per file and id the lowest row_no, without ids already stored.
     clean_files = files.where(F.col("bad_id_rows") == 0).select("file_name")

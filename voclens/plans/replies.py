@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from voclens.functions.replies import (
     duplicate_keys_last_wins,
     extract_labels,
-    json_type,
+    kind_of_text,
     parse_strict,
-    reply_labels,
     strip_fences,
+    with_reply_labels,
 )
+from voclens.operators.partitioning import spread_if_narrow
 from voclens.schema import LABEL_COLUMNS, MAX_ATTEMPTS
 from voclens.sources.tables import read_replies
 
@@ -32,24 +33,25 @@ def strip_reply_fences(replies: DataFrame) -> DataFrame:
 def parse_reply_json(replies: DataFrame) -> DataFrame:
     """Whether each stripped reply is exactly one JSON value, and its kind."""
     spark = replies.sparkSession
+    calls = distinct_calls(replies.where(F.col("reply").isNotNull())).select("reply_id", "reply")
+    stripped = calls.select("reply_id", strip_fences("reply").alias("s"))
     with duplicate_keys_last_wins(spark):
-        calls = distinct_calls(replies.where(F.col("reply").isNotNull()))
-        parsed = calls.select("reply_id", parse_strict(strip_fences("reply")).alias("v"))
-        return parsed.select("reply_id", F.col("v").isNotNull().alias("is_json"), json_type("v").alias("json_type"))
+        parsed = stripped.select("reply_id", "s", parse_strict("s").alias("v"))
+    return parsed.select(
+        "reply_id", F.col("v").isNotNull().alias("is_json"), F.when(F.col("v").isNotNull(), kind_of_text("s")).alias("json_type")
+    )
 
 
 def validate_replies(replies: DataFrame) -> DataFrame:
     """Every distinct call: valid or not, and its four labels when valid."""
-    spark = replies.sparkSession
-    with duplicate_keys_last_wins(spark):
-        calls = distinct_calls(replies).select("reply_id", "feedback_id", "attempt", reply_labels("reply").alias("l"))
-        return calls.select(
-            "reply_id",
-            "feedback_id",
-            "attempt",
-            F.col("l").isNotNull().alias("valid"),
-            *[F.col(f"l.{c}").alias(c) for c in LABEL_COLUMNS],
-        )
+    calls = with_reply_labels(distinct_calls(replies).select("reply_id", "feedback_id", "attempt", "reply"), "reply", "l")
+    return calls.select(
+        "reply_id",
+        "feedback_id",
+        "attempt",
+        F.col("l").isNotNull().alias("valid"),
+        *[F.col(f"l.{c}").alias(c) for c in LABEL_COLUMNS],
+    )
 
 
 def first_valid_reply(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -61,9 +63,8 @@ def first_valid_reply(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
     Only the short label values cross the shuffle, after a partial
     aggregate, never the raw reply text.
     """
-    spark = replies.sparkSession
-    with duplicate_keys_last_wins(spark):
-        checked = replies.select("feedback_id", "attempt", "reply_id", reply_labels("reply").alias("l"))
+    calls = spread_if_narrow(replies.select("feedback_id", "attempt", "reply_id", "reply"))
+    checked = with_reply_labels(calls, "reply", "l")
     outcome = F.struct(F.col("l").isNotNull().alias("ok"), F.col("l"))
     per_id = checked.groupBy("feedback_id").agg(
         *[
@@ -93,16 +94,17 @@ def attempts_distribution(replies: DataFrame) -> DataFrame:
 def reply_failure_reasons(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Calls per (attempt, outcome): ok, transport, not_json or schema."""
     spark = replies.sparkSession
+    calls = distinct_calls(replies.where(F.col("attempt").between(1, max_attempts))).select("attempt", "reply")
+    stripped = calls.select("attempt", "reply", strip_fences("reply").alias("s"))
     with duplicate_keys_last_wins(spark):
-        calls = distinct_calls(replies.where(F.col("attempt").between(1, max_attempts)))
-        parsed = calls.select("attempt", "reply", parse_strict(strip_fences("reply")).alias("v"))
-        reason = (
-            F.when(F.col("reply").isNull(), F.lit("transport"))
-            .when(F.col("v").isNull(), F.lit("not_json"))
-            .when(extract_labels("v").isNull(), F.lit("schema"))
-            .otherwise(F.lit("ok"))
-        )
-        return parsed.groupBy("attempt", reason.alias("reason")).agg(F.count(F.lit(1)).alias("calls"))
+        parsed = stripped.select("attempt", "reply", "s", parse_strict("s").alias("v"))
+    reason = (
+        F.when(F.col("reply").isNull(), F.lit("transport"))
+        .when(F.col("v").isNull(), F.lit("not_json"))
+        .when(extract_labels("v", F.startswith(F.col("s"), F.lit("{"))).isNull(), F.lit("schema"))
+        .otherwise(F.lit("ok"))
+    )
+    return parsed.groupBy("attempt", reason.alias("reason")).agg(F.count(F.lit(1)).alias("calls"))
 
 
 # ---------------------------------------------------------------- jobs over a deployment folder
