@@ -28,30 +28,38 @@ def parse_feedback_id(c) -> Column:
     return F.when(s.rlike(ID_PATTERN), s.try_cast("bigint"))
 
 
-def parse_created_at(c) -> Column:
-    """Raw creation-time text to TIMESTAMP_NTZ, or NULL when not valid.
-
-    A date alone means midnight. With 'Z' or an offset the instant is
-    converted to UTC; otherwise the wall-clock value is kept as written.
-    Impossible dates and times (Feb 30, 24:00, :60) are rejected.
-    """
+def created_at_parts(c) -> Column:
+    """ARRAY of the eight text fields of a well-shaped creation time
+    (year, month, day, hour, minute, second, fraction, zone; '' when
+    absent), or NULL when the text does not have a valid shape."""
     s = _col(c)
+    # One regex pass lays the fields out as "Y|M|D|h|m|s|fraction|zone"; a
+    # group that did not take part contributes an empty field.
+    laid_out = F.regexp_replace(s, CREATED_AT_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8")
+    return F.when(s.rlike(CREATED_AT_PATTERN), F.split(laid_out, r"\|"))
+
+
+def created_at_from_parts(parts) -> Column:
+    """TIMESTAMP_NTZ from ``created_at_parts``; NULL for impossible dates
+    or times. Offsets are converted to UTC."""
+    p = _col(parts)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(s, CREATED_AT_PATTERN, i)
-
-    matched = s.rlike(CREATED_AT_PATTERN)
-    year, month, day = (part(i).cast("int") for i in (1, 2, 3))
-    hour = F.coalesce(F.nullif(part(4), F.lit("")).cast("int"), F.lit(0))
-    minute = F.coalesce(F.nullif(part(5), F.lit("")).cast("int"), F.lit(0))
-    second_whole = F.coalesce(F.nullif(part(6), F.lit("")).cast("int"), F.lit(0))
-    micros = F.rpad(part(7), 6, "0").cast("int")
+        return F.get(p, i)
+
+    def number(i: int) -> Column:
+        return F.coalesce(F.nullif(part(i), F.lit("")).try_cast("int"), F.lit(0))
+
+    year, month, day = (part(i).try_cast("int") for i in (0, 1, 2))
+    hour, minute, second_whole = number(3), number(4), number(5)
+    micros = F.rpad(part(6), 6, "0").try_cast("int")
     total_micros = (second_whole.cast("long") * F.lit(1000000) + micros).cast("decimal(10,0)")
     seconds = (total_micros / F.lit(1000000)).cast("decimal(8,6)")
-    zone = part(8)
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(zone.rlike("^[+-]"), F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
-    off_m = F.when(zone.rlike("^[+-]"), F.substring(zone, 5, 2).cast("int")).otherwise(F.lit(0))
+    zone = part(7)
+    signed = F.startswith(zone, F.lit("+")) | F.startswith(zone, F.lit("-"))
+    sign = F.when(F.startswith(zone, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
+    off_h = F.when(signed, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    off_m = F.when(signed, F.substring(zone, 5, 2).try_cast("int")).otherwise(F.lit(0))
     fields_ok = (
         (year >= 1)
         & (hour <= 23)
@@ -62,4 +70,16 @@ def parse_created_at(c) -> Column:
     )
     wall = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
     offset = F.make_dt_interval(F.lit(0), off_h * sign, off_m * sign)
-    return F.when(matched & fields_ok, wall - offset)
+    return F.when(fields_ok, wall - offset)
+
+
+def parse_created_at(c) -> Column:
+    """Raw creation-time text to TIMESTAMP_NTZ, or NULL when not valid.
+
+    A date alone means midnight. With 'Z' or an offset the instant is
+    converted to UTC; otherwise the wall-clock value is kept as written.
+    Impossible dates and times (Feb 30, 24:00, :60) are rejected. Over a
+    DataFrame, project ``created_at_parts`` first and then
+    ``created_at_from_parts`` so the text is matched once.
+    """
+    return created_at_from_parts(created_at_parts(c))

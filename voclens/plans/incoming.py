@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voclens.functions.exact import MICROS_PER_DAY, days, micros_between
-from voclens.functions.parsing import parse_created_at, parse_feedback_id
+from voclens.functions.parsing import created_at_from_parts, created_at_parts, parse_feedback_id
 from voclens.functions.text import clean_text
 from voclens.sources.tables import read_feedback, read_incoming
 
@@ -37,7 +37,7 @@ def typed(incoming: DataFrame) -> DataFrame:
     """Typed view of distinct rows: parsed id and time with validity flags,
     source verbatim (NULL as ''), cleaned text. Nothing is dropped."""
     rows = distinct_rows(incoming)
-    return rows.select(
+    staged = rows.select(
         "file_name",
         "row_no",
         "landed_at",
@@ -45,9 +45,11 @@ def typed(incoming: DataFrame) -> DataFrame:
         F.col("id").alias("raw_id"),
         F.coalesce(F.col("source"), F.lit("")).alias("source"),
         clean_text("text").alias("text"),
-        parse_created_at("created_at").alias("created_at"),
+        created_at_parts("created_at").alias("_parts"),
         F.col("created_at").alias("raw_created_at"),
-    ).select(
+    )
+    parsed = staged.withColumn("created_at", created_at_from_parts("_parts")).drop("_parts")
+    return parsed.select(
         "*",
         F.col("id").isNotNull().alias("id_valid"),
         F.col("created_at").isNotNull().alias("created_at_valid"),
@@ -74,7 +76,8 @@ def parsed_ids(incoming: DataFrame) -> DataFrame:
 def parsed_created_at(incoming: DataFrame) -> DataFrame:
     """Each distinct raw creation-time string with its parsed value."""
     raw = incoming.select(F.col("created_at").alias("raw_created_at")).where(F.col("raw_created_at").isNotNull())
-    return raw.distinct().select("raw_created_at", parse_created_at("raw_created_at").alias("created_at"))
+    staged = raw.distinct().select("raw_created_at", created_at_parts("raw_created_at").alias("_parts"))
+    return staged.select("raw_created_at", created_at_from_parts("_parts").alias("created_at"))
 
 
 def quarantine_bad_rows(incoming: DataFrame) -> DataFrame:

@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 
 from voclens.schema import EXPORT_FIELDS
 
-# Widest header the reader maps; columns beyond it are ignored.
-MAX_COLUMNS = 64
+# Widest header the reader maps: export files carry four named columns and a
+# few extra ones at most; columns beyond the sixteenth are ignored. Each
+# extra generic column costs parse time on every row.
+MAX_COLUMNS = 16
 
 _CSV_OPTIONS = {
     "multiLine": "true",
