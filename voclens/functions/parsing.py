@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from voclens.functions.binding import let
 from voclens.functions.text import _col, strip_whitespace
 
 # A feedback id: optional sign, then ASCII digits only.
@@ -42,7 +43,10 @@ def created_at_parts(c) -> Column:
 def created_at_from_parts(parts) -> Column:
     """TIMESTAMP_NTZ from ``created_at_parts``; NULL for impossible dates
     or times. Offsets are converted to UTC."""
-    p = _col(parts)
+    return let(_col(parts), _timestamp_from_parts)
+
+
+def _timestamp_from_parts(p: Column) -> Column:
 
     def part(i: int) -> Column:
         return F.get(p, i)
@@ -78,8 +82,7 @@ def parse_created_at(c) -> Column:
 
     A date alone means midnight. With 'Z' or an offset the instant is
     converted to UTC; otherwise the wall-clock value is kept as written.
-    Impossible dates and times (Feb 30, 24:00, :60) are rejected. Over a
-    DataFrame, project ``created_at_parts`` first and then
-    ``created_at_from_parts`` so the text is matched once.
+    Impossible dates and times (Feb 30, 24:00, :60) are rejected. The
+    text is matched once however often the result is used.
     """
-    return created_at_from_parts(created_at_parts(c))
+    return let(created_at_parts(c), created_at_from_parts)

@@ -12,8 +12,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voclens.functions.binding import let
 from voclens.functions.text import _col, strip_whitespace
-from voclens.schema import CATEGORIES, MAX_SUMMARY_CHARS, SENTIMENTS, URGENCIES
+from voclens.schema import CATEGORIES, LABEL_COLUMNS, MAX_SUMMARY_CHARS, SENTIMENTS, URGENCIES
+
+LABEL_KEYS = LABEL_COLUMNS
 
 # Appended after the reply inside a JSON array: a reply is one JSON value
 # exactly when the array parses and holds two elements, the second being this.
@@ -54,10 +57,14 @@ def _remove_prefix(s: Column, prefix: str) -> Column:
 def parse_strict(stripped) -> Column:
     """VARIANT of the text when it is exactly one JSON value, else NULL."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), _col(stripped), F.lit(f',"{_END_MARKER}"]')))
-    whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def whole_value(w: Column) -> Column:
+        ends = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
+            w, "$[2]", "variant"
+        ).isNull()
+        return F.when(ends, F.try_variant_get(w, "$[0]", "variant"))
+
+    return let(wrapped, whole_value)
 
 
 def json_type(v) -> Column:
@@ -98,29 +105,28 @@ def extract_labels(v, is_object: Column | None = None) -> Column:
 
     ``is_object`` may be given when cheaper to know than from the value's
     schema, e.g. from the first character of the text it was parsed from.
+    The value is computed once however often it is used.
     """
-    v = _col(v)
     if is_object is None:
-        is_object = F.schema_of_variant(v).startswith("OBJECT")
-    sentiment = _string_field(v, "sentiment")
-    category = _string_field(v, "category")
-    summary = _string_field(v, "issue_summary")
-    urgency = _string_field(v, "urgency")
-    ok = (
-        is_object
-        & sentiment.isin(*SENTIMENTS)
-        & category.isin(*CATEGORIES)
-        & urgency.isin(*URGENCIES)
-        & summary.isNotNull()
-        & (F.length(summary) <= MAX_SUMMARY_CHARS)
-    )
-    labels = F.struct(
-        sentiment.alias("sentiment"),
-        category.alias("category"),
-        summary.alias("issue_summary"),
-        urgency.alias("urgency"),
-    )
-    return F.when(F.coalesce(ok, F.lit(False)), labels)
+        return let(_col(v), lambda b: _labels_of(b, F.schema_of_variant(b).startswith("OBJECT")))
+    return let(_col(v), lambda b: _labels_of(b, is_object))
+
+
+def _labels_of(v: Column, is_object: Column) -> Column:
+    fields = F.struct(*[_string_field(v, key).alias(key) for key in LABEL_KEYS])
+
+    def check(f: Column) -> Column:
+        ok = (
+            is_object
+            & f["sentiment"].isin(*SENTIMENTS)
+            & f["category"].isin(*CATEGORIES)
+            & f["urgency"].isin(*URGENCIES)
+            & f["issue_summary"].isNotNull()
+            & (F.length(f["issue_summary"]) <= MAX_SUMMARY_CHARS)
+        )
+        return F.when(F.coalesce(ok, F.lit(False)), f)
+
+    return let(fields, check)
 
 
 def reply_labels(reply) -> Column:

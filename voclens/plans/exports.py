@@ -50,7 +50,7 @@ def label_new_feedback(
     outcome into ready-to-store records (no file rejection applied)."""
     clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     fresh = new_rows_only(incoming, stored).where(F.col("created_at").isNotNull())
-    outcomes = first_valid_reply(replies.join(fresh.select(F.col("id").alias("feedback_id")), "feedback_id", "left_semi"))
+    outcomes = first_valid_reply(replies)
     joined = fresh.join(outcomes.withColumnRenamed("feedback_id", "id"), "id", "left")
     ok = F.coalesce(F.col("processing_failed") == 0, F.lit(False))
     return joined.select(

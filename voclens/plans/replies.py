@@ -33,25 +33,31 @@ def strip_reply_fences(replies: DataFrame) -> DataFrame:
 def parse_reply_json(replies: DataFrame) -> DataFrame:
     """Whether each stripped reply is exactly one JSON value, and its kind."""
     spark = replies.sparkSession
-    calls = distinct_calls(replies.where(F.col("reply").isNotNull())).select("reply_id", "reply")
+    calls = spread_if_narrow(replies.where(F.col("reply").isNotNull()).select("reply_id", "reply"))
     stripped = calls.select("reply_id", strip_fences("reply").alias("s"))
     with duplicate_keys_last_wins(spark):
         parsed = stripped.select("reply_id", "s", parse_strict("s").alias("v"))
-    return parsed.select(
-        "reply_id", F.col("v").isNotNull().alias("is_json"), F.when(F.col("v").isNotNull(), kind_of_text("s")).alias("json_type")
+    kinds = parsed.select(
+        "reply_id",
+        F.col("v").isNotNull().alias("is_json"),
+        F.when(F.col("v").isNotNull(), kind_of_text("s")).alias("json_type"),
     )
+    return kinds.dropDuplicates(["reply_id"])
 
 
 def validate_replies(replies: DataFrame) -> DataFrame:
     """Every distinct call: valid or not, and its four labels when valid."""
-    calls = with_reply_labels(distinct_calls(replies).select("reply_id", "feedback_id", "attempt", "reply"), "reply", "l")
-    return calls.select(
+    calls = spread_if_narrow(replies.select("reply_id", "feedback_id", "attempt", "reply"))
+    checked = with_reply_labels(calls, "reply", "l").select(
         "reply_id",
         "feedback_id",
         "attempt",
         F.col("l").isNotNull().alias("valid"),
         *[F.col(f"l.{c}").alias(c) for c in LABEL_COLUMNS],
     )
+    # Copies of a logged call share a reply_id and validate alike; dropping
+    # them after validation shuffles the short labels, not the reply text.
+    return checked.dropDuplicates(["reply_id"])
 
 
 def first_valid_reply(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -94,17 +100,18 @@ def attempts_distribution(replies: DataFrame) -> DataFrame:
 def reply_failure_reasons(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Calls per (attempt, outcome): ok, transport, not_json or schema."""
     spark = replies.sparkSession
-    calls = distinct_calls(replies.where(F.col("attempt").between(1, max_attempts))).select("attempt", "reply")
-    stripped = calls.select("attempt", "reply", strip_fences("reply").alias("s"))
+    calls = spread_if_narrow(replies.where(F.col("attempt").between(1, max_attempts)).select("reply_id", "attempt", "reply"))
+    stripped = calls.select("reply_id", "attempt", "reply", strip_fences("reply").alias("s"))
     with duplicate_keys_last_wins(spark):
-        parsed = stripped.select("attempt", "reply", "s", parse_strict("s").alias("v"))
+        parsed = stripped.select("reply_id", "attempt", "reply", "s", parse_strict("s").alias("v"))
     reason = (
         F.when(F.col("reply").isNull(), F.lit("transport"))
         .when(F.col("v").isNull(), F.lit("not_json"))
         .when(extract_labels("v", F.startswith(F.col("s"), F.lit("{"))).isNull(), F.lit("schema"))
         .otherwise(F.lit("ok"))
     )
-    return parsed.groupBy("attempt", reason.alias("reason")).agg(F.count(F.lit(1)).alias("calls"))
+    per_call = parsed.select("reply_id", "attempt", reason.alias("reason")).dropDuplicates(["reply_id"])
+    return per_call.groupBy("attempt", "reason").agg(F.count(F.lit(1)).alias("calls"))
 
 
 # ---------------------------------------------------------------- jobs over a deployment folder
