@@ -80,8 +80,9 @@ class FeedbackStore:
         return f"{self.root.rstrip('/')}/_staging/{run_id}/{step}"
 
     def ensure(self, spark: SparkSession) -> None:
+        """Create the feedback table if absent; the ledger is created by its
+        first append, and a missing ledger reads as empty."""
         ensure_table(spark, self.table_path, FEEDBACK_SCHEMA)
-        ensure_table(spark, self.log_path, LOG_SCHEMA)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.table_path)
