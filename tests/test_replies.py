@@ -106,3 +106,27 @@ def test_failure_reasons_sum_to_calls(spark, request, which):
     calls = replies.where("attempt between 1 and 3").select("reply_id").distinct().count()
     reasons = RP.reply_failure_reasons(replies).collect()
     assert sum(r["calls"] for r in reasons) == calls
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_model_calls_by_day(spark, request, which):
+    replies = read_replies(spark, request.getfixturevalue(which))
+    want = {}
+    seen = set()
+    for r in replies.collect():
+        if r["reply_id"] in seen:
+            continue
+        seen.add(r["reply_id"])
+        day = r["requested_at"].date()
+        w = want.setdefault(day, [0, 0, 0, 0, set()])
+        w[0] += 1
+        if r["reply"] is None:
+            w[1] += 1
+        elif brute.labels(r["reply"]) is None:
+            w[2] += 1
+        else:
+            w[3] += 1
+        w[4].add(r["feedback_id"])
+    got = {r["day"]: [r["calls"], r["transport_failures"], r["invalid_replies"], r["valid_replies"], r["feedback_ids"]]
+           for r in RP.model_calls_by_day(replies).collect()}
+    assert got == {d: w[:4] + [len(w[4])] for d, w in want.items()}

@@ -114,6 +114,27 @@ def reply_failure_reasons(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS)
     return per_call.groupBy("attempt", "reason").agg(F.count(F.lit(1)).alias("calls"))
 
 
+def model_calls_by_day(replies: DataFrame) -> DataFrame:
+    """Labelling cost and health per calendar day of the call: distinct
+    calls, calls that failed in transport, replies that were not a valid
+    label object, valid replies, and distinct feedback ids called for."""
+    calls = spread_if_narrow(replies.select("reply_id", "feedback_id", "requested_at", "reply"))
+    checked = with_reply_labels(calls, "reply", "l").select(
+        "reply_id",
+        "feedback_id",
+        F.to_date("requested_at").alias("day"),
+        F.col("reply").isNull().alias("transport"),
+        F.col("l").isNotNull().alias("valid"),
+    )
+    return checked.dropDuplicates(["reply_id"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("transport")).alias("transport_failures"),
+        F.count_if(~F.col("transport") & ~F.col("valid")).alias("invalid_replies"),
+        F.count_if(F.col("valid")).alias("valid_replies"),
+        F.count_distinct("feedback_id").alias("feedback_ids"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a deployment folder
 
 
@@ -139,3 +160,7 @@ def attempts_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reply_failure_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reply_failure_reasons(read_replies(spark, tables_dir))
+
+
+def model_calls_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_calls_by_day(read_replies(spark, tables_dir))
