@@ -28,7 +28,7 @@ from voclens.sources.tables import read_feedback
 ISSUE_COLUMNS = ["id", "source", "issue_summary", "category", "urgency", "sentiment", "created_at"]
 SUMMARY_COLUMNS = ["total_reviews", *SENTIMENTS, "high_urgency_count", "top_category"]
 
-# Reference instant of the age-based reports when none is given.
+# Instant the age-based reports measure ages from when none is given.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 15)
 # Instant and length of the default look-back window of the summary.
 DEFAULT_LOOKBACK_AS_OF = dt.datetime(2025, 12, 1)

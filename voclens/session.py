@@ -5,6 +5,8 @@ for local runs and tests. Every job assumes a UTC session time zone, since
 offsets in creation times are converted to UTC.
 """
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -31,10 +33,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staging.
 
-    Jobs that stage data or keep stream progress write below it. It must be
-    on storage every executor sees; the library never picks a local one.
+    Jobs that stage data or keep stream progress write below it. It comes
+    from ``spark.checkpoint.dir`` and must be on storage every executor
+    sees. Only a local-mode session without the setting gets a fresh local
+    folder, since there the driver is the only executor.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder on shared storage")
+        found = tempfile.mkdtemp(prefix="voclens-work-")
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
