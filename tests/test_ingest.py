@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from voclens.operators.joins import without_known_keys
 from voclens.plans import ingest as G
 from voclens.plans.incoming import distinct_rows
 from voclens.sources.landing import read_export_files, write_export_files
@@ -90,3 +91,13 @@ def test_seed_only_when_empty(spark, sf001, scratch):
     empty = FeedbackStore(f"{scratch}/empty-store")
     out = G.seed_if_empty(spark, empty, read_export_files(spark, landing), labeller).first()
     assert out["was_empty"] and out["rows_added"] == empty.read(spark).count() > 0
+
+
+def test_known_key_filter_agrees_on_both_paths(spark, sf001):
+    rows = read_incoming(spark, sf001).selectExpr("try_cast(trim(id) as bigint) as id", "file_name", "row_no")
+    rows = rows.where("id is not null")
+    stored = read_feedback(spark, sf001)
+    small = sorted(tuple(r) for r in without_known_keys(rows, stored, "id").collect())
+    large = sorted(tuple(r) for r in without_known_keys(rows, stored, "id", limit=0).collect())
+    plain = sorted(tuple(r) for r in rows.join(stored.select("id"), "id", "left_anti").collect())
+    assert small == large == plain and small

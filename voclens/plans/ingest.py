@@ -35,6 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from voclens.operators.joins import without_known_keys
 from voclens.plans.incoming import typed
 from voclens.plans.replies import first_valid_reply
 from voclens.schema import FEEDBACK_COLUMNS, LABEL_COLUMNS
@@ -66,28 +67,6 @@ class IngestResult:
     appended: DataFrame
 
 
-# Most distinct new ids a run broadcasts to find the stored ones (8 bytes
-# each, a few hundred MB of hash table at most); beyond it a sort-merge
-# anti-join is used.
-BROADCAST_IDS_LIMIT = 20_000_000
-
-
-def without_known_ids(rows: DataFrame, stored_ids: DataFrame, limit: int = BROADCAST_IDS_LIMIT) -> DataFrame:
-    """``rows`` whose id is not among ``stored_ids``.
-
-    The stored table is usually far larger than one run's new rows. When the
-    run's distinct ids are at most ``limit``, they are broadcast and the
-    stored ids are filtered where they are read, so the large table is never
-    shuffled; only the few matches travel. Above the limit both sides are
-    shuffled for a sort-merge anti-join.
-    """
-    ids = rows.select("id").distinct()
-    if ids.count() <= limit:
-        known = stored_ids.join(F.broadcast(ids), "id", "left_semi")
-        return rows.join(known, "id", "left_anti")
-    return rows.join(stored_ids, "id", "left_anti")
-
-
 def _order_key(prefix: str = "") -> F.Column:
     return F.struct(F.col(f"{prefix}landed_at").alias("l"), F.col(f"{prefix}file_name").alias("f"))
 
@@ -183,7 +162,7 @@ def ingest(
         .select("file_name", "id", "landed_at", "r.*")
     )
     candidates_path = store.staging_path(run_id, "candidates")
-    without_known_ids(per_file, store.read(spark).select("id")).write.parquet(candidates_path)
+    without_known_keys(per_file, store.read(spark), "id").write.parquet(candidates_path)
     candidates = spark.read.parquet(candidates_path)
 
     # Step 3: files blocked by invalid creation times.

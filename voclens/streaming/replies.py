@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voclens.operators.joins import without_known_keys
 from voclens.plans.replies import validate_replies
 from voclens.schema import REPLY_SCHEMA
 from voclens.sources.store import read_or_empty
@@ -26,8 +27,8 @@ def reply_validation_stream(stream: DataFrame, result_path: str, progress: str,
     def validate(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checked = validate_replies(batch).select(*VALIDATED_COLUMNS)
-        held = read_or_empty(spark, result_path, checked.schema).select("reply_id")
-        checked.join(held, "reply_id", "left_anti").write.mode("append").parquet(result_path)
+        held = read_or_empty(spark, result_path, checked.schema)
+        without_known_keys(checked, held, "reply_id").write.mode("append").parquet(result_path)
 
     writer = stream.writeStream.foreachBatch(validate).option("checkpointLocation", progress)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

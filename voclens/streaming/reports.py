@@ -20,6 +20,7 @@ from voclens.operators.feedback import (
     top_category,
     week_of,
 )
+from voclens.operators.joins import without_known_keys
 from voclens.plans.reports import SUMMARY_COLUMNS, with_trend
 from voclens.schema import FEEDBACK_SCHEMA
 from voclens.sources.store import read_or_empty
@@ -87,8 +88,8 @@ def review_queue_stream(stream: DataFrame, queue_path: str, progress: str, avail
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         failed_rows = batch.where(F.col("processing_failed") == 1).select("id", "text", "source")
-        held = read_or_empty(batch.sparkSession, queue_path, QUEUE_SCHEMA).select("id")
-        fresh = failed_rows.dropDuplicates(["id"]).join(held, "id", "left_anti")
+        held = read_or_empty(batch.sparkSession, queue_path, QUEUE_SCHEMA)
+        fresh = without_known_keys(failed_rows.dropDuplicates(["id"]), held, "id")
         fresh.write.mode("append").parquet(queue_path)
 
     writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", progress)
