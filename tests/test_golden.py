@@ -10,7 +10,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from voclens.functions.exact import days, micros_between
+from voclens.functions.exact import days, micros_between, ntz
 from voclens.plans import reports as R
 from voclens.sources.tables import read_feedback
 from voclens.schema import FEEDBACK_SCHEMA
@@ -128,7 +128,7 @@ def test_null_category_can_lead(spark):
 def test_quantiles_within_rank_error(spark, sf001):
     fb = read_feedback(spark, sf001)
     ages = sorted(r[0] for r in fb.where("processing_failed = 0 and urgency = 'high'")
-                  .select(days(micros_between(F.col("created_at"), F.lit(R.DEFAULT_AS_OF).cast("timestamp_ntz"))))
+                  .select(days(micros_between(F.col("created_at"), ntz(R.DEFAULT_AS_OF))))
                   .collect())
     out = R.high_urgency_age_quantiles(fb).first()
     n = len(ages)

@@ -1,5 +1,7 @@
 """Exact decimal arithmetic for ratios and ages, rounded half away from zero."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,3 +66,9 @@ def days_1dp(micros: Column) -> Column:
 def days(micros: Column) -> Column:
     """Microseconds as fractional days, as double."""
     return micros.cast("double") / F.lit(float(MICROS_PER_DAY))
+
+
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a zone-free datetime, independent of the
+    Python process's and the session's time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voclens.functions.exact import ntz
 from voclens.plans.incoming import distinct_rows, new_rows_only, quarantine_bad_rows
 from voclens.plans.replies import first_valid_reply
 from voclens.plans.reports import issues
@@ -59,7 +60,7 @@ def label_new_feedback(
         "text",
         "created_at",
         *[F.when(ok, F.col(c)).alias(c) for c in LABEL_COLUMNS],
-        F.when(ok, F.lit(clock).cast("timestamp_ntz")).alias("processed_at"),
+        F.when(ok, ntz(clock)).alias("processed_at"),
         F.when(ok, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("processing_failed"),
     )
 

@@ -35,6 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from voclens.functions.exact import ntz
 from voclens.operators.joins import without_known_keys
 from voclens.plans.incoming import typed
 from voclens.plans.replies import first_valid_reply
@@ -183,7 +184,7 @@ def ingest(
         "text",
         "created_at",
         *[F.when(ok, F.col(c)).alias(c) for c in LABEL_COLUMNS],
-        F.when(ok, F.lit(clock).cast("timestamp_ntz")).alias("processed_at"),
+        F.when(ok, ntz(clock)).alias("processed_at"),
         F.when(ok, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("processing_failed"),
         "file_name",
     )

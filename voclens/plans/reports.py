@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voclens.functions.exact import days, days_1dp, idiv, mean_of_ratios_2dp, micros_between, ratio_2dp
+from voclens.functions.exact import days, days_1dp, idiv, mean_of_ratios_2dp, micros_between, ntz, ratio_2dp
 from voclens.operators.feedback import (
     category_rank_key,
     day_of,
@@ -36,7 +36,7 @@ DEFAULT_LOOKBACK_DAYS = 7
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 # ---------------------------------------------------------------- overview
