@@ -286,6 +286,22 @@ def failure_rate_by_day(feedback: DataFrame) -> DataFrame:
     return daily.withColumn("failure_ratio", F.col("failed").cast("double") / F.col("total")).orderBy("day")
 
 
+def failure_rate_by_source(feedback: DataFrame) -> DataFrame:
+    """Per exact source value over all rows: total, failed, unflagged and
+    failure share, to see which channels' texts the model cannot label."""
+    per_source = feedback.groupBy("source").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("processing_failed") == 1).alias("failed"),
+        F.count_if(F.col("processing_failed").isNull()).alias("unflagged"),
+    )
+    return per_source.withColumn("failure_ratio", F.col("failed").cast("double") / F.col("total"))
+
+
+def sentiment_by_category(feedback: DataFrame) -> DataFrame:
+    """Labelled rows per (category, sentiment), NULLs as their own groups."""
+    return labelled(feedback).groupBy("category", "sentiment").agg(F.count(F.lit(1)).alias("count"))
+
+
 def feedback_invariant_check(feedback: DataFrame) -> DataFrame:
     """Rows that break the table's rules, with the first rule broken."""
     flag = F.col("processing_failed")
@@ -404,3 +420,11 @@ def failure_rate_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feedback_invariant_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedback_invariant_check(read_feedback(spark, tables_dir))
+
+
+def failure_rate_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failure_rate_by_source(read_feedback(spark, tables_dir))
+
+
+def sentiment_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sentiment_by_category(read_feedback(spark, tables_dir))
