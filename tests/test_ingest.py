@@ -101,3 +101,38 @@ def test_known_key_filter_agrees_on_both_paths(spark, sf001):
     large = sorted(tuple(r) for r in without_known_keys(rows, stored, "id", limit=0).collect())
     plain = sorted(tuple(r) for r in rows.join(stored.select("id"), "id", "left_anti").collect())
     assert small == large == plain and small
+
+
+class _FailingLedger(FeedbackStore):
+    """A store whose first ledger append fails, as if the job died right after appending rows."""
+
+    failed_once = False
+
+    def append_log(self, rows):
+        if not _FailingLedger.failed_once:
+            _FailingLedger.failed_once = True
+            raise RuntimeError("made-up failure before the ledger write")
+        super().append_log(rows)
+
+
+def test_rerun_after_failures_equals_one_run(spark, sf001, scratch):
+    landing, store, labeller, incoming = _setup(spark, sf001, scratch)
+    appended, ledger = _expected(spark, sf001, incoming)
+
+    def broken(rows):
+        # fails inside the tasks that write the labelled rows
+        outage = F.raise_error(F.lit("made-up labelling outage"))
+        return rows.select("id", *[outage.cast("string").alias(c) for c in
+                                   ("sentiment", "category", "issue_summary", "urgency")])
+
+    with pytest.raises(Exception):
+        G.ingest(spark, read_export_files(spark, landing), store, broken)
+    assert store.read(spark).count() == read_feedback(spark, sf001).count()
+
+    flaky = _FailingLedger(store.root)
+    with pytest.raises(RuntimeError):
+        G.ingest(spark, read_export_files(spark, landing), flaky, labeller)
+    G.ingest(spark, read_export_files(spark, landing), flaky, labeller)
+    _check_table(spark, store, sf001, appended)
+    log = store.read_log(spark)
+    assert log.count() == log.select("file_name").distinct().count() == len(ledger)
