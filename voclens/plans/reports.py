@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from voclens.functions.exact import days, days_1dp, idiv, mean_of_ratios_2dp, micros_between, ntz, ratio_2dp
 from voclens.operators.feedback import (
-    category_rank_key,
     day_of,
     failed,
     labelled,
