@@ -59,6 +59,10 @@ def reply_log_labeller(replies: DataFrame) -> Labeller:
     return label
 
 
+# Rows per file written to the stored table by one run.
+ROWS_PER_FILE = 500_000
+
+
 @dataclass
 class IngestResult:
     run_id: str
@@ -198,7 +202,11 @@ def ingest(
     observed.write.parquet(appended_path)
     metrics = counters.get
     appended = spark.read.parquet(appended_path)
-    store.append(appended.select(*FEEDBACK_COLUMNS))
+    # A run appends about one file per ROWS_PER_FILE rows, so the table does
+    # not fill up with small files over many runs.
+    n_rows = int(metrics.get("processed", 0)) + int(metrics.get("failed", 0))
+    if n_rows:
+        store.append(appended.select(*FEEDBACK_COLUMNS).coalesce(max(1, -(-n_rows // ROWS_PER_FILE))))
 
     # Ledger: one row per file treated by this run.
     per_file_counts = appended.groupBy("file_name").agg(
@@ -239,7 +247,7 @@ def ingest(
             F.lit(run_id).alias("run_id"),
         )
     )
-    store.append_log(ledger)
+    store.append_log(ledger.coalesce(1))
     treated = store.read_log(spark).where(F.col("run_id") == run_id)
     return IngestResult(
         run_id=run_id,
