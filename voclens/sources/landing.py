@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,19 +51,21 @@ def parse_export_rows(raw: DataFrame) -> DataFrame:
     id, source, text, created_at), matching columns by the file's header.
 
     ``raw`` holds the ``_c*`` columns plus ``_file``, ``_name``, ``_landed``
-    and ``_pos`` (read order). Rows of one file stay together in one task as
-    they are read, so the window by file adds one shuffle and no skew
-    beyond a file's own size.
+    and ``_pos`` (read order). A file with quoted newlines is never split,
+    so its rows are read in order, one after another, by one task: the
+    header is its row with the smallest position and a data row's number is
+    its distance from the header. Header and first position come from a
+    per-file aggregate (combined within each task before the shuffle, one
+    row per file) joined back on the file, so no file's rows are ever
+    gathered into one task beyond the read itself.
     """
     cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
-    by_file = Window.partitionBy("_file").orderBy("_pos")
-    numbered = raw.select(
-        "_file",
-        "_name",
-        "_landed",
-        cells.alias("cells"),
-        (F.row_number().over(by_file) - 1).alias("row_no"),
-        F.first(cells).over(by_file).alias("header"),
+    rows = raw.select("_file", "_name", "_landed", "_pos", cells.alias("cells"))
+    headers = rows.groupBy("_file").agg(
+        F.min("_pos").alias("_start"), F.min_by("cells", "_pos").alias("header")
+    )
+    numbered = rows.join(headers, "_file").select(
+        "_file", "_name", "_landed", "cells", "header", (F.col("_pos") - F.col("_start")).alias("row_no")
     )
     data = numbered.where(F.col("row_no") > 0)
 
