@@ -1,11 +1,14 @@
 """Command line: ingest landed export files, or run a report.
 
     python -m voclens.cli ingest --landing PATH [PATH ...] --store ROOT --replies TABLES_DIR
+    python -m voclens.cli watch --landing FOLDER --store ROOT --replies TABLES_DIR --progress FOLDER
     python -m voclens.cli report NAME --tables TABLES_DIR [--out FOLDER]
 
 ``ingest`` labels new rows from the model-call log in TABLES_DIR (or from
 a chat-completions endpoint with ``--endpoint``/``--model``/``--key-env``)
-and prints the processed and failed counts. ``report`` prints a report, or
+and prints the processed and failed counts. ``watch`` runs the same ingest
+continuously over a landing folder, keeping its progress in ``--progress``
+(add ``--once`` to stop after the files landed so far). ``report`` prints a report, or
 writes it as JSON lines to ``--out``. Run it with ``spark-submit`` on a
 cluster; ``--master`` is for local runs only.
 """
@@ -21,6 +24,7 @@ from voclens.session import build_session
 from voclens.sources.landing import read_export_files
 from voclens.sources.store import FeedbackStore
 from voclens.sources.tables import read_replies
+from voclens.streaming import ingest_stream
 
 REPORTS = {
     name.removesuffix("_job"): getattr(reports, name) for name in dir(reports) if name.endswith("_job")
@@ -40,6 +44,13 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--key-env", default="LABEL_API_KEY", help="environment variable holding the API key")
     ing.add_argument("--partitions", type=int, default=None, help="concurrent labelling tasks")
     ing.add_argument("--max-files", type=int, default=None, help="treat at most this many files")
+    watch = sub.add_parser("watch", help="ingest export files continuously as they land")
+    watch.add_argument("--landing", required=True, help="landing folder")
+    watch.add_argument("--store", required=True, help="store folder on shared storage")
+    watch.add_argument("--replies", required=True, help="folder holding model_replies.parquet to label from")
+    watch.add_argument("--progress", required=True, help="stream progress folder on shared storage")
+    watch.add_argument("--files-per-batch", type=int, default=8)
+    watch.add_argument("--once", action="store_true", help="stop once the files landed so far are treated")
     rep = sub.add_parser("report", help="run one report over a deployment folder")
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True, help="folder holding feedback.parquet")
@@ -58,6 +69,12 @@ def main(argv: list[str] | None = None) -> int:
                         max_files=args.max_files)
         print(json.dumps({"processed": result.processed, "failed": result.failed, "run_id": result.run_id}))
         return 0
+    if args.command == "watch":
+        labeller = reply_log_labeller(read_replies(spark, args.replies))
+        query = ingest_stream.start(spark, args.landing, FeedbackStore(args.store), labeller, args.progress,
+                                    files_per_batch=args.files_per_batch, available_now=args.once)
+        query.awaitTermination()
+        return 0
     df = REPORTS[args.name](spark, args.tables)
     if args.out:
         df.write.option("ignoreNullFields", "false").json(args.out)

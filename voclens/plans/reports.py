@@ -261,10 +261,14 @@ def stale_urgent_by_category(feedback: DataFrame, as_of: dt.datetime = DEFAULT_A
 
 
 def high_urgency_age_quantiles(
-    feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, accuracy: int = 100_000
+    feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, accuracy: int = 10_000
 ) -> DataFrame:
     """Exact count and approximate median, 90th and 99th percentile ages in
-    days of high-urgency issues; a cheap, mergeable staleness threshold."""
+    days of high-urgency issues; a cheap, mergeable staleness threshold.
+
+    Each value is the age of an actual row whose rank is within
+    ``n / accuracy`` of the exact rank, so small groups come out exact.
+    """
     rows = _high_urgency(feedback, as_of).select(days(F.col("age_us")).alias("age_days"))
     q = F.percentile_approx("age_days", [0.5, 0.9, 0.99], accuracy)
     return rows.agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
