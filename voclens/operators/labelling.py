@@ -1,7 +1,7 @@
 """Labelling new feedback by calling a language model, at most three tries per text.
 
 ``label_with_model`` runs inside Spark tasks through ``mapInPandas``: each
-task builds one backend client, sends one prompt per row and validates the
+task builds one backend client, sends one prompt per row (a few at a time) and validates the
 reply in Python with the same rules as the native validator, retrying on
 an invalid reply or a transport error with a short linear backoff (none
 after the last attempt). Rows are spread over ``partitions`` tasks, which
@@ -18,6 +18,7 @@ import os
 import time
 import urllib.request
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pandas as pd
@@ -83,53 +84,60 @@ def label_with_model(
     partitions: int | None = None,
     max_attempts: int = MAX_ATTEMPTS,
     backoff_seconds: float = 1.0,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Label ``rows`` (id, text, and any extra columns for the backend).
 
     Returns id, the four labels (NULL when every attempt failed), the
-    number of attempts made and the last error.
+    number of attempts made and the last error. Each task keeps up to
+    ``concurrency`` requests in flight, so the request rate is bounded by
+    ``partitions * concurrency``; the backend must be safe to call from
+    several threads.
     """
     prompts = rows.withColumn("_prompt", F.concat(F.lit(PROMPT_HEAD), F.col("text"), F.lit(PROMPT_TAIL)))
     if partitions:
         prompts = prompts.repartition(partitions)
+    columns = [c.split()[0] for c in LABEL_OUTPUT.split(", ")]
+
+    def label_one(complete: Complete, row: dict) -> dict:
+        labels, error, attempt = None, None, 0
+        for attempt in range(1, max_attempts + 1):
+            try:
+                labels, error = validate_reply_text(complete(row["_prompt"], row))
+            except Exception as e:
+                labels, error = None, f"call failed: {e}"
+            if labels is not None:
+                break
+            if attempt < max_attempts and backoff_seconds:
+                time.sleep(backoff_seconds * attempt)
+        labels = labels or {}
+        return {
+            "id": row["id"],
+            "sentiment": labels.get("sentiment"),
+            "category": labels.get("category"),
+            "issue_summary": labels.get("issue_summary"),
+            "urgency": labels.get("urgency"),
+            "attempts": attempt,
+            "last_error": None if labels else error,
+        }
 
     def run(batches):
         complete = backend_factory()
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                labels, error, attempt = None, None, 0
-                for attempt in range(1, max_attempts + 1):
-                    try:
-                        labels, error = validate_reply_text(complete(row["_prompt"], row))
-                    except Exception as e:
-                        labels, error = None, f"call failed: {e}"
-                    if labels is not None:
-                        break
-                    if attempt < max_attempts and backoff_seconds:
-                        time.sleep(backoff_seconds * attempt)
-                labels = labels or {}
-                out.append(
-                    {
-                        "id": row["id"],
-                        "sentiment": labels.get("sentiment"),
-                        "category": labels.get("category"),
-                        "issue_summary": labels.get("issue_summary"),
-                        "urgency": labels.get("urgency"),
-                        "attempts": attempt,
-                        "last_error": None if labels else error,
-                    }
-                )
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in LABEL_OUTPUT.split(", ")])
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                out = list(pool.map(lambda row: label_one(complete, row), pdf.to_dict("records")))
+                yield pd.DataFrame(out, columns=columns)
 
     return prompts.mapInPandas(run, LABEL_OUTPUT)
 
 
-def model_labeller(backend_factory: BackendFactory, partitions: int | None = None, backoff_seconds: float = 1.0):
+def model_labeller(backend_factory: BackendFactory, partitions: int | None = None, backoff_seconds: float = 1.0,
+                   concurrency: int = 4):
     """An ingest labeller that calls the model for every row to append."""
 
     def label(rows: DataFrame) -> DataFrame:
-        out = label_with_model(rows, backend_factory, partitions=partitions, backoff_seconds=backoff_seconds)
+        out = label_with_model(rows, backend_factory, partitions=partitions, backoff_seconds=backoff_seconds,
+                               concurrency=concurrency)
         return out.where(F.col("sentiment").isNotNull()).select(
             "id", "sentiment", "category", "issue_summary", "urgency"
         )
