@@ -29,7 +29,7 @@ UNIGRAM, BPE = 1, 2
 #: Characters that go to the tokenizer in one call; its results take about a hundred bytes for each token.
 CALL_CHARS = 1 << 18
 #: Words that a worker remembers before it starts afresh, some hundred bytes each.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 _WORD_START = re.compile(f"(?<!{MARK}){MARK}")
 
 
@@ -135,6 +135,9 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
+        return [ids for at in range(0, len(texts), 256) for ids in self._encode(texts[at : at + 256])]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if self.rules:
             texts = [self.rules.normalize_str(t) for t in texts]
         # Where each space starts a word and nothing else looks like a space, a text is the list of its words.
