@@ -231,7 +231,8 @@ def find_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``key`` must be a unique whole number without nulls. Null texts count as
     empty. Bytes are those of the text in UTF-8. Use ``merged_spans`` to read ``spans``.
     """
-    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    # The filter is what a join would add; stated here, both joins below read the same shuffled texts.
+    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = max(1, size // PART_BYTES)
     names = docs.mapInPandas(_names_by_part(length, parts), "part long, docs binary, counts binary, names binary")
