@@ -26,3 +26,14 @@ def test_ingest_then_again_adds_nothing(spark, sf001, scratch, capsys):
     assert cli.main(args) == 0
     second = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert (second["processed"], second["failed"]) == (0, 0)
+
+
+def test_report_options(spark, sf001, capsys):
+    assert cli.main(["report", "issues", "--tables", sf001, "--urgency", "high", "--category", "bug"]) == 0
+    rows = [json.loads(line) for line in capsys.readouterr().out.strip().splitlines()]
+    assert rows and {(r["urgency"], r["category"]) for r in rows} == {("high", "bug")}
+    means = []
+    for day in ("2026-02-01", "2026-02-11"):
+        assert cli.main(["report", "mean_high_urgency_age", "--tables", sf001, "--as-of", day]) == 0
+        means.append(json.loads(capsys.readouterr().out.strip().splitlines()[-1]))
+    assert means[0] != means[1]

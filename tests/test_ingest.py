@@ -93,14 +93,13 @@ def test_seed_only_when_empty(spark, sf001, scratch):
     assert out["was_empty"] and out["rows_added"] == empty.read(spark).count() > 0
 
 
-def test_known_key_filter_agrees_on_both_paths(spark, sf001):
+def test_known_key_filter_equals_anti_join(spark, sf001):
     rows = read_incoming(spark, sf001).selectExpr("try_cast(trim(id) as bigint) as id", "file_name", "row_no")
     rows = rows.where("id is not null")
     stored = read_feedback(spark, sf001)
-    small = sorted(tuple(r) for r in without_known_keys(rows, stored, "id").collect())
-    large = sorted(tuple(r) for r in without_known_keys(rows, stored, "id", limit=0).collect())
+    found = sorted(tuple(r) for r in without_known_keys(rows, stored, "id").collect())
     plain = sorted(tuple(r) for r in rows.join(stored.select("id"), "id", "left_anti").collect())
-    assert small == large == plain and small
+    assert found == plain and found
 
 
 class _FailingLedger(FeedbackStore):

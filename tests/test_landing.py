@@ -2,10 +2,17 @@
 
 import datetime as dt
 import os
+import time
+
+import pytest
+
+from pyspark.sql import functions as F
 
 from voclens.plans import ingest as G
+from voclens.schema import LABEL_COLUMNS
 from voclens.sources.landing import read_export_files
 from voclens.sources.store import FeedbackStore
+from voclens.streaming import ingest_stream
 
 
 def _write(folder, name, text):
@@ -102,3 +109,51 @@ def test_ingest_rules_on_small_files(spark, scratch):
     }
     again = G.ingest(spark, read_export_files(spark, landing), store, _no_labels)
     assert (again.processed, again.failed, again.files.count()) == (0, 0, 0)
+
+
+def test_wide_headers_are_read_whole(spark, scratch):
+    extra = [f"x{i}" for i in range(17)]
+    _write(scratch, "a.csv", ",".join([*extra, "text", "id", "created_at", "source"]) + "\n" + ",".join(["-"] * 17 + ["hello", "5", "2025-01-01", "s"]) + "\n")
+    _write(scratch, "b.csv", "id,source,text,created_at\n6,s,short,2025-01-01\n")
+    rows = {r["id"]: r["text"] for r in read_export_files(spark, scratch).collect()}
+    assert rows == {"5": "hello", "6": "short"}
+
+
+def test_missing_column_fails(spark, scratch):
+    _write(scratch, "a.csv", "id,source,created_at\n5,s,2025-01-01\n")
+    with pytest.raises(Exception, match="a.csv has no column text"):
+        read_export_files(spark, scratch).collect()
+
+
+def test_stream_takes_old_files_that_arrive_late(spark, scratch):
+    nothing = lambda rows: rows.select("id", *[F.lit(None).cast("string").alias(c) for c in LABEL_COLUMNS])
+    store = FeedbackStore(f"{scratch}/store")
+    for turn, age in enumerate((0, 50)):
+        path = _write(f"{scratch}/landing", f"f{turn} [x].csv", f"id,source,text,created_at\n{turn},s,t,2025-01-01\n")
+        os.utime(path, (time.time() - age * 86400,) * 2)
+        ingest_stream.run_until_caught_up(spark, f"{scratch}/landing", store, nothing, f"{scratch}/progress")
+    assert sorted(r["id"] for r in store.read(spark).collect()) == [0, 1]
+
+
+def test_stop_between_rows_and_ledger(spark, scratch):
+    """File r is rejected for a bad date; a later file brings the same id. A stop must not turn r into a good file."""
+    asked = []
+
+    def labeller(rows):
+        asked.extend(r["id"] for r in rows.select("id").collect())
+        return rows.select("id", *[F.lit(None).cast("string").alias(c) for c in LABEL_COLUMNS])
+
+    class Stopping(FeedbackStore):
+        def append_log(self, rows):
+            raise OSError("stopped")
+
+    for age, (name, text) in zip((2, 1), (("r.csv", "9,s,t,nonsense\n10,s,t,2025-01-01\n"), ("l.csv", "9,s,t,2025-01-01\n")), strict=True):
+        path = _write(f"{scratch}/landing", name, "id,source,text,created_at\n" + text)
+        os.utime(path, (time.time() - age * 86400,) * 2)
+    root = f"{scratch}/store"
+    with pytest.raises(OSError):
+        G.ingest(spark, read_export_files(spark, f"{scratch}/landing"), Stopping(root), labeller)
+    store = FeedbackStore(root)
+    G.ingest(spark, read_export_files(spark, f"{scratch}/landing"), store, labeller)
+    assert [r["id"] for r in store.read(spark).collect()] == [9] and asked == [9]
+    assert {r["file_name"]: r["status"] for r in store.read_log(spark).collect()} == {"r.csv": "rejected", "l.csv": "loaded"}

@@ -22,7 +22,7 @@ TS_CASES = [
     "04/03/2025", "20250304", "2025-W10-2", "2025-03-04T24:00", "2025-03-04T23:60", "2025-03-04T23:59:60",
     " 2025-03-04", "2025-03-04 ", "2025-03-04T", "2025-03-04Z", "2025-03-04T10:00+05:30", "2025-03-04T10:00+5:30",
     "2025-03-04T10:00+24:00", "0000-01-01", "2025-13-01", "2025-00-10", "2025-03-04t10:00", "2025-03-04  10:00",
-    "2025-03-04T10:00:00.", "yesterday", "n/a", "",
+    "2025-03-04\n", "2025-03-04\u2028", "2025-03-04T10:00\r\n", "2025-03-04T10:00:00.", "yesterday", "n/a", "",
 ]
 TEXT_CASES = [None, "", "   ", " a\tb\r\nc ", "a\u00a0\u00a0b", "x\u200by", "a\u001fb", "\u3000a\u2028b\u0085",
               "soft\u00adhyphen", "\ufeffbom", "a\x00b", "  lead", "trail\n\n"]

@@ -14,6 +14,8 @@ cluster; ``--master`` is for local runs only.
 """
 
 import argparse
+import datetime as dt
+import inspect
 import json
 import sys
 
@@ -23,11 +25,14 @@ from voclens.operators.labelling import ChatCompletionsBackend, model_labeller
 from voclens.session import build_session
 from voclens.sources.landing import read_export_files
 from voclens.sources.store import FeedbackStore
-from voclens.sources.tables import read_replies
+from voclens.sources.tables import read_feedback, read_replies
 from voclens.streaming import ingest_stream
 
+#: Every public report over the stored table.
 REPORTS = {
-    name.removesuffix("_job"): getattr(reports, name) for name in dir(reports) if name.endswith("_job")
+    name: f
+    for name, f in vars(reports).items()
+    if inspect.isfunction(f) and f.__module__ == reports.__name__ and next(iter(inspect.signature(f).parameters), "") == "feedback" and name[0] != "_"
 }
 
 
@@ -54,10 +59,13 @@ def main(argv: list[str] | None = None) -> int:
     rep = sub.add_parser("report", help="run one report over a deployment folder")
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True, help="folder holding feedback.parquet")
+    rep.add_argument("--urgency", help="only issues of this urgency")
+    rep.add_argument("--category", help="only issues of this category")
+    rep.add_argument("--as-of", type=dt.datetime.fromisoformat, help="UTC instant that ages and look-back windows end at (default: now)")
     rep.add_argument("--out", help="write JSON lines here instead of printing")
     args = parser.parse_args(argv)
 
-    spark = build_session(master=args.master) if args.master else build_session(master="local[*]")
+    spark = build_session(master=args.master)
     if args.command == "ingest":
         if args.endpoint:
             labeller = model_labeller(ChatCompletionsBackend(args.endpoint, args.model, args.key_env), args.partitions)
@@ -75,7 +83,11 @@ def main(argv: list[str] | None = None) -> int:
                                     files_per_batch=args.files_per_batch, available_now=args.once)
         query.awaitTermination()
         return 0
-    df = REPORTS[args.name](spark, args.tables)
+    given = {k: v for k in ("urgency", "category", "as_of") if (v := getattr(args, k)) is not None}
+    report = REPORTS[args.name]
+    if unknown := given.keys() - inspect.signature(report).parameters.keys():
+        parser.error(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    df = report(read_feedback(spark, args.tables), **given)
     if args.out:
         df.write.option("ignoreNullFields", "false").json(args.out)
     else:

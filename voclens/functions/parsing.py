@@ -7,15 +7,15 @@ from voclens.functions.binding import let
 from voclens.functions.text import _col, strip_whitespace
 
 # A feedback id: optional sign, then ASCII digits only.
-ID_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 # ISO 8601 creation times: a date, optionally 'T' or one space and a time of
 # HH:MM, HH:MM:SS or HH:MM:SS.f (1-6 fraction digits), optionally 'Z' or an
-# offset +HH:MM / -HH:MM after the time.
+# offset +HH:MM / -HH:MM after the time. ``\z`` is the very end; ``$`` would allow a line break there.
 CREATED_AT_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 

@@ -1,27 +1,15 @@
 """Joins of a run's new rows against large, growing tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Most distinct new keys broadcast to find the stored ones (8 bytes each, a
-# few hundred MB of hash table at most); beyond it a sort-merge anti-join is used.
-BROADCAST_KEYS_LIMIT = 20_000_000
 
-
-def without_known_keys(
-    rows: DataFrame, known: DataFrame, key: str = "id", limit: int = BROADCAST_KEYS_LIMIT
-) -> DataFrame:
+def without_known_keys(rows: DataFrame, known: DataFrame, key: str = "id") -> DataFrame:
     """``rows`` whose ``key`` is not among the keys of ``known``.
 
-    The stored table is usually far larger than one run's new rows. When the
-    run's distinct keys are at most ``limit``, they are broadcast and the
-    stored keys are filtered where they are read, so the large table is
-    never shuffled; only the few matches travel. Above the limit both sides
-    are shuffled for a sort-merge anti-join.
+    The stored table is usually far larger than one run's new rows. Its keys
+    are first reduced to those that the run has, and only these few take part
+    in the anti-join. Spark chooses the join by the size of the run's keys; if
+    they are small, the stored keys are filtered where they are read.
     """
     keys = rows.select(key).distinct()
-    stored = known.select(key)
-    if keys.count() <= limit:
-        matches = stored.join(F.broadcast(keys), key, "left_semi")
-        return rows.join(matches, key, "left_anti")
-    return rows.join(stored, key, "left_anti")
+    return rows.join(known.select(key).join(keys, key, "left_semi"), key, "left_anti")

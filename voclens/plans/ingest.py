@@ -40,7 +40,7 @@ from voclens.operators.joins import without_known_keys
 from voclens.plans.incoming import typed
 from voclens.plans.replies import first_valid_reply
 from voclens.schema import FEEDBACK_COLUMNS, LABEL_COLUMNS
-from voclens.sources.store import FeedbackStore
+from voclens.sources.store import LOG_SCHEMA, FeedbackStore, read_or_empty
 
 # A labeller takes the rows to append (id, text, ...) and returns one row per
 # id it could label: id and the four label columns (NULL labels = failed).
@@ -138,6 +138,7 @@ def ingest(
     clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = uuid.uuid4().hex
     store.ensure(spark)
+    finish_stopped_runs(spark, store)
 
     # Landed rows are parsed once and staged; every later step reads the copy.
     untreated = typed(incoming).join(store.read_log(spark).select("file_name"), "file_name", "left_anti")
@@ -202,12 +203,6 @@ def ingest(
     observed.write.parquet(appended_path)
     metrics = counters.get
     appended = spark.read.parquet(appended_path)
-    # A run appends about one file per ROWS_PER_FILE rows, so the table does
-    # not fill up with small files over many runs.
-    n_rows = int(metrics.get("processed", 0)) + int(metrics.get("failed", 0))
-    if n_rows:
-        store.append(appended.select(*FEEDBACK_COLUMNS).coalesce(max(1, -(-n_rows // ROWS_PER_FILE))))
-
     # Ledger: one row per file treated by this run.
     per_file_counts = appended.groupBy("file_name").agg(
         F.count_if(F.col("processing_failed") == 0).alias("processed"),
@@ -247,7 +242,17 @@ def ingest(
             F.lit(run_id).alias("run_id"),
         )
     )
-    store.append_log(ledger.coalesce(1))
+    # The ledger is staged before the table changes: from here on a stopped run
+    # is finished by the next one, not repeated.
+    ledger_path = store.staging_path(run_id, "ledger")
+    ledger.coalesce(1).write.parquet(ledger_path)
+    # A run appends about one file per ROWS_PER_FILE rows, so the table does
+    # not fill up with small files over many runs.
+    n_rows = int(metrics.get("processed", 0)) + int(metrics.get("failed", 0))
+    if n_rows:
+        store.append(appended.select(*FEEDBACK_COLUMNS).coalesce(max(1, -(-n_rows // ROWS_PER_FILE))))
+    store.append_log(spark.read.parquet(ledger_path))
+    store.discard_staged(spark, run_id, "rows", "candidates", "ledger")
     treated = store.read_log(spark).where(F.col("run_id") == run_id)
     return IngestResult(
         run_id=run_id,
@@ -258,6 +263,16 @@ def ingest(
     )
 
 
+def finish_stopped_runs(spark: SparkSession, store: FeedbackStore) -> None:
+    """Complete runs that stopped after deciding what to store: append the rows that are missing, then their ledger."""
+    decided = read_or_empty(spark, store.staging_path("*", "ledger"), LOG_SCHEMA)
+    open_runs = decided.join(store.read_log(spark).select("run_id"), "run_id", "left_anti").select("run_id").distinct()
+    for run_id in sorted(r["run_id"] for r in open_runs.collect()):
+        rows = spark.read.parquet(store.staging_path(run_id, "appended"))
+        store.append(without_known_keys(rows, store.read(spark)))
+        store.append_log(spark.read.parquet(store.staging_path(run_id, "ledger")))
+
+
 def run_counts(files: DataFrame) -> DataFrame:
     """Per treated file: status and how many rows were labelled, failed or skipped."""
     return files.select("file_name", "landed_at", "status", "row_count", "processed", "failed", "skipped")

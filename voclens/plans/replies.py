@@ -16,7 +16,6 @@ from voclens.functions.replies import (
     strip_fences,
     with_reply_labels,
 )
-from voclens.operators.partitioning import spread_if_narrow
 from voclens.schema import LABEL_COLUMNS, MAX_ATTEMPTS
 from voclens.sources.tables import read_replies
 
@@ -33,7 +32,7 @@ def strip_reply_fences(replies: DataFrame) -> DataFrame:
 def parse_reply_json(replies: DataFrame) -> DataFrame:
     """Whether each stripped reply is exactly one JSON value, and its kind."""
     spark = replies.sparkSession
-    calls = spread_if_narrow(replies.where(F.col("reply").isNotNull()).select("reply_id", "reply"))
+    calls = replies.where(F.col("reply").isNotNull()).select("reply_id", "reply")
     stripped = calls.select("reply_id", strip_fences("reply").alias("s"))
     with duplicate_keys_last_wins(spark):
         parsed = stripped.select("reply_id", "s", parse_strict("s").alias("v"))
@@ -47,7 +46,7 @@ def parse_reply_json(replies: DataFrame) -> DataFrame:
 
 def validate_replies(replies: DataFrame) -> DataFrame:
     """Every distinct call: valid or not, and its four labels when valid."""
-    calls = spread_if_narrow(replies.select("reply_id", "feedback_id", "attempt", "reply"))
+    calls = replies.select("reply_id", "feedback_id", "attempt", "reply")
     checked = with_reply_labels(calls, "reply", "l").select(
         "reply_id",
         "feedback_id",
@@ -69,7 +68,7 @@ def first_valid_reply(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
     Only the short label values cross the shuffle, after a partial
     aggregate, never the raw reply text.
     """
-    calls = spread_if_narrow(replies.select("feedback_id", "attempt", "reply_id", "reply"))
+    calls = replies.select("feedback_id", "attempt", "reply_id", "reply")
     checked = with_reply_labels(calls, "reply", "l")
     outcome = F.struct(F.col("l").isNotNull().alias("ok"), F.col("l"))
     per_id = checked.groupBy("feedback_id").agg(
@@ -100,7 +99,7 @@ def attempts_distribution(replies: DataFrame) -> DataFrame:
 def reply_failure_reasons(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Calls per (attempt, outcome): ok, transport, not_json or schema."""
     spark = replies.sparkSession
-    calls = spread_if_narrow(replies.where(F.col("attempt").between(1, max_attempts)).select("reply_id", "attempt", "reply"))
+    calls = replies.where(F.col("attempt").between(1, max_attempts)).select("reply_id", "attempt", "reply")
     stripped = calls.select("reply_id", "attempt", "reply", strip_fences("reply").alias("s"))
     with duplicate_keys_last_wins(spark):
         parsed = stripped.select("reply_id", "attempt", "reply", "s", parse_strict("s").alias("v"))
@@ -118,7 +117,7 @@ def model_calls_by_day(replies: DataFrame) -> DataFrame:
     """Labelling cost and health per calendar day of the call: distinct
     calls, calls that failed in transport, replies that were not a valid
     label object, valid replies, and distinct feedback ids called for."""
-    calls = spread_if_narrow(replies.select("reply_id", "feedback_id", "requested_at", "reply"))
+    calls = replies.select("reply_id", "feedback_id", "requested_at", "reply")
     checked = with_reply_labels(calls, "reply", "l").select(
         "reply_id",
         "feedback_id",

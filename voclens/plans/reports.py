@@ -27,7 +27,8 @@ from voclens.sources.tables import read_feedback
 ISSUE_COLUMNS = ["id", "source", "issue_summary", "category", "urgency", "sentiment", "created_at"]
 SUMMARY_COLUMNS = ["total_reviews", *SENTIMENTS, "high_urgency_count", "top_category"]
 
-# Instant the age-based reports measure ages from when none is given.
+# Instant that the jobs over a deployment folder measure ages from. The
+# reports themselves take the current time when none is given.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 15)
 # Instant and length of the default look-back window of the summary.
 DEFAULT_LOOKBACK_AS_OF = dt.datetime(2025, 12, 1)
@@ -38,6 +39,10 @@ def _ts(value: dt.datetime):
     return ntz(value)
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 # ---------------------------------------------------------------- overview
 
 
@@ -48,9 +53,10 @@ def feedback_summary(feedback: DataFrame) -> DataFrame:
 
 
 def feedback_summary_lookback(
-    feedback: DataFrame, as_of: dt.datetime = DEFAULT_LOOKBACK_AS_OF, days_back: int = DEFAULT_LOOKBACK_DAYS
+    feedback: DataFrame, as_of: dt.datetime | None = None, days_back: int = DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:
     """The overview restricted to ``[as_of - days_back, as_of)``."""
+    as_of = as_of or _now()
     start = as_of - dt.timedelta(days=days_back)
     window = labelled(feedback).where((F.col("created_at") >= _ts(start)) & (F.col("created_at") < _ts(as_of)))
     return summarize(window, []).select(*SUMMARY_COLUMNS)
@@ -212,12 +218,12 @@ def negative_share_by_week(feedback: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- urgent issues and ages
 
 
-def _high_urgency(feedback: DataFrame, as_of: dt.datetime) -> DataFrame:
+def _high_urgency(feedback: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     rows = labelled(feedback).where(F.col("urgency") == "high")
-    return rows.withColumn("age_us", micros_between(F.col("created_at"), _ts(as_of)))
+    return rows.withColumn("age_us", micros_between(F.col("created_at"), _ts(as_of or _now())))
 
 
-def mean_high_urgency_age(feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def mean_high_urgency_age(feedback: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Count of high-urgency issues and their mean age in days (exact sum,
     NULL when there are none; future rows count with negative ages)."""
     stats = _high_urgency(feedback, as_of).agg(
@@ -230,7 +236,7 @@ def mean_high_urgency_age(feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_O
     return stats.select("n", F.when(F.col("n") > 0, mean).alias("avg_age_days"))
 
 
-def stale_urgent_issues(feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def stale_urgent_issues(feedback: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """High-urgency issues strictly older than their mean age, oldest first.
 
     Ages are whole microseconds, so ``age > mean`` is exactly
@@ -251,7 +257,7 @@ def stale_urgent_issues(feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF)
     ).orderBy(F.col("age_days").desc(), F.col("id").asc())
 
 
-def stale_urgent_by_category(feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def stale_urgent_by_category(feedback: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Stale high-urgency issues per category, with the oldest age."""
     return (
         stale_urgent_issues(feedback, as_of)
@@ -261,7 +267,7 @@ def stale_urgent_by_category(feedback: DataFrame, as_of: dt.datetime = DEFAULT_A
 
 
 def high_urgency_age_quantiles(
-    feedback: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, accuracy: int = 10_000
+    feedback: DataFrame, as_of: dt.datetime | None = None, accuracy: int = 10_000
 ) -> DataFrame:
     """Exact count and approximate median, 90th and 99th percentile ages in
     days of high-urgency issues; a cheap, mergeable staleness threshold.
@@ -338,7 +344,7 @@ def feedback_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feedback_summary_lookback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feedback_summary_lookback(read_feedback(spark, tables_dir))
+    return feedback_summary_lookback(read_feedback(spark, tables_dir), DEFAULT_LOOKBACK_AS_OF)
 
 
 def summary_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,19 +408,19 @@ def negative_share_by_week_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def mean_high_urgency_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mean_high_urgency_age(read_feedback(spark, tables_dir))
+    return mean_high_urgency_age(read_feedback(spark, tables_dir), DEFAULT_AS_OF)
 
 
 def stale_urgent_issues_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stale_urgent_issues(read_feedback(spark, tables_dir))
+    return stale_urgent_issues(read_feedback(spark, tables_dir), DEFAULT_AS_OF)
 
 
 def stale_urgent_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stale_urgent_by_category(read_feedback(spark, tables_dir))
+    return stale_urgent_by_category(read_feedback(spark, tables_dir), DEFAULT_AS_OF)
 
 
 def high_urgency_age_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return high_urgency_age_quantiles(read_feedback(spark, tables_dir))
+    return high_urgency_age_quantiles(read_feedback(spark, tables_dir), DEFAULT_AS_OF)
 
 
 def failure_rate_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:

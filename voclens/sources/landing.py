@@ -12,6 +12,7 @@ header, so files with different column orders load correctly. A plain
 """
 
 import datetime as dt
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -21,11 +22,6 @@ from pyspark.sql import types as T
 
 from voclens.schema import EXPORT_FIELDS
 
-# Widest header the reader maps: export files carry four named columns and a
-# few extra ones at most; columns beyond the sixteenth are ignored. Each
-# extra generic column costs parse time on every row.
-MAX_COLUMNS = 16
-
 _CSV_OPTIONS = {
     "multiLine": "true",
     "quote": '"',
@@ -37,8 +33,15 @@ _CSV_OPTIONS = {
 }
 
 
-def _generic_schema() -> T.StructType:
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+def _generic_schema(width: int) -> T.StructType:
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+
+
+def _widest_header(spark: SparkSession, paths) -> int:
+    """Most columns that any header of the files at ``paths`` may have: one more than the commas in its first line."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos"))
+    first = lines.where("_block = 0").groupBy("_file").agg(F.min_by("value", "_pos").alias("header"))
+    return max(len(EXPORT_FIELDS), first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 0)
 
 
 def _utc_ntz(ltz):
@@ -50,6 +53,9 @@ def parse_export_rows(raw: DataFrame) -> DataFrame:
     """Turn generic positional CSV rows into (file_name, row_no, landed_at,
     id, source, text, created_at), matching columns by the file's header.
 
+    A file whose header lacks one of the columns fails the job, so that its
+    rows are not stored with gaps.
+
     ``raw`` holds the ``_c*`` columns plus ``_file``, ``_name``, ``_landed``
     and ``_pos`` (read order). A file with quoted newlines is never split,
     so its rows are read in order, one after another, by one task: the
@@ -59,7 +65,7 @@ def parse_export_rows(raw: DataFrame) -> DataFrame:
     row per file) joined back on the file, so no file's rows are ever
     gathered into one task beyond the read itself.
     """
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
+    cells = F.array(*[F.col(c) for c in raw.columns if c.startswith("_c")])
     rows = raw.select("_file", "_name", "_landed", "_pos", cells.alias("cells"))
     headers = rows.groupBy("_file").agg(
         F.min("_pos").alias("_start"), F.min_by("cells", "_pos").alias("header")
@@ -71,7 +77,8 @@ def parse_export_rows(raw: DataFrame) -> DataFrame:
 
     def field(name: str):
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.try_element_at(F.col("cells"), pos))
+        lacking = F.raise_error(F.concat(F.lit("export file "), F.col("_name"), F.lit(f" has no column {name}")))
+        return F.when(pos > 0, F.try_element_at(F.col("cells"), pos)).otherwise(lacking.cast("string"))
 
     return data.select(
         *[field(name).alias(name) for name in EXPORT_FIELDS],
@@ -83,7 +90,7 @@ def parse_export_rows(raw: DataFrame) -> DataFrame:
 
 def _with_file_metadata(df: DataFrame) -> DataFrame:
     return df.select(
-        *[F.col(f"_c{i}") for i in range(MAX_COLUMNS)],
+        *df.columns,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_name").alias("_name"),
         F.col("_metadata.file_modification_time").alias("_landed"),
@@ -93,29 +100,24 @@ def _with_file_metadata(df: DataFrame) -> DataFrame:
 
 def read_export_files(spark: SparkSession, paths) -> DataFrame:
     """Rows of the export files at ``paths`` (files, folders or globs), as text."""
-    raw = spark.read.options(**_CSV_OPTIONS).option("header", "false").schema(_generic_schema()).csv(paths)
+    raw = spark.read.options(**_CSV_OPTIONS).option("header", "false").schema(_generic_schema(_widest_header(spark, paths))).csv(paths)
     return parse_export_rows(_with_file_metadata(raw))
 
 
-def read_export_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Export files as a stream, oldest first, ``files_per_batch`` at a time.
+def stream_export_paths(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The paths of export files as a stream, oldest first, ``files_per_batch`` at a time.
 
-    Rows are generic positional cells with file metadata; apply
-    ``parse_export_rows`` to each micro-batch.
+    Files count however old they are when they arrive. Read each micro-batch
+    with ``read_export_files`` and ``literal_path``.
     """
-    stream = (
-        spark.readStream.options(**_CSV_OPTIONS)
-        .option("header", "false")
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .schema(_generic_schema())
-        .csv(folder)
-    )
-    return stream.select(
-        *[F.col(f"_c{i}") for i in range(MAX_COLUMNS)],
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_name").alias("_name"),
-        F.col("_metadata.file_modification_time").alias("_landed"),
-    )
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    stream = spark.readStream.format("binaryFile").schema(schema)
+    return stream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").load(folder).select("path")
+
+
+def literal_path(path: str) -> str:
+    """A path as Spark's readers take it, without the meaning that brackets and stars have there."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", path)
 
 
 def _hadoop_fs(spark: SparkSession, folder: str):

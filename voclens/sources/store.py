@@ -79,6 +79,12 @@ class FeedbackStore:
     def staging_path(self, run_id: str, step: str) -> str:
         return f"{self.root.rstrip('/')}/_staging/{run_id}/{step}"
 
+    def discard_staged(self, spark: SparkSession, run_id: str, *steps: str) -> None:
+        """Remove what the running ingest staged under its own id and no longer needs."""
+        for step in steps:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.staging_path(run_id, step))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def ensure(self, spark: SparkSession) -> None:
         """Create the feedback table if absent; the ledger is created by its
         first append, and a missing ledger reads as empty."""
