@@ -11,9 +11,9 @@ A bucket of equal bands can hold thousands of near copies. Comparing all of
 them pairwise is needless, since what counts is which documents hang together.
 Every bucket is first compared with its hub only: the member with most company
 in all its buckets, usually the text that the others were copied from. Members
-that this leaves unconnected are compared with a second hub, and what is then
-still unconnected with everything else in the bucket. So no link between two
-different groups is lost.
+that this leaves unconnected are compared with a second hub. What is then still
+unconnected is compared with all others that it can be similar to, given what
+both have in common with the hub. So no link between two groups is lost.
 """
 
 import numpy as np
@@ -116,15 +116,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         best = F.max(F.struct("crowd", -F.col("doc_id"), "component"))
         main = placed.groupBy("bucket").agg(best.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
         main = main.where("low < high").select("bucket", F.col("hub.component").alias("main"), (-F.col("hub.col2")).alias("hub"))
-        if links is None:
-            centres = main.select("bucket", F.col("hub").alias("centre"), F.col("main").alias("of"))
+        if hubs_only:
+            if links is None:
+                centres = main.select("bucket", F.col("hub").alias("centre"), F.col("main").alias("of"))
+            else:
+                outside = placed.join(main, "bucket").where("component <> main").groupBy("bucket").agg(best.alias("hub"))
+                centres = outside.select("bucket", (-F.col("hub.col2")).alias("centre"), F.col("hub.component").alias("of"))
+            pairs = placed.join(centres, "bucket").where("component <> of").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
         else:
-            outside = placed.join(main, "bucket").where("component <> main")
-            centres = outside.select("bucket", F.col("doc_id").alias("centre"), F.col("component").alias("of"))
-            if hubs_only:
-                best = F.max(F.struct("crowd", -F.col("doc_id"), "component"))
-                centres = outside.groupBy("bucket").agg(best.alias("hub")).select("bucket", (-F.col("hub.col2")).alias("centre"), F.col("hub.component").alias("of"))
-        pairs = placed.join(centres, "bucket").where("component <> of").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+            pairs = _pairs_beside_hubs(placed.join(main, "bucket").select("hub", "doc_id", "component").distinct(), shingles, percent)
         pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
             break
@@ -140,6 +140,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     return found.select(F.col("doc_id").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
+def _pairs_beside_hubs(near: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a hub and may be similar enough; no similar pair is missing.
+
+    What two documents share is part of the hub or not. Either they have a
+    shingle in common that the hub lacks, which few documents do, or all they
+    share is in the hub, and then each must have enough in common with the hub.
+    """
+    share = percent / (100 + percent) - 1e-9
+    hubs = shingles.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("theirs"))
+    sets = near.join(hubs, "hub").join(shingles, "doc_id")
+    sets = staged(sets.select("hub", "doc_id", "component", F.size("shingles").alias("n"), F.array_except("shingles", "theirs").alias("own")))
+    left, right = (sets.select("hub", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "n", "own")]) for side in "ab")
+    other = (F.col("component_a") != F.col("component_b")) & (F.col("doc_id_a") < F.col("doc_id_b"))
+    rare = [side.withColumn("shingle", F.explode(f"own_{x}")).drop(f"own_{x}") for side, x in ((left, "a"), (right, "b"))]
+    found = rare[0].join(rare[1], ["hub", "shingle"]).where(other)
+    least = sets.groupBy("hub").agg(F.min("n").alias("least"))
+    rest = [
+        side.select("hub", f"doc_id_{x}", f"component_{x}", f"n_{x}", (F.col(f"n_{x}") - F.size(f"own_{x}")).alias(f"common_{x}"))
+        .join(least, "hub").where(F.col(f"common_{x}") >= share * (F.col(f"n_{x}") + F.col("least"))).drop("least")
+        for side, x in ((left, "a"), (right, "b"))
+    ]
+    inside = rest[0].join(rest[1], "hub").where(other & (F.least("common_a", "common_b") >= share * (F.col("n_a") + F.col("n_b"))))
+    columns = [F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")]
+    return found.select(columns).union(inside.select(columns)).distinct()
+
+
 def _fingerprint(words: int):
     @F.pandas_udf("n_shingles long, set_a long, set_b long, signature binary")
     def fingerprint(texts: pd.Series) -> pd.DataFrame:
