@@ -130,7 +130,7 @@ def test_quantiles_within_rank_error(spark, sf001):
     ages = sorted(r[0] for r in fb.where("processing_failed = 0 and urgency = 'high'")
                   .select(days(micros_between(F.col("created_at"), ntz(R.DEFAULT_AS_OF))))
                   .collect())
-    out = R.high_urgency_age_quantiles(fb).first()
+    out = R.high_urgency_age_quantiles(fb, R.DEFAULT_AS_OF).first()
     n = len(ages)
     assert out.n == n
     for q, v in ((0.5, out.p50), (0.9, out.p90), (0.99, out.p99)):
