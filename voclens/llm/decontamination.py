@@ -27,17 +27,24 @@ UNITS = (
 WORDS, STRIDE = 8, 4
 
 
+def _without_loose_signs(text: Column) -> Column:
+    """The words with one space between them. Punctuation that stands alone goes with the white space around it."""
+    return F.trim(F.regexp_replace(F.concat(F.lit(" "), text), r"\s(?:[\p{P}\p{S}\s]*(?:\s|$))?", " "))
+
+
 def raw_words(text: Column) -> Column:
     """The words of a text, without punctuation that stands alone."""
-    return F.split(F.trim(F.regexp_replace(text, r"(?:^|\s+)[\p{P}\p{S}\s]*(?:\s+|$)|\s+", " ")), " ")
+    return F.split(_without_loose_signs(text), " ")
 
 
 def template_words(text: Column) -> Column:
-    """The words of the template, one for each of ``raw_words``."""
-    words = F.trim(F.regexp_replace(text, r"(?:^|\s+)[\p{P}\p{S}\s]*(?:\s+|$)|\s+", " "))
-    words = F.regexp_replace(words, r"(?<=\p{Ll},? )\p{Lu}[\p{Ll}'’-]+", NAME)
-    words = F.regexp_replace(words, r"(?<![^ ])[\p{Sc}(+-]*(?!0name)\p{Nd}[\p{Nd}.,:/]*", NUMBER)
-    words = F.regexp_replace(words, rf"(?i)(?<=0num )(?:{UNITS})(?![^ \p{{P}}])", UNIT)
+    """The words of the template, one for each of ``raw_words``.
+
+    Every pattern starts with a character that few places have, and looks back only from there.
+    """
+    words = F.regexp_replace(_without_loose_signs(text), r"\p{Lu}(?<=\p{Ll},? \p{Lu})[\p{Ll}'’-]+", NAME)
+    words = F.regexp_replace(words, r"(?=[\p{Sc}(+\-\p{Nd}])(?<![^ ])[\p{Sc}(+-]*(?!0name)\p{Nd}[\p{Nd}.,:/]*", NUMBER)
+    words = F.regexp_replace(words, rf"{NUMBER} (?i:{UNITS})(?![^ \p{{P}}])", f"{NUMBER} {UNIT}")
     return F.split(F.regexp_replace(F.lower(words), r"[\p{P}\p{S}]+", ""), " ")
 
 
@@ -45,7 +52,8 @@ def _windows(rows: DataFrame, key: str, stride: int) -> DataFrame:
     """Hash and position (from 0) of every ``stride``-th window of the column ``words``."""
     last = F.size("words") - WORDS
     windows = F.transform(F.sequence(F.lit(0), last, F.lit(stride)), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, WORDS)).alias("window")))
-    return rows.where(last >= 0).select(key, F.explode(windows).alias("w")).select(key, "w.at", "w.window")
+    # A filter on the length would make Spark compute the words twice.
+    return rows.select(key, F.explode(F.when(last >= 0, windows)).alias("w")).select(key, "w.at", "w.window")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", least_share: float = 0.5) -> DataFrame:
