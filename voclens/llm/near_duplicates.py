@@ -144,26 +144,44 @@ def _pairs_beside_hubs(near: DataFrame, shingles: DataFrame, percent: int) -> Da
     """Pairs of different components that share a hub and may be similar enough; no similar pair is missing.
 
     What two documents share is part of the hub or not. Either they have a
-    shingle in common that the hub lacks, which few documents do, or all they
-    share is in the hub, and then each must have enough in common with the hub.
+    shingle in common that the hub lacks, or all they share is in the hub, and
+    then each must have enough in common with the hub.
     """
     share = percent / (100 + percent) - 1e-9
     hubs = shingles.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("theirs"))
     sets = near.join(hubs, "hub").join(shingles, "doc_id")
     sets = staged(sets.select("hub", "doc_id", "component", F.size("shingles").alias("n"), F.array_except("shingles", "theirs").alias("own")))
-    left, right = (sets.select("hub", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "n", "own")]) for side in "ab")
+    sizes = ["hub", "doc_id", "component", "n", F.size("own").alias("n_own")]
+    enough = lambda common: common >= share * (F.col("n_a") + F.col("n_b"))
+    inside = F.least(F.expr("n_a - n_own_a"), F.expr("n_b - n_own_b"))
     other = (F.col("component_a") != F.col("component_b")) & (F.col("doc_id_a") < F.col("doc_id_b"))
-    rare = [side.withColumn("shingle", F.explode(f"own_{x}")).drop(f"own_{x}") for side, x in ((left, "a"), (right, "b"))]
-    found = rare[0].join(rare[1], ["hub", "shingle"]).where(other)
-    least = sets.groupBy("hub").agg(F.min("n").alias("least"))
-    rest = [
-        side.select("hub", f"doc_id_{x}", f"component_{x}", f"n_{x}", (F.col(f"n_{x}") - F.size(f"own_{x}")).alias(f"common_{x}"))
-        .join(least, "hub").where(F.col(f"common_{x}") >= share * (F.col(f"n_{x}") + F.col("least"))).drop("least")
-        for side, x in ((left, "a"), (right, "b"))
-    ]
-    inside = rest[0].join(rest[1], "hub").where(other & (F.least("common_a", "common_b") >= share * (F.col("n_a") + F.col("n_b"))))
+    sides = lambda rows, on: [rows.select(*on, *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "n", "n_own")]) for side in "ab"]
     columns = [F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")]
-    return found.select(columns).union(inside.select(columns)).distinct()
+
+    left, right = sides(_rarest(sets.select(*sizes, F.explode("own").alias("shingle")), percent), ["hub", "shingle"])
+    beside = left.join(right, ["hub", "shingle"]).where(other & enough(F.least("n_own_a", "n_own_b") + inside))
+
+    least = sets.groupBy("hub").agg(F.min("n").alias("least"))
+    close = sets.select(*sizes).join(least, "hub").where(F.expr("n - n_own") >= share * (F.col("n") + F.col("least")))
+    left, right = sides(close, ["hub"])
+    within = left.join(right, "hub").where(other & enough(inside))
+    return beside.select(columns).union(within.select(columns)).distinct()
+
+
+def _rarest(own: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``own`` by which similar documents meet: of each document's shingles beside the hub, the rarest.
+
+    Similar documents lack at most ``n - least`` of each other's ``n`` shingles,
+    ``least`` being ``percent`` of ``n``. In any order that holds for both, the first
+    shingle they share thus is among the first ``n - least + 1`` of each. Rare ones come
+    first, so that common word sequences seldom bring documents together.
+    """
+    seen = own.groupBy("hub", "shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    document = ["hub", "doc_id", "component", "n", "n_own"]
+    ranked = own.join(seen, ["hub", "shingle"]).groupBy(document).agg(F.sort_array(F.collect_list(F.struct("seen", "shingle"))).alias("common"))
+    # Shingles that no other document has come before these.
+    places = F.expr(f"int(n - ceil({percent} * n / 100.0) + 1 - (n_own - size(common)))")
+    return ranked.select(*document, F.explode(F.slice("common", 1, F.greatest(places, F.lit(0)))).alias("s")).select(*document, "s.shingle")
 
 
 def _fingerprint(words: int):
