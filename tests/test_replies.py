@@ -130,3 +130,11 @@ def test_model_calls_by_day(spark, request, which):
     got = {r["day"]: [r["calls"], r["transport_failures"], r["invalid_replies"], r["valid_replies"], r["feedback_ids"]]
            for r in RP.model_calls_by_day(replies).collect()}
     assert got == {d: w[:4] + [len(w[4])] for d, w in want.items()}
+
+
+def test_repeated_keys_read_alike_on_both_sides_of_a_self_join(spark):
+    repeated = GOOD.replace("{", '{"sentiment": "neutral", ', 1)
+    checked = RP.validate_replies(_replies_df(spark, [repeated]))
+    left, right = checked.alias("l"), checked.alias("r")
+    row = left.join(right, "reply_id").selectExpr("l.valid", "r.valid", "l.sentiment", "r.sentiment").first()
+    assert tuple(row) == (True, True, "negative", "negative")

@@ -7,8 +7,6 @@ a summary string of at most 200 code points. Extra keys are ignored, nothing
 is coerced, and for a duplicate key the last value counts.
 """
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +23,14 @@ _END_MARKER = "voclens.end-of-reply.5f0c2e"
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
-@contextmanager
-def duplicate_keys_last_wins(spark: SparkSession):
+def let_last_key_win(spark: SparkSession) -> None:
     """Let JSON objects with repeated keys parse, the last value winning.
 
-    Spark reads this setting when a plan is analysed, so DataFrames built
-    inside the block keep the behaviour after it ends.
+    The setting stays on for the session. Spark reads it anew whenever it copies
+    or plans an expression, for instance in a self-join, so a DataFrame would
+    change its answers if the setting were taken back.
     """
-    previous = spark.conf.get(DUPLICATE_KEYS_CONF, "false")
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(DUPLICATE_KEYS_CONF, previous)
 
 
 def strip_fences(c) -> Column:
@@ -132,7 +125,7 @@ def _labels_of(v: Column, is_object: Column) -> Column:
 def reply_labels(reply) -> Column:
     """From raw reply text straight to the label STRUCT, or NULL when invalid.
 
-    Build inside ``duplicate_keys_last_wins`` so repeated keys parse. Over
+    Call ``let_last_key_win`` first so repeated keys parse. Over
     a DataFrame prefer ``with_reply_labels``, which parses each reply once.
     """
     return extract_labels(parse_strict(strip_fences(reply)))
@@ -144,10 +137,9 @@ def with_reply_labels(df: DataFrame, reply: str = "reply", out: str = "l") -> Da
     The stripped text and the parsed value are separate projections, so
     the JSON is parsed once per reply rather than once per use.
     """
-    spark = df.sparkSession
-    with duplicate_keys_last_wins(spark):
-        stripped = df.withColumn("_s", strip_fences(reply))
-        staged = stripped.withColumn("_v", parse_strict("_s"))
-        # A whole JSON value with no surrounding whitespace is an object exactly when it starts with '{'.
-        is_object = F.startswith(F.col("_s"), F.lit("{"))
-        return staged.withColumn(out, extract_labels("_v", is_object)).drop("_v", "_s")
+    let_last_key_win(df.sparkSession)
+    stripped = df.withColumn("_s", strip_fences(reply))
+    staged = stripped.withColumn("_v", parse_strict("_s"))
+    # A whole JSON value with no surrounding whitespace is an object exactly when it starts with '{'.
+    is_object = F.startswith(F.col("_s"), F.lit("{"))
+    return staged.withColumn(out, extract_labels("_v", is_object)).drop("_v", "_s")

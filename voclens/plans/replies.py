@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voclens.functions.replies import (
-    duplicate_keys_last_wins,
     extract_labels,
     kind_of_text,
+    let_last_key_win,
     parse_strict,
     strip_fences,
     with_reply_labels,
@@ -31,11 +31,10 @@ def strip_reply_fences(replies: DataFrame) -> DataFrame:
 
 def parse_reply_json(replies: DataFrame) -> DataFrame:
     """Whether each stripped reply is exactly one JSON value, and its kind."""
-    spark = replies.sparkSession
+    let_last_key_win(replies.sparkSession)
     calls = replies.where(F.col("reply").isNotNull()).select("reply_id", "reply")
     stripped = calls.select("reply_id", strip_fences("reply").alias("s"))
-    with duplicate_keys_last_wins(spark):
-        parsed = stripped.select("reply_id", "s", parse_strict("s").alias("v"))
+    parsed = stripped.select("reply_id", "s", parse_strict("s").alias("v"))
     kinds = parsed.select(
         "reply_id",
         F.col("v").isNotNull().alias("is_json"),
@@ -98,11 +97,10 @@ def attempts_distribution(replies: DataFrame) -> DataFrame:
 
 def reply_failure_reasons(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Calls per (attempt, outcome): ok, transport, not_json or schema."""
-    spark = replies.sparkSession
+    let_last_key_win(replies.sparkSession)
     calls = replies.where(F.col("attempt").between(1, max_attempts)).select("reply_id", "attempt", "reply")
     stripped = calls.select("reply_id", "attempt", "reply", strip_fences("reply").alias("s"))
-    with duplicate_keys_last_wins(spark):
-        parsed = stripped.select("reply_id", "attempt", "reply", "s", parse_strict("s").alias("v"))
+    parsed = stripped.select("reply_id", "attempt", "reply", "s", parse_strict("s").alias("v"))
     reason = (
         F.when(F.col("reply").isNull(), F.lit("transport"))
         .when(F.col("v").isNull(), F.lit("not_json"))
