@@ -14,10 +14,9 @@ table as it stands after the files before them:
 The sequential rule is computed set-wise, not by looping over files. Only
 step 3 depends on earlier files, and only for the few files holding an
 invalid time: such a row blocks its file unless an earlier *loaded* file
-carries the same id. The ids involved are joined against all candidate
-rows in Spark; what reaches the driver is one small record per blocking
-dependency (a file and the set of earlier files that could unblock it),
-which is resolved in file order. Every row-level step is a distributed
+carries the same id. Spark finds the ids whose answer is open; what reaches
+the driver is each distinct list of such files that share an id, which is
+resolved in file order. Every row-level step is a distributed
 join or aggregate.
 
 Candidate rows are staged to the store's staging folder before anything is
@@ -76,47 +75,37 @@ def _order_key(prefix: str = "") -> F.Column:
     return F.struct(F.col(f"{prefix}landed_at").alias("l"), F.col(f"{prefix}file_name").alias("f"))
 
 
-def _resolve_blocked(spark: SparkSession, candidates: DataFrame):
-    """Decide which files holding invalid creation times still load.
+def _resolve_blocked(candidates: DataFrame) -> dict[str, int]:
+    """Files that an invalid creation time keeps out, each with its number of such rows.
 
-    Returns (rejected file -> bad row count) for those that do not.
+    An id that an earlier loaded file brings is skipped, so its time does not
+    matter. Whether a file with an invalid time loads can thus depend on other
+    such files before it, and only that is decided in file order.
     """
-    bad = candidates.where(~F.col("created_at_valid")).select("file_name", "landed_at", "id")
-    blocked = {
-        r["file_name"]: (r["landed_at"], r["file_name"])
-        for r in bad.groupBy("file_name").agg(F.min("landed_at").alias("landed_at")).collect()
-    }
-    if not blocked:
-        return {}
-    blocked_names = list(blocked)
-    earlier = candidates.select(
-        F.col("id"), F.col("file_name").alias("g"), F.col("landed_at").alias("g_landed")
-    )
-    pairs = bad.join(
-        earlier,
-        (bad["id"] == earlier["id"])
-        & (F.struct(earlier["g_landed"], earlier["g"]) < F.struct(bad["landed_at"], bad["file_name"])),
-        "left",
-    )
-    per_row = pairs.groupBy(bad["file_name"], bad["id"]).agg(
-        F.max(F.col("g").isNotNull() & ~F.col("g").isin(*blocked_names)).alias("settled"),
-        F.sort_array(F.collect_set(F.when(F.col("g").isin(*blocked_names), F.col("g")))).alias("deps"),
-    )
-    open_rows = per_row.where(~F.coalesce(F.col("settled"), F.lit(False)))
-    needs: dict[str, list[set]] = {}
-    for r in open_rows.select("file_name", "deps").distinct().collect():
-        needs.setdefault(r["file_name"], []).append(set(r["deps"]))
-    loaded: set[str] = set()
-    for name in sorted(blocked_names, key=lambda n: blocked[n]):
-        if all(deps & loaded for deps in needs.get(name, [])):
-            loaded.add(name)
-    rejected = [n for n in blocked_names if n not in loaded]
+    rows = candidates.select("id", "file_name", _order_key().alias("at"), (~F.col("created_at_valid")).alias("bad"))
+    blocked = rows.where("bad").select("file_name").distinct()
+    sure = rows.join(blocked, "file_name", "left_anti").groupBy("id").agg(F.min("at").alias("sure_at"))
+    # Ids with an invalid time in a file that no surely loaded file precedes: the files that hold them, in order.
+    unsure = rows.join(blocked, "file_name", "left_semi").join(sure, "id", "left").where("sure_at is null or at < sure_at")
+    holders = unsure.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "bad"))).alias("files"), F.max("bad").alias("any_bad"))
+    chains = [r["files"] for r in holders.where("any_bad").select("files").distinct().collect()]
+    files: dict[tuple, list[tuple[int, bool]]] = {}
+    for number, chain in enumerate(chains):
+        for holder in chain:
+            files.setdefault(tuple(holder["at"]), []).append((number, holder["bad"]))
+    brought: set[int] = set()
+    rejected = []
+    for at in sorted(files):
+        if all(number in brought for number, bad in files[at] if bad):
+            brought.update(number for number, _ in files[at])
+        else:
+            rejected.append(at[1])
     if not rejected:
         return {}
-    loaded_list = F.array(*[F.lit(n) for n in sorted(loaded)]) if loaded else F.array().cast("array<string>")
-    still_bad = open_rows.where(F.col("file_name").isin(*rejected) & ~F.arrays_overlap(F.col("deps"), loaded_list))
-    counts = {r["file_name"]: r["n"] for r in still_bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {n: counts.get(n, 0) for n in rejected}
+    out = candidates.sparkSession.createDataFrame([(name,) for name in rejected], "file_name string")
+    loaded = rows.join(out, "file_name", "left_anti").groupBy("id").agg(F.min("at").alias("loaded_at"))
+    still_bad = rows.where("bad").join(out, "file_name", "left_semi").join(loaded, "id", "left").where("loaded_at is null or at < loaded_at")
+    return {r["file_name"]: r["count"] for r in still_bad.groupBy("file_name").count().collect()}
 
 
 def ingest(
@@ -172,7 +161,7 @@ def ingest(
     candidates = spark.read.parquet(candidates_path)
 
     # Step 3: files blocked by invalid creation times.
-    rejected_dates = _resolve_blocked(spark, candidates)
+    rejected_dates = _resolve_blocked(candidates)
 
     # Step 4: each remaining id is appended by the first loaded file holding it.
     loaded_rows = candidates.where(~F.col("file_name").isin(*rejected_dates)) if rejected_dates else candidates
