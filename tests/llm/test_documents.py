@@ -154,3 +154,21 @@ def test_fluent_text_scores_higher(spark):
     found = {r.doc_id: r for r in fluency.score_fluency(frame(spark, probes + ODD), vocabulary, network).collect()}
     assert min(found[i].mean_log_likelihood for i in range(1, 20, 2)) > max(found[i].mean_log_likelihood for i in range(0, 20, 2))
     assert found[900].n_words == 0 and found[900].log_likelihood == 0 and found[900].mean_log_likelihood is None
+
+
+def test_chances_of_words_add_up(spark):
+    """Every word has its own chance, also a rare one, and all chances together are 1."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(rng.choices(words, weights=[1 / (k + 1) for k in range(600)], k=100))) for i in range(60)]
+    docs = frame(spark, rows)
+    vocabulary = fluency.count_words(docs, "text", 10)
+    assert len(vocabulary.frequent) == sum(n >= 10 for n in pd.Series(" ".join(t for _, t in rows).split()).value_counts())
+    network = fluency.train_network(docs, "text", vocabulary)
+    seen = sorted({w for _, t in rows for w in t.split()})
+    # Between edges, only the word itself differs.
+    alone = fluency.score_fluency(frame(spark, list(enumerate(seen))), vocabulary, network).toPandas()
+    assert np.exp(alone["log_likelihood"]).sum() == pytest.approx(1, abs=0.01)
+    chance = dict(zip(alone["doc_id"].map(dict(enumerate(seen))), alone["log_likelihood"], strict=True))
+    invented = fluency.score_fluency(frame(spark, [(i, f"zz{i}") for i in range(50)]), vocabulary, network).toPandas()
+    assert invented["log_likelihood"].max() < min(chance[w] for w in words[:40])

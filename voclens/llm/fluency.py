@@ -4,34 +4,51 @@ A small network predicts every word of a text from the three words on either
 side. The logarithms of these probabilities, summed over all words, are the
 pseudo-likelihood of the text; their mean tells fluent text from noise.
 
-The vocabulary comes from counts over the whole corpus. The network is trained
-where the data are: in each round, every task starts from the same weights,
-learns from masked words of its own documents, and the results are averaged,
-weighted by the number of words learned from.
+Every word that the corpus uses often enough has its own place in the network,
+so the vocabulary grows with the corpus. The words are the leaves of a binary
+tree, and the network decides at each fork on the way to a word: the cost of a
+word grows with the depth of the tree only. Rarer words share leaves, and the
+chance of such a leaf is divided among its words by their counts.
+
+The counts come from the whole corpus. The network is trained where the data
+are: in each round, every task starts from the same weights, learns from masked
+words of its own documents, and the results are averaged, weighted by the
+number of words learned from.
 """
 
+import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voclens.llm.staging import staged
 from voclens.llm.text_arrays import as_bytes, lay_out, slices, word_hashes
 from voclens.sources.tables import table_path
 
 #: Words on either side that the network sees.
 SIDE = 3
-_OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
+_OFFSETS = np.array([o for o in range(-SIDE, SIDE + 1) if o])
+#: Weights in one row when the tasks' networks are averaged.
+PIECE = 1 << 12
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Sorted hashes of the frequent words. All others share ``rare`` classes, by hash."""
+    """Sorted hashes of the frequent words. All others share ``rare`` classes, by hash.
+
+    ``counts`` has the running words of each class, and ``rare_words`` the rare
+    words that occur more than once: ``word`` and ``n``.
+    """
 
     frequent: np.ndarray
+    counts: np.ndarray
+    rare_words: DataFrame | None = None
     rare: int = 64
 
     @property
@@ -45,56 +62,122 @@ class Vocabulary:
             found = np.where(self.frequent[at] == hashes, at, found)
         return found
 
+    def for_tasks(self) -> "Vocabulary":
+        """The part that can be sent to tasks."""
+        return replace(self, rare_words=None)
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Ways from the root to each class: the way to class ``c`` is ``forks[starts[c]:starts[c + 1]]``, with 1 in ``turns`` for right and -1 for left."""
+
+    starts: np.ndarray
+    forks: np.ndarray
+    turns: np.ndarray
+    #: For each fork, the running words below it, and the logarithm of how many more lie right than left.
+    below: np.ndarray
+    lean: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> "Tree":
+        """The tree with the shortest ways for these counts, by Huffman's method."""
+        size = len(counts)
+        heap = [(max(int(n), 1), i) for i, n in enumerate(counts)]
+        heapq.heapify(heap)
+        above, turn = np.zeros(2 * size - 1, np.int64), np.ones(2 * size - 1, np.float32)
+        left, right = np.zeros(size - 1), np.zeros(size - 1)
+        for fork in range(size - 1):
+            a, i = heapq.heappop(heap)
+            b, j = heapq.heapreplace(heap, (a + heap[0][0], size + fork))
+            above[[i, j]], turn[i], left[fork], right[fork] = size + fork, -1, a, b
+        leaves, at, steps = np.arange(size), np.arange(size), []
+        while len(leaves):
+            steps.append((leaves, above[at] - size, turn[at]))
+            up = above[at] < 2 * size - 2
+            leaves, at = leaves[up], above[at][up]
+        leaves, forks, turns = (np.concatenate(c) for c in zip(*steps, strict=True))
+        order = np.argsort(leaves, kind="stable")
+        return cls(np.searchsorted(leaves[order], np.arange(size + 1)), forks[order].astype(np.int32), turns[order].astype(np.int8), (left + right).astype(np.float32), np.log(right / left))
+
+    def ways(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Forks and turns to all these classes, one way behind the other, and where each way begins."""
+        first, steps = self.starts[classes], self.starts[classes + 1] - self.starts[classes]
+        begin = np.cumsum(steps) - steps
+        at = np.arange(steps.sum()) + np.repeat(first - begin, steps)
+        return self.forks[at], self.turns[at], begin
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row; rows may repeat."""
+    width = table.shape[1]
+    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+
 
 @dataclass
 class Network:
-    """``sides``: for each offset and word class, what it adds to the hidden layer; class ``size`` stands for the edge of a text."""
+    """``words``: what each class adds to the hidden layer, times the row of ``sides`` for its offset; the last class stands for the edge of a text.
+
+    ``forks`` weighs the hidden layer at each fork of the tree; its last column is the bias.
+    """
 
+    tree: Tree
+    words: np.ndarray
     sides: np.ndarray
-    out: np.ndarray
-    bias: np.ndarray
+    forks: np.ndarray
 
     @classmethod
-    def fresh(cls, size: int, hidden: int = 16) -> "Network":
+    def fresh(cls, counts: np.ndarray, hidden: int = 16) -> "Network":
+        """A network that gives each class its share of the running words, whatever stands beside it."""
+        tree = Tree.of(counts)
+        forks = np.zeros((len(counts) - 1, hidden + 1), np.float32)
+        forks[:, -1] = tree.lean
         rng = np.random.default_rng(1)
-        return cls(rng.normal(0, 0.2, (len(_OFFSETS), size + 1, hidden)).astype(np.float32), rng.normal(0, 0.2, (hidden, size)).astype(np.float32), np.zeros(size, np.float32))
+        return cls(tree, rng.normal(0, 0.3, (len(counts) + 1, hidden)).astype(np.float32), rng.normal(0, 1, (len(_OFFSETS), hidden)).astype(np.float32), forks)
 
     def flat(self) -> np.ndarray:
-        return np.concatenate((self.sides.ravel(), self.out.ravel(), self.bias))
+        return np.concatenate((self.words.ravel(), self.sides.ravel(), self.forks.ravel()))
 
     def filled(self, values: np.ndarray) -> "Network":
-        a, b = self.sides.size, self.sides.size + self.out.size
-        values = values.astype(np.float32)
-        return Network(values[:a].reshape(self.sides.shape), values[a:b].reshape(self.out.shape), values[b:])
-
-    def predict(self, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """At the positions ``at`` of a padded text: hidden layer, chance of every class, and log-chance of the word that stands there."""
-        hidden = self.sides[0][words[at + _OFFSETS[0]]]
-        for side, o in zip(self.sides[1:], _OFFSETS[1:], strict=True):
-            hidden += side[words[at + o]]
-        np.tanh(hidden, out=hidden)
-        logits = hidden @ self.out
-        logits += self.bias
-        # The hidden layer lies between -1 and 1, so the largest logit is bounded and needs no shift before exp.
-        right = logits[np.arange(len(at)), words[at]]
-        chance = np.exp(logits, out=logits)
-        total = chance.sum(axis=1)
-        chance /= total[:, None]
-        return hidden, chance, right - np.log(total)
-
-    def learn(self, words: np.ndarray, at: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on the words at ``at``."""
-        hidden, error, _ = self.predict(words, at)
-        error[np.arange(len(at)), words[at]] -= 1
-        back = (error @ self.out.T) * (1 - hidden**2) * (rate / len(at))
-        self.out -= (rate / len(at)) * hidden.T @ error
-        self.bias -= rate * error.mean(axis=0)
-        for side, o in zip(self.sides, _OFFSETS, strict=True):
-            np.subtract.at(side, words[at + o], back)
-
-
-def _padded(texts: list, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of texts as word classes with edges around each text: first text, classes, positions of words, and their text."""
+        a, b = self.words.size, self.words.size + self.sides.size
+        return Network(self.tree, values[:a].reshape(self.words.shape), values[a:b].reshape(self.sides.shape), values[b:].reshape(self.forks.shape))
+
+    def _hidden(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The hidden layer at the positions ``at`` of a padded text, with a 1 behind it for the bias."""
+        hidden = np.ones((len(at), self.forks.shape[1]), np.float32)
+        hidden[:, :-1] = np.einsum("noh,oh->nh", self.words[words[at[:, None] + _OFFSETS]], self.sides)
+        np.tanh(hidden[:, :-1], out=hidden[:, :-1])
+        return hidden
+
+    def predict(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-chance of the class that stands at each of the positions ``at`` of a padded text."""
+        forks, turns, begin = self.tree.ways(words[at])
+        hidden = np.repeat(self._hidden(words, at), np.diff(begin, append=len(forks)), axis=0)
+        lean = np.einsum("nh,nh->n", hidden, self.forks[forks]) * turns
+        return -np.add.reduceat(np.logaddexp(0, -lean), begin, dtype=np.float64)
+
+    def learn(self, words: np.ndarray, at: np.ndarray, rate: float, shares: np.ndarray) -> None:
+        """One step of gradient descent on the words at ``at``; ``shares`` has the part of each class in the running words.
+
+        A row that many words of the batch use moves by about the mean of what they ask for.
+        """
+        forks, turns, begin = self.tree.ways(words[at])
+        short = self._hidden(words, at)
+        hidden, weights = np.repeat(short, np.diff(begin, append=len(forks)), axis=0), self.forks[forks]
+        pull = turns / (1 + np.exp(np.minimum(np.einsum("nh,nh->n", hidden, weights) * turns, np.float32(60))))
+        weights *= pull[:, None]
+        back = np.add.reduceat(weights[:, :-1], begin, axis=0) * (1 - short[:, :-1] ** 2) * np.float32(rate)
+        many = np.float32(len(at) / self.tree.below[-1])
+        hidden *= (np.float32(rate) * pull / np.maximum(1, self.tree.below[forks] * many))[:, None]
+        _add_rows(self.forks, forks, hidden)
+        beside = words[at[:, None] + _OFFSETS]
+        turn = np.einsum("nh,noh->oh", back, self.words[beside]) / np.float32(len(at))
+        step = back[:, None] * self.sides / np.maximum(1, shares[beside] * np.float32(beside.size))[:, :, None]
+        _add_rows(self.words, beside.ravel(), step.reshape(beside.size, -1))
+        self.sides += turn
+
+
+def _padded(texts: list, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of texts as word classes with edges around each text: first text, classes, positions of words, their text, and their hashes."""
     data = [as_bytes(t.lower()) if isinstance(t, str) else b"" for t in texts]
     for a, b in slices(data):
         flat, starts = lay_out(data[a:b])
@@ -103,11 +186,11 @@ def _padded(texts: list, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarr
         at = np.arange(len(of)) + SIDE * (of + 1)
         words = np.full(len(of) + SIDE * (b - a + 1), vocabulary.size)
         words[at] = vocabulary.classes(hashes)
-        yield a, words, at, of
+        yield a, words, at, of, hashes
 
 
-def count_words(docs: DataFrame, text: str, frequent: int) -> Vocabulary:
-    """The most frequent words of the whole corpus."""
+def count_words(docs: DataFrame, text: str, least: int) -> Vocabulary:
+    """Counts over the whole corpus; words that occur at least ``least`` times are frequent."""
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,60 +201,100 @@ def count_words(docs: DataFrame, text: str, frequent: int) -> Vocabulary:
                 yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
     words = docs.select(F.col(text).alias("text")).mapInPandas(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = words.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    return Vocabulary(np.sort(top["word"].to_numpy(np.int64).view(np.uint64)))
-
-
-def train_network(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: int = 2, masked: int = 16, rate: float = 0.5, batch: int = 256) -> Network:
-    """Train on every document; in each round, one word in ``masked`` is predicted."""
-    network = Network.fresh(vocabulary.size)
+    words = staged(words)
+    top = words.where(F.col("n") >= least).toPandas().assign(word=lambda t: t["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
+    vocabulary = Vocabulary(top["word"].to_numpy(np.uint64), top["n"].to_numpy(np.int64))
+
+    @F.pandas_udf("long")
+    def rare_class(hashes: pd.Series) -> pd.Series:
+        return pd.Series((hashes.to_numpy(np.int64).view(np.uint64) % np.uint64(rare)).astype(np.int64))
+
+    rare = vocabulary.rare
+    others = words.where(F.col("n") < least)
+    sums = others.groupBy(rare_class("word").alias("at")).agg(F.sum("n").alias("n")).toPandas()
+    shared = np.zeros(rare, np.int64)
+    shared[sums["at"].to_numpy(np.int64)] = sums["n"]
+    return replace(vocabulary, counts=np.concatenate((vocabulary.counts, shared)), rare_words=others.where("n > 1"))
+
+
+def train_network(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: int = 2, masked: int = 2, rate: float = 0.1, batch: int = 1024) -> Network:
+    """Train on every document; each round predicts another one of every ``masked`` words, so ``masked`` rounds predict them all."""
+    network, vocabulary = Network.fresh(vocabulary.counts), vocabulary.for_tasks()
+    # The edge of a text may stand beside every word.
+    shares = np.append(vocabulary.counts / max(1, vocabulary.counts.sum()), 1).astype(np.float32)
     for turn in range(rounds):
         start = network
 
-        def learn(batches: Iterator[pd.DataFrame], start: Network = start, turn: int = turn) -> Iterator[pd.DataFrame]:
-            own, n = start.filled(start.flat()), 0
+        shared = docs.sparkSession.sparkContext.broadcast((vocabulary, shares, start))
+
+        def learn(batches: Iterator[pd.DataFrame], shared: Broadcast = shared, turn: int = turn) -> Iterator[pd.DataFrame]:
+            vocabulary, shares, start = shared.value
+            own, n = start.filled(start.flat().copy()), 0
             for part in batches:
-                for _, words, at, _ in _padded(list(part["text"]), vocabulary):
-                    some = np.random.default_rng(turn).permutation(at[turn::masked])
+                for _, words, at, _, _ in _padded(list(part["text"]), vocabulary):
+                    some = np.random.default_rng(turn).permutation(at[turn % masked :: masked])
                     for i in range(0, len(some), batch):
-                        own.learn(words, some[i : i + batch], rate)
+                        own.learn(words, some[i : i + batch], rate, shares)
                     n += len(some)
             if n:
-                yield pd.DataFrame({"weights": [own.flat()], "n": [n]})
-
-        learned = docs.select(F.col(text).alias("text")).mapInPandas(learn, "weights array<float>, n long")
-        mean = learned.select("n", F.posexplode("weights")).groupBy("pos").agg((F.sum(F.col("col") * F.col("n")) / F.sum("n")).alias("w")).toPandas()
-        if len(mean):
-            network = start.filled(mean.sort_values("pos")["w"].to_numpy())
+                weights = own.flat()
+                for i in range(0, len(weights), PIECE):
+                    yield pd.DataFrame({"at": [i], "weights": [weights[i : i + PIECE].tobytes()], "n": [n]})
+
+        def mean(pieces: pd.DataFrame) -> pd.DataFrame:
+            total = sum(np.frombuffer(w, np.float32) * float(n) for w, n in zip(pieces["weights"], pieces["n"], strict=True))
+            return pd.DataFrame({"at": pieces["at"][:1], "weights": [(total / pieces["n"].sum()).astype(np.float32).tobytes()]})
+
+        learned = docs.select(F.col(text).alias("text")).mapInPandas(learn, "at long, weights binary, n long")
+        means = learned.groupBy("at").applyInPandas(mean, "at long, weights binary").toPandas()
+        shared.destroy()
+        if len(means):
+            network = start.filled(np.frombuffer(b"".join(means.sort_values("at")["weights"]), np.float32))
     return network
 
 
-def score_fluency(docs: DataFrame, vocabulary: Vocabulary, network: Network, text: str = "text") -> DataFrame:
+def score_fluency(docs: DataFrame, vocabulary: Vocabulary, network: Network, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` and ``mean_log_likelihood``; columns of those names are replaced.
 
     Null texts and texts without words have no words, likelihood 0 and no mean.
+    A word that the counted corpus lacks is as likely as one that occurs there once.
+    The result is written once; without ``keep_text`` it leaves the texts out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.for_tasks(), network))
 
-    @F.pandas_udf("n long, total double")
+    @F.pandas_udf("n long, total double, rare array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         vocabulary, network = shared.value
         n, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for first, words, at, of in _padded(list(texts), vocabulary):
-            logs = [network.predict(words, at[i : i + 1024])[2] for i in range(0, len(at), 1024)]
-            if logs:
-                total += np.bincount(first + of, np.concatenate(logs), len(texts))
+        rare = [np.zeros(0, np.int64)] * len(texts)
+        class_size = np.log(np.maximum(1, vocabulary.counts))
+        for first, words, at, of, hashes in _padded(list(texts), vocabulary):
+            if len(at):
+                logs = np.concatenate([network.predict(words, at[i : i + 4096]) for i in range(0, len(at), 4096)])
+                others = np.flatnonzero(words[at] >= len(vocabulary.frequent))
+                logs[others] -= class_size[words[at[others]]]
+                total += np.bincount(first + of, logs, len(texts))
                 n += np.bincount(first + of, minlength=len(texts))
-        return pd.DataFrame({"n": n, "total": total})
-
-    found = docs.withColumn("log_likelihood", score(F.col(text)))
-    found = found.withColumns({"n_words": F.col("log_likelihood.n"), "log_likelihood": F.col("log_likelihood.total")})
+                own, begin = np.unique(of[others], return_index=True)
+                for i, part in zip(own, np.split(hashes[others].view(np.int64), begin[1:]), strict=False):
+                    rare[first + i] = part
+        return pd.DataFrame({"n": n, "total": total, "rare": rare})
+
+    # The tasks take every rare word for one that occurs once. What its count adds is joined here.
+    scored = docs.drop("n_words", "mean_log_likelihood").withColumn("log_likelihood", score(F.col(text)))
+    scored = scored if keep_text else scored.drop(text)
+    scored = staged(scored.withColumn("log_likelihood", F.struct("log_likelihood.*", F.monotonically_increasing_id().alias("row"))))
+    rare = scored.select("log_likelihood.row", F.explode("log_likelihood.rare").alias("word")).join(vocabulary.rare_words, "word")
+    more = rare.groupBy("row").agg(F.sum(F.log("n")).alias("more")).select(F.struct("row", "more").alias("mean_log_likelihood"))
+    found = scored.join(more, F.col("log_likelihood.row") == F.col("mean_log_likelihood.row"), "left")
+    total = F.col("log_likelihood.total") + F.coalesce("mean_log_likelihood.more", F.lit(0.0))
+    found = found.withColumns({"n_words": F.col("log_likelihood.n"), "log_likelihood": total})
     return found.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
 def document_fluency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of the whole corpus."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    vocabulary = count_words(docs, "text", 192)
-    found = score_fluency(docs, vocabulary, train_network(docs, "text", vocabulary))
+    vocabulary = count_words(docs, "text", 20)
+    found = score_fluency(docs, vocabulary, train_network(docs, "text", vocabulary), keep_text=False)
     return found.select("doc_id", "n_words", "log_likelihood", "mean_log_likelihood")
