@@ -106,6 +106,15 @@ def test_leaks_with_other_values(spark):
     assert decontamination.find_leaks(frame(spark, docs), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 3, 7, 8, 9, 10])
+def test_short_items_at_every_place(spark, size):
+    words = "which metal stays liquid when everything around freezes hard".split() + ["overnight"]
+    docs = [(i, " ".join([*["filler"] * i, *words[:size], "and more"])) for i in range(6)] + [(50, "which")] * (size > 1)
+    items = spark.createDataFrame([(1, " ".join(words[:size])), (2, "12 km"), (3, "?!")], "item_id long, text string")
+    found = decontamination.find_leaks(frame(spark, [*docs, (60, "it is 15 km away"), (61, "it is 12 km away"), *ODD]), items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 1) for i in range(6)} | {(61, 2)}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     stock = {"en": "the of and that with from this have which their", "de": "der und nicht eine auch werden schon über für ist", "fr": "les des dans pour avec être cette mais où sont"}

@@ -10,6 +10,8 @@ of the same form.
 Everything here is a DataFrame expression.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,8 @@ UNITS = (
     "mg|g|kg|grams?|kilograms?|tons?|pounds?|ounces?|mm|cm|m|km|metres?|meters?|kilometres?|kilometers?|inch|inches|feet|foot|yards?|miles?|"
     "ml|l|litres?|liters?|gallons?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|cents?|dollars?|euros?|pounds?|percent|degrees?"
 )
-#: Words in a window. Documents give every STRIDE-th window and the benchmark
-#: gives all, so any WORDS + STRIDE - 1 words in common are found.
-WORDS, STRIDE = 8, 4
+#: Words in a window. Shorter items are one window of their own length.
+WORDS = 8
 
 
 def _without_loose_signs(text: Column) -> Column:
@@ -48,12 +49,16 @@ def template_words(text: Column) -> Column:
     return F.split(F.regexp_replace(F.lower(words), r"[\p{P}\p{S}]+", ""), " ")
 
 
-def _windows(rows: DataFrame, key: str, stride: int) -> DataFrame:
-    """Hash and position (from 0) of every ``stride``-th window of the column ``words``."""
-    last = F.size("words") - WORDS
-    windows = F.transform(F.sequence(F.lit(0), last, F.lit(stride)), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, WORDS)).alias("window")))
-    # A filter on the length would make Spark compute the words twice.
-    return rows.select(key, F.explode(F.when(last >= 0, windows)).alias("w")).select(key, "w.at", "w.window")
+def _windows(rows: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """Hash and position (from 0) of every window of these lengths of the column ``words``."""
+
+    def of(length: int) -> Column:
+        last = F.size("words") - length
+        windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(length), F.slice("words", i + 1, length)).alias("window")))
+        # A filter on the length would make Spark compute the words twice.
+        return F.when(last >= 0, windows).otherwise(F.array().cast("array<struct<at: int, window: bigint>>"))
+
+    return rows.select(key, F.explode(F.concat(*map(of, lengths))).alias("w")).select(key, "w.at", "w.window")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", least_share: float = 0.5) -> DataFrame:
@@ -61,16 +66,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     ``share`` is the part of the item's template that the document repeats word
     by word, at least ``least_share``. ``changed_slots`` counts the numbers,
-    names and units that have another value. Null and empty texts match nothing,
-    nor do items of fewer than eight words. Keys must not be null; a repeated
+    names and units that have another value. Items of fewer than eight words must
+    be there as a whole, and those of nothing but numbers, names and units with
+    the same values. Null and empty texts match nothing. Keys must not be null; a repeated
     pair is returned once.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("text")).where("item_id is not null and text is not null")
-    items = staged(items.select("item_id", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw")))
+    items = staged(items.select("item_id", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))).where("words[0] != '' or size(words) > 1")
+    short = [row[0] for row in items.where(F.size("words") < WORDS).select(F.size("words")).distinct().collect()]
     # Written first, so that Spark knows the size when it chooses how to join.
-    theirs = staged(_windows(items, "item_id", 1).withColumnRenamed("at", "item_at"))
-    ours = _windows(docs.select("doc_id", template_words(F.col("text")).alias("words")), "doc_id", STRIDE)
+    theirs = [_windows(items.where(F.size("words") == n), "item_id", [n]) for n in short]
+    theirs = staged(reduce(DataFrame.unionAll, theirs, _windows(items, "item_id", [WORDS])).withColumnRenamed("at", "item_at"))
+    ours = _windows(docs.select("doc_id", template_words(F.col("text")).alias("words")), "doc_id", [WORDS, *sorted(short)])
     meets = staged(ours.join(theirs, "window").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     there = docs.join(meets.select("doc_id").distinct(), "doc_id")
@@ -84,11 +92,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     same = F.filter("both", lambda w: w["a"] == w["b"])
     bare = lambda word: F.regexp_replace(F.lower(word), r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", "")
     slots = F.transform(F.filter("same", lambda w: w["a"].isin(NUMBER, NAME, UNIT)), lambda w: F.struct(w["a"].alias("kind"), bare(w["x"]).alias("x"), bare(w["y"]).alias("y")))
-    found = beside.select("doc_id", "item_id", "n", same.alias("same")).select("doc_id", "item_id", (F.size("same") / F.col("n")).alias("share"), F.array_distinct(slots).alias("slots"))
+    found = beside.select("doc_id", "item_id", "n", same.alias("same")).select("doc_id", "item_id", "n", F.exists("same", lambda w: ~w["a"].isin(NUMBER, NAME, UNIT)).alias("literal"), (F.size("same") / F.col("n")).alias("share"), F.array_distinct(slots).alias("slots"))
     values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["kind"], s[side]))))
     consistent = (values("x") == F.size("slots")) & (values("y") == F.size("slots"))
     changed = F.size(F.filter("slots", lambda s: s["x"] != s["y"]))
-    found = found.where((F.col("share") >= least_share) & consistent).select("doc_id", "item_id", "share", changed.alias("changed_slots"))
+    # A short item of nothing but slots has the form of many texts.
+    own_words = (F.col("n") >= WORDS) | F.col("literal") | (changed == 0)
+    found = found.where((F.col("share") >= least_share) & consistent & own_words).select("doc_id", "item_id", "share", changed.alias("changed_slots"))
     return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("changed_slots").alias("changed_slots"))
 
 
