@@ -115,6 +115,18 @@ def test_short_items_at_every_place(spark, size):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 1) for i in range(6)} | {(61, 2)}
 
 
+def test_leaks_with_merged_values_and_opening_names(spark):
+    # Made-up questions.
+    items = [(1, "Tom buys 3 apples and 2 pears, so how many pieces of fruit has he now?"), (2, "Anna has 5 pens. Anna buys 2 pens. Anna loses 4 pens. How many are left?")]
+    docs = [
+        (1, "Tom buys 4 apples and 4 pears, so how many pieces of fruit has he now?"),
+        (2, "Berta has 6 pens. Berta buys 3 pens. Berta loses 1 pens. How many are left?"),
+        (3, "anna has 5 pens. anna buys 2 pens. anna loses 4 pens. how many are left?"),
+    ]
+    found = decontamination.find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.share, r.changed_slots) for r in found} == {(1, 1): (1, 2), (2, 2): (1, 4), (3, 2): (1, 0)}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     stock = {"en": "the of and that with from this have which their", "de": "der und nicht eine auch werden schon über für ist", "fr": "les des dans pour avec être cette mais où sont"}

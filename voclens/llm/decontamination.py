@@ -5,7 +5,11 @@ placeholders, case and punctuation go. Windows of a template's words are hashed
 and joined with the windows of the benchmark's templates. Where they meet, both
 texts are laid side by side, and the slots are checked: every value of the
 question must have become the same value throughout, or it is another question
-of the same form.
+of the same form. Different values may become the same one.
+
+A capital at the start of a sentence may open a name or any other word. Each
+text therefore has two templates: in one such words are names, in the other
+they are literal. A window may meet in either.
 
 Everything here is a DataFrame expression.
 """
@@ -38,27 +42,32 @@ def raw_words(text: Column) -> Column:
     return F.split(_without_loose_signs(text), " ")
 
 
-def template_words(text: Column) -> Column:
-    """The words of the template, one for each of ``raw_words``.
+def template_words(text: Column, openings: bool = False) -> Column:
+    """The words of the template, one for each of ``raw_words``; with ``openings``, capitalised words are names at the start of a sentence too.
 
     Every pattern starts with a character that few places have, and looks back only from there.
     """
-    words = F.regexp_replace(_without_loose_signs(text), r"\p{Lu}(?<=\p{Ll},? \p{Lu})[\p{Ll}'’-]+", NAME)
+    before = r"(?<![\p{L}\p{Nd}'’-]\p{Lu})" if openings else r"(?<=\p{Ll},? \p{Lu})"
+    words = F.regexp_replace(_without_loose_signs(text), rf"\p{{Lu}}{before}[\p{{Ll}}'’-]+", NAME)
     words = F.regexp_replace(words, r"(?=[\p{Sc}(+\-\p{Nd}])(?<![^ ])[\p{Sc}(+-]*(?!0name)\p{Nd}[\p{Nd}.,:/]*", NUMBER)
     words = F.regexp_replace(words, rf"{NUMBER} (?i:{UNITS})(?![^ \p{{P}}])", f"{NUMBER} {UNIT}")
     return F.split(F.regexp_replace(F.lower(words), r"[\p{P}\p{S}]+", ""), " ")
 
 
+def _templates(text: Column) -> list[Column]:
+    return [template_words(text).alias("words"), template_words(text, openings=True).alias("named")]
+
+
 def _windows(rows: DataFrame, key: str, lengths: list[int]) -> DataFrame:
-    """Hash and position (from 0) of every window of these lengths of the column ``words``."""
+    """Hash and position (from 0) of every window of these lengths of the columns ``words`` and ``named``."""
 
-    def of(length: int) -> Column:
-        last = F.size("words") - length
-        windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(length), F.slice("words", i + 1, length)).alias("window")))
+    def of(words: str, length: int) -> Column:
+        last = F.size(words) - length
+        windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(length), F.slice(words, i + 1, length)).alias("window")))
         # A filter on the length would make Spark compute the words twice.
         return F.when(last >= 0, windows).otherwise(F.array().cast("array<struct<at: int, window: bigint>>"))
 
-    return rows.select(key, F.explode(F.concat(*map(of, lengths))).alias("w")).select(key, "w.at", "w.window")
+    return rows.select(key, F.explode(F.concat(*(of(words, n) for n in lengths for words in ("words", "named")))).alias("w")).select(key, "w.at", "w.window")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", least_share: float = 0.5) -> DataFrame:
@@ -73,29 +82,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item).alias("item_id"), F.col(item_text).alias("text")).where("item_id is not null and text is not null")
-    items = staged(items.select("item_id", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))).where("words[0] != '' or size(words) > 1")
+    items = staged(items.select("item_id", *_templates(F.col("text")), raw_words(F.col("text")).alias("raw"))).where("words[0] != '' or size(words) > 1")
     short = [row[0] for row in items.where(F.size("words") < WORDS).select(F.size("words")).distinct().collect()]
     # Written first, so that Spark knows the size when it chooses how to join.
     theirs = [_windows(items.where(F.size("words") == n), "item_id", [n]) for n in short]
     theirs = staged(reduce(DataFrame.unionAll, theirs, _windows(items, "item_id", [WORDS])).withColumnRenamed("at", "item_at"))
-    ours = _windows(docs.select("doc_id", template_words(F.col("text")).alias("words")), "doc_id", [WORDS, *sorted(short)])
+    ours = _windows(docs.select("doc_id", *_templates(F.col("text"))), "doc_id", [WORDS, *sorted(short)])
     meets = staged(ours.join(theirs, "window").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     there = docs.join(meets.select("doc_id").distinct(), "doc_id")
-    there = there.select("doc_id", template_words(F.col("text")).alias("doc_words"), raw_words(F.col("text")).alias("doc_raw"))
+    there = there.select("doc_id", template_words(F.col("text")).alias("doc_words"), template_words(F.col("text"), openings=True).alias("doc_named"), raw_words(F.col("text")).alias("doc_raw"))
     # Only the stretch of the document beside the item is compared.
     part = lambda name: F.slice(name, F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("words") + F.least(F.col("shift"), F.lit(0)))
     own = lambda name: F.slice(name, F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("words"))
-    beside = meets.join(there, "doc_id").join(items, "item_id").select(
-        "doc_id", "item_id", F.size("words").alias("n"), F.arrays_zip(own("words").alias("a"), part("doc_words").alias("b"), own("raw").alias("x"), part("doc_raw").alias("y")).alias("both")
+    both = F.arrays_zip(
+        own("words").alias("a"), part("doc_words").alias("b"), own("named").alias("c"), part("doc_named").alias("d"), own("raw").alias("x"), part("doc_raw").alias("y")
     )
-    same = F.filter("both", lambda w: w["a"] == w["b"])
+    beside = meets.join(there, "doc_id").join(items, "item_id").select("doc_id", "item_id", F.size("words").alias("n"), both.alias("both"))
+    same = F.filter("both", lambda w: (w["a"] == w["b"]) | (w["c"] == w["d"]))
     bare = lambda word: F.regexp_replace(F.lower(word), r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", "")
-    slots = F.transform(F.filter("same", lambda w: w["a"].isin(NUMBER, NAME, UNIT)), lambda w: F.struct(w["a"].alias("kind"), bare(w["x"]).alias("x"), bare(w["y"]).alias("y")))
-    found = beside.select("doc_id", "item_id", "n", same.alias("same")).select("doc_id", "item_id", "n", F.exists("same", lambda w: ~w["a"].isin(NUMBER, NAME, UNIT)).alias("literal"), (F.size("same") / F.col("n")).alias("share"), F.array_distinct(slots).alias("slots"))
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["kind"], s[side]))))
-    consistent = (values("x") == F.size("slots")) & (values("y") == F.size("slots"))
-    changed = F.size(F.filter("slots", lambda s: s["x"] != s["y"]))
+    is_slot = lambda word: word.isin(NUMBER, NAME, UNIT)
+    slots = F.transform(
+        F.filter("same", lambda w: is_slot(w["c"]) & (w["c"] == w["d"])),
+        lambda w: F.struct(w["c"].alias("kind"), bare(w["x"]).alias("x"), bare(w["y"]).alias("y"), (is_slot(w["a"]) & is_slot(w["b"])).alias("sure")),
+    )
+    literal = F.exists("same", lambda w: ~is_slot(w["c"]))
+    found = beside.select("doc_id", "item_id", "n", same.alias("same")).select(
+        "doc_id", "item_id", "n", literal.alias("literal"), (F.size("same") / F.col("n")).alias("share"), F.array_distinct(slots).alias("slots")
+    )
+    # What opens a sentence need not be a name, so it may change in one place only.
+    sure = F.filter("slots", lambda s: s["sure"])
+    consistent = F.size(F.array_distinct(F.transform(sure, lambda s: F.struct(s["kind"], s["x"])))) == F.size(sure)
+    pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(s["kind"], s["x"], s["y"])))
+    changed = F.size(F.filter(pairs, lambda s: s["x"] != s["y"]))
     # A short item of nothing but slots has the form of many texts.
     own_words = (F.col("n") >= WORDS) | F.col("literal") | (changed == 0)
     found = found.where((F.col("share") >= least_share) & consistent & own_words).select("doc_id", "item_id", "share", changed.alias("changed_slots"))
