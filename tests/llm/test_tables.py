@@ -69,6 +69,13 @@ def test_main_text():
     assert [main_text.extract_text(t, weights) for t in (None, "", "<p>", "just text", "<p class='a")] == ["", "", "", "just text", "<p class='a"]
 
 
+def test_main_text_around_a_list_of_links():
+    links = "".join(f"<li><a href='#{i}'>Part {i}</a></li>" for i in range(10))
+    page = f"<article><h1>Short title</h1><p>Opening words.</p><nav><ul>{links}</ul></nav><p>{'body ' * 60}</p><nav><ul>{links}</ul></nav><p>The end.</p></article>"
+    found = main_text.extract_text(page, main_text.PageWeights()).split("\n\n")
+    assert found == ["Short title", "Opening words.", " ".join(["body"] * 60), "The end."]
+
+
 def test_main_text_columns(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<main><p>a b</main>", None), (2, "<main><p>a b</main>", None)], "page_id long, html string, main_text string")
     weights = main_text.learn_page_weights(pages)

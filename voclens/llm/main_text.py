@@ -2,8 +2,9 @@
 
 A page is a sequence of tags and stretches of text. Words count for it being
 content, tags against it, and a linear scan finds the contiguous region with
-the largest sum. How much a tag costs, and in which elements words do not
-count, comes from pages that mark their content with ``<article>`` or
+the largest sum. Elements whose words do not count cost little, however many
+tags they hold, so a box of links does not cut the text around it in two. In
+which elements words do not count comes from pages that mark their content with ``<article>`` or
 ``<main>``: there, each kind of element (name, classes, role) shows how many of
 its words belong to the content. The marks themselves have no weight, so pages
 without them are treated alike.
@@ -87,11 +88,14 @@ def extract_text(page: object, weights: PageWeights) -> str:
     if not isinstance(page, str):
         return ""
     best = total = 0.0
-    begin, region, rows = 0, (0, 0), []
+    begin, region, rows, charged = 0, (0, 0), [], False
     for i, (text, name, open_) in enumerate(_tokens(page)):
         counts = all(weights.holds_content(kind) for _, kind in open_)
         rows.append((text if counts else "", name))
-        total += len(text.split()) * counts - (0.01 if counts else 0.5) * bool(name)
+        words = len(text.split()) * counts
+        total += words - (0.01 if counts else 0.5 * (not charged)) * bool(name)
+        # Excluded elements in a row, with no words between them, cost as much as one.
+        charged = not words and (charged or not counts)
         if total <= 0:
             begin, total = i + 1, 0.0
         elif total > best:
