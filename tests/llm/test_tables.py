@@ -106,6 +106,24 @@ def test_neighbours_against_all_rows(spark):
 CALLS = "conv_id long, call_id string, turn int, name string, arguments string, after string"
 
 
+def test_neighbours_beside_a_very_long_vector(spark):
+    """Small tables return every other row, and one long vector does not hide the others."""
+    rng = np.random.default_rng(8)
+    few = [(i, (rng.normal(size=8) * 10.0 ** rng.integers(-3, 3)).tolist()) for i in range(15)]
+    found = neighbours.nearest(spark.createDataFrame(few, "vec_id long, embedding array<double>"), F.lit(True)).toPandas()
+    assert (found.groupby("query_id").size() == 14).all() and found["query_id"].nunique() == 15
+    x = rng.normal(size=(600, 8))
+    x[0] *= 1e6
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, F.col("vec_id") % 20 == 1, count=10).toPandas()
+    right = 0
+    for q, ids in found.groupby("query_id")["id"]:
+        score = x @ x[q]
+        score[q] = -np.inf
+        right += len(set(ids) & set(np.argsort(-score)[:10]))
+    assert right / 300 > 0.9
+
+
 def test_tool_calls(spark):
     # Made-up calls: a, b and c wait for each other; f is logged twice; h repeats an identifier later on.
     rows = [

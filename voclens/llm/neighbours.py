@@ -5,11 +5,15 @@ in cells: the cells together name the vector's bucket, once for each table. A
 neighbour of a query need not lie in the query's own bucket. Its projections
 are normally distributed around those of the query, which gives every bucket a
 chance of holding it. Buckets are visited from the likeliest on until the
-chances add up to ``success``. The candidates of all tables are merged and
+chances add up to ``success``, and further ones while there are too few
+candidates. The candidates of all tables are merged and
 ranked by the exact inner product.
 
 For inner products, vectors get one more component that makes them equally
 long; the nearest by distance is then the one with the largest inner product.
+That works for vectors of similar length, so they are hashed in bands: the
+longest come first, and a band is left out only if none of its vectors can be
+among the nearest.
 """
 
 from collections.abc import Iterator
@@ -52,18 +56,18 @@ class HashTables:
         return cells @ (2 * self.REACH + 1) ** np.arange(self.functions)
 
     def probes(self, query: np.ndarray) -> np.ndarray:
-        """For each table, whether each bucket is to be visited for this query of length one."""
+        """For each table and bucket, the chance that a neighbour of this query of length one lies in a likelier bucket."""
         directions, shifts = self._directions()
         edges = np.arange(-self.REACH + 1, self.REACH + 1) * self.width
         spread = sqrt(2 * (1 - self.closeness**2))
-        out = np.zeros((self.tables, (2 * self.REACH + 1) ** self.functions), dtype=bool)
+        out = np.zeros((self.tables, (2 * self.REACH + 1) ** self.functions))
         for t in range(self.tables):
             chance = np.ones(1)
             for middle, shift in zip(self.closeness * directions[t] @ query, shifts[t], strict=True):
                 below = np.array([0.5 * (1 + erf((e - shift - middle) / spread)) for e in edges])
                 chance = np.outer(np.diff(np.concatenate(([0.0], below, [1.0]))), chance).ravel()
             order = np.argsort(-chance, kind="stable")
-            out[t, order[: np.searchsorted(np.cumsum(chance[order]), self.success) + 1]] = True
+            out[t, order[1:]] = np.cumsum(chance[order])[:-1]
         return out
 
 
@@ -92,10 +96,9 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     ``part_rows``, and all queries visit every part.
     """
     rows = vectors.where(_usable(F.col(vector))).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    facts = rows.agg(F.count("*").alias("n"), F.max(length).alias("longest"), F.max(F.size("vector")).alias("dimensions")).first()
+    facts = rows.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("dimensions")).first()
     hashing = hashing or HashTables(facts["dimensions"] or 1)
-    longest, parts = facts["longest"] or 1.0, max(1, facts["n"] // part_rows)
+    parts = max(1, facts["n"] // part_rows)
 
     # Of equal vectors, only the first ones can be among the nearest; a vector with very many copies is no burden then.
     same = rows.select("id", "vector", F.xxhash64("vector").alias("same"))
@@ -109,13 +112,28 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
         if len(data) and len(queries):
             data = data.sort_values("id")
             ids, x = data["id"].to_numpy(), np.stack(data["vector"].to_list())
-            scaled = x / longest
-            rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
-            buckets = hashing.buckets(np.column_stack((scaled, rest)))
+            length = np.linalg.norm(x, axis=1)
+            doubling, bands = np.frexp(length)[1], []
+            for d in np.unique(doubling)[::-1]:
+                rows = np.flatnonzero(doubling == d)
+                longest = length[rows].max() or 1.0
+                scaled = x[rows] / longest
+                rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
+                bands.append((longest, rows, hashing.buckets(np.column_stack((scaled, rest)))))
             for query_id, q in zip(queries["id"], queries["vector"], strict=True):
-                visited = hashing.probes(np.append(q / np.linalg.norm(q), 0.0))
-                candidates = np.flatnonzero(np.logical_or.reduce([visited[t][buckets[:, t]] for t in range(hashing.tables)]) & (ids != query_id))
-                score = np.einsum("nd,d->n", x[candidates], q)
+                size = np.linalg.norm(q)
+                before = hashing.probes(np.append(q / size, 0.0))
+                candidates, score = np.zeros(0, np.int64), np.zeros(0)
+                for longest, rows, buckets in bands:
+                    if len(score) >= count and np.partition(score, -count)[-count] > size * longest:
+                        break
+                    reached = np.min([before[t][buckets[:, t]] for t in range(hashing.tables)], axis=0)
+                    reached[ids[rows] == query_id] = np.inf
+                    visited = reached < hashing.success
+                    if visited.sum() < count:
+                        visited = (reached <= np.partition(reached, min(count, len(rows)) - 1)[min(count, len(rows)) - 1]) & (reached < np.inf)
+                    candidates = np.concatenate((candidates, rows[visited]))
+                    score = np.concatenate((score, np.einsum("nd,d->n", x[rows[visited]], q)))
                 if len(score) > count:
                     near = score >= np.partition(score, -count)[-count]
                     candidates, score = candidates[near], score[near]
