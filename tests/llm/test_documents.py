@@ -142,6 +142,16 @@ def test_language_of_unseen_texts(spark):
     assert language.identify_language(frame(spark, fresh), unlabelled).where("lang_pred = 'und'").count() == len(fresh)
 
 
+def test_language_left_out_of_training():
+    """A few labelled texts that say nothing about their language do not switch rejection off."""
+    rng = random.Random(6)
+    stock = {"en": "the of and that with from this have which their", "de": "der und nicht eine auch werden schon über für ist", "fr": "les des dans pour avec être cette mais où sont", "es": "las una por para como más pero sus había los"}
+    rows = [(" ".join(rng.choices(stock[lang].split(), k=12)), lang) for lang in [*stock] * 300] + [("qzx", lang) for lang in [*stock] * 8]
+    model = language.fit_language_model(pd.DataFrame([(lang, *language.subword_counts(t)) for t, lang in rows], columns=["lang", "buckets", "counts"]))
+    greek = [" ".join(rng.choices("και το να που με για από είναι στην δεν".split(), k=12)) for _ in range(20)]
+    assert model.probabilities(greek).max() < model.threshold
+
+
 def test_toxicity_learns_pairs():
     """Neither word is harmful alone, so no sum of word weights can separate these."""
     rng = random.Random(2)

@@ -8,7 +8,8 @@ weights, and labelling a text only adds up looked-up rows.
 
 The confidence is calibrated on a part of the sample that training leaves out:
 a temperature makes probabilities match accuracy there, and the rejection
-threshold lies below the confidence of texts that were labelled correctly.
+threshold lies below the confidence of nearly all texts that were labelled
+correctly.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from voclens.sources.tables import table_path
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
+#: Part of the correctly labelled texts that may be rejected.
+MAY_REJECT = 0.01
 
 # Everything in ASCII but letters becomes a space; other bytes belong to letters.
 _LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -132,9 +135,9 @@ def fit_language_model(
         loss = {t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in np.geomspace(0.25, 8, 21)}
         temperature = float(min(loss, key=loss.get))
         chance = _softmax(logits / temperature)
-        right = chance.max(axis=1)[chance.argmax(axis=1) == truth]
-        # Short texts are the least certain ones; half the lowest confidence of a correct label keeps them.
-        threshold = float(min(0.5, right.min() / 2)) if len(right) else 0.0
+        right = np.sort(chance.max(axis=1)[chance.argmax(axis=1) == truth])
+        # A label that is likelier than all others together stands.
+        threshold = float(min(0.5, right[int(MAY_REJECT * len(right))])) if len(right) else 0.0
     return LanguageModel(languages, (table @ out).astype(np.float32), bias, temperature, threshold)
 
 
