@@ -182,8 +182,10 @@ def text_faults(docs: DataFrame, part: str = "source") -> DataFrame:
     judged = docs.select("doc_id", F.coalesce(F.col(part), F.lit("")).alias("part"), faults(text).alias("_faults"), F.sha2(text, 256).alias("digest"))
     # Written once, without the texts: what follows reads it twice.
     judged = staged(judged.select("doc_id", "part", "_faults.*", "digest"))
-    firsts = judged.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    return judged.join(firsts.drop("copies"), "digest", "left").withColumn("E", F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))).drop("digest", "first_id")
+    copied = judged.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    # Written too, so that Spark can split the join where one text has very many copies.
+    firsts = staged(copied.drop("copies"))
+    return judged.join(firsts, "digest", "left").withColumn("E", F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))).drop("digest", "first_id")
 
 
 def quality_filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
