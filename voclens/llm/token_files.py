@@ -25,6 +25,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ KEPT_WORDS = 200_000
 
 #: How byte-level tokenizers write a space.
 SPACE = "Ġ"
+#: Marks that often follow a word.
+MARKS = ".,;:!?"
 
 BLOCK_SCHEMA = (
     "part int, place long, doc_ids array<long>, counts array<long>, first_rule int, "
@@ -76,7 +79,7 @@ class CorpusEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; at most about CUT_CHARS characters are split into words at a time."""
-        found: list[list[bytes]] = [[] for _ in texts]
+        found: list[list[np.ndarray]] = [[np.zeros(0, dtype=np.uint32)] for _ in texts]
         waiting, size = [], 0
         for i, text in enumerate(texts):
             at = 0
@@ -89,42 +92,50 @@ class CorpusEncoder:
                     self._encode(waiting)
                     waiting, size = [], 0
         self._encode(waiting)
-        return [np.frombuffer(b"".join(parts), dtype=np.uint32) for parts in found]
+        return [np.concatenate(parts) for parts in found]
 
-    def _encode(self, waiting: list[tuple[list[bytes], str]]) -> None:
+    def _encode(self, waiting: list[tuple[list[np.ndarray], str]]) -> None:
+        """Append the ids of each text to the list beside it."""
+        if not waiting:
+            return
         if not self.by_word:
             for (to, _), ids in zip(waiting, self._call([text for _, text in waiting]), strict=True):
-                to.append(ids)
+                to.append(np.frombuffer(ids, dtype=np.uint32))
             return
-        for start in range(0, len(waiting), 64):
-            some = waiting[start : start + 64]
-            split = [self._words(text) for _, text in some]
-            words = [w for each in split for w in each]
-            ids = list(map(self.words.get, words))
-            missing = [i for i, found in enumerate(ids) if found is None]
-            self._learn({words[i] for i in missing})
-            for i in missing:
-                ids[i] = self.words[words[i]]
-            at = 0
-            for (to, _), each in zip(some, split, strict=True):
-                to.append(b"".join(ids[at : at + len(each)]))
-                at += len(each)
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode words that are not in ``words``, from before or by the library."""
         if len(self.words) > KEPT_WORDS:
             self.words, self.before = {}, self.words
-        known = {w: self.before[w] for w in new if w in self.before}
-        # A leading space marks what opens a text and has none itself.
-        spaced = [w for w in new if " " in w and w not in known]
+        split = [self._words(text) for _, text in waiting]
+        coded = pa.array([w for words in split for w in words]).dictionary_encode()
+        different, word = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self._learn([w for w in different if w not in self.words])
+        data = [self.words[w] for w in different]
+        ids, sizes = np.frombuffer(b"".join(data), dtype=np.uint32), np.array([len(d) for d in data]) // 4
+        # The ids of all words in turn: each word's run starts where its own ids start.
+        shift, sizes = (np.cumsum(sizes) - sizes)[word], sizes[word]
+        ends = np.cumsum(sizes)
+        ids = ids[np.repeat(shift - ends + sizes, sizes) + np.arange(ends[-1])]
+        texts_end = ends[np.cumsum([len(words) for words in split]) - 1]
+        for (to, _), part in zip(waiting, np.split(ids, texts_end[:-1]), strict=True):
+            to.append(part)
+
+    def _learn(self, new: list[str]) -> None:
+        """Add words to ``words``, from what was known before or by the library."""
+        known = self.words
+        known.update({w: self.before[w] for w in new if w in self.before})
+        # Byte-level tokenizers part a letter from a mark behind it, so both can be known from other words.
+        marked = {w: (stem, w[len(stem) :]) for w in new if w not in known and (stem := w.rstrip(MARKS)) != w and stem[-1:].isalpha()}
+        wanted = {w for w in new if w not in marked} | {part for stem, marks in marked.values() for part in (stem, " " + marks)}
+        wanted = [w for w in wanted if w not in known]
+        # A leading space marks what has no space in front of it in the text.
+        spaced = [w for w in wanted if " " in w]
         known.update(zip(spaced, self._call([w[1:] if w[0] == " " else " " + w for w in spaced]), strict=True))
-        others = [w for w in new if w not in known]
-        # Many words go in one call; the ids that stand for a space and more tell where each begins.
+        # The others go in few calls; the ids that stand for a space and more tell where each word begins.
+        others = [w for w in wanted if " " not in w]
         calls = [others[at : at + 512] for at in range(0, len(others), 512)]
         for some, data in zip(calls, self._call(["".join([" " + w for w in some]) for some in calls]), strict=True):
             bounds = [*(np.flatnonzero(self.begins[np.frombuffer(data, dtype=np.uint32)]) * 4).tolist(), len(data)]
             known.update(zip(some, [data[a:b] for a, b in pairwise(bounds)], strict=True))
-        self.words.update(known)
+        known.update({w: known[stem] + known[" " + marks] for w, (stem, marks) in marked.items()})
 
     @staticmethod
     def _words(text: str) -> list[str]:
