@@ -135,3 +135,44 @@ def test_rerun_after_failures_equals_one_run(spark, sf001, scratch):
     _check_table(spark, store, sf001, appended)
     log = store.read_log(spark)
     assert log.count() == log.select("file_name").distinct().count() == len(ledger)
+
+
+def test_rejected_files_give_their_good_rows(spark, odd, scratch):
+    landing, store, labeller, incoming = _setup(spark, odd, scratch)
+    given = read_export_files(spark, landing)
+    G.ingest(spark, given, store, labeller, clock=CLOCK)
+    rejected = {r["file_name"] for r in store.read_log(spark).where("status = 'rejected'").collect()}
+    stored = {r["id"] for r in store.read(spark).select("id").collect()}
+    outcomes = brute.first_valid(read_replies(spark, odd).collect())
+    expected, aside = {}, []
+    rows = {(r["landed_at"], r["file_name"], r["row_no"]): r for r in incoming.collect() if r["file_name"] in rejected}
+    for (_, name, row_no), r in sorted(rows.items()):
+        i, at = brute.parse_id(r["id"]), brute.parse_created_at(r["created_at"])
+        if i is None:
+            aside.append((name, row_no, "bad_id"))
+        elif i not in stored and i not in expected:
+            if at is None:
+                aside.append((name, row_no, "bad_created_at"))
+            else:
+                expected[i] = (name, r["source"] or "", brute.clean_text(r["text"]), at, *(outcomes.get(i, (0, None))[1] or (None,) * 4))
+    appended, set_aside = G.recover_rejected_files(spark, given, store, labeller, clock=CLOCK)
+    columns = ["file_name", "source", "text", "created_at", "sentiment", "category", "issue_summary", "urgency"]
+    assert {r["id"]: tuple(r[c] for c in columns) for r in appended.collect()} == expected
+    assert expected
+    assert sorted((r["file_name"], r["row_no"], r["reason"]) for r in set_aside.collect()) == sorted(aside)
+    assert store.read(spark).count() == len(stored) + len(expected)
+    again, _ = G.recover_rejected_files(spark, given, store, labeller, clock=CLOCK)
+    assert again.count() == 0
+
+
+def test_runs_of_few_files_add_up_to_one_run(spark, sf001, scratch):
+    landing, store, labeller, incoming = _setup(spark, sf001, scratch)
+    appended, ledger = _expected(spark, sf001, incoming)
+    runs = G.ingest_in_runs(spark, read_export_files(spark, landing), store, labeller, files_per_run=4).collect()
+    order = sorted(ledger, key=lambda name: (ledger[name][0], name))
+    expected = []
+    for start in range(0, len(order), 4):
+        part = [ledger[name] for name in order[start : start + 4]]
+        expected.append((start // 4 + 1, len(part), sum(x[1] == "rejected" for x in part), *(sum(x[k] for x in part) for k in (4, 5, 6))))
+    assert [tuple(r) for r in runs] == expected
+    _check_table(spark, store, sf001, appended)

@@ -46,18 +46,30 @@ from voclens.sources.store import LOG_SCHEMA, FeedbackStore, read_or_empty
 Labeller = Callable[[DataFrame], DataFrame]
 
 
-def reply_log_labeller(replies: DataFrame) -> Labeller:
-    """Labels from a log of model calls: the first valid reply per id."""
+def reply_log_labeller(replies: DataFrame, first_attempt: int = 1) -> Labeller:
+    """Labels from a log of model calls: the first valid reply per id, of three attempts from ``first_attempt`` on."""
 
     def label(rows: DataFrame) -> DataFrame:
         wanted = rows.select(F.col("id").alias("feedback_id"))
-        outcomes = first_valid_reply(replies.join(wanted, "feedback_id", "left_semi"))
+        outcomes = first_valid_reply(replies.join(wanted, "feedback_id", "left_semi"), first_attempt=first_attempt)
         labelled_ok = outcomes.where(F.col("processing_failed") == 0)
         return labelled_ok.select(F.col("feedback_id").alias("id"), *LABEL_COLUMNS)
 
     return label
 
 
+def label_records(rows: DataFrame, labeller: Labeller, clock: dt.datetime) -> DataFrame:
+    """Add the four labels, ``processed_at`` and ``processing_failed`` to rows with an id and a text."""
+    labelled = rows.join(labeller(rows), "id", "left")
+    ok = F.col("sentiment").isNotNull()
+    return labelled.select(
+        *rows.columns,
+        *[F.when(ok, F.col(c)).alias(c) for c in LABEL_COLUMNS],
+        F.when(ok, ntz(clock)).alias("processed_at"),
+        F.when(ok, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("processing_failed"),
+    )
+
+
 # Rows per file written to the stored table by one run.
 ROWS_PER_FILE = 500_000
 
@@ -168,20 +180,7 @@ def ingest(
     first = loaded_rows.groupBy("id").agg(
         F.min_by(F.struct("file_name", "source", "text", "created_at"), _order_key()).alias("r")
     )
-    to_append = first.select("id", "r.*")
-    labels = labeller(to_append)
-    labelled = to_append.join(labels, "id", "left")
-    ok = F.col("sentiment").isNotNull()
-    records = labelled.select(
-        "id",
-        "source",
-        "text",
-        "created_at",
-        *[F.when(ok, F.col(c)).alias(c) for c in LABEL_COLUMNS],
-        F.when(ok, ntz(clock)).alias("processed_at"),
-        F.when(ok, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("processing_failed"),
-        "file_name",
-    )
+    records = label_records(first.select("id", "r.*"), labeller, clock)
     counters = Observation(f"ingest_{run_id}")
     observed = records.observe(
         counters,
@@ -235,11 +234,8 @@ def ingest(
     # is finished by the next one, not repeated.
     ledger_path = store.staging_path(run_id, "ledger")
     ledger.coalesce(1).write.parquet(ledger_path)
-    # A run appends about one file per ROWS_PER_FILE rows, so the table does
-    # not fill up with small files over many runs.
     n_rows = int(metrics.get("processed", 0)) + int(metrics.get("failed", 0))
-    if n_rows:
-        store.append(appended.select(*FEEDBACK_COLUMNS).coalesce(max(1, -(-n_rows // ROWS_PER_FILE))))
+    append_in_few_files(store, appended, n_rows)
     store.append_log(spark.read.parquet(ledger_path))
     store.discard_staged(spark, run_id, "rows", "candidates", "ledger")
     treated = store.read_log(spark).where(F.col("run_id") == run_id)
@@ -252,6 +248,72 @@ def ingest(
     )
 
 
+def append_in_few_files(store: FeedbackStore, rows: DataFrame, n_rows: int) -> None:
+    """Append about one file per ROWS_PER_FILE rows, so that the table does not fill up with small files over many runs."""
+    if n_rows:
+        store.append(rows.select(*FEEDBACK_COLUMNS).coalesce(max(1, -(-n_rows // ROWS_PER_FILE))))
+
+
+def ingest_in_runs(
+    spark: SparkSession, incoming: DataFrame, store: FeedbackStore, labeller: Labeller, files_per_run: int, clock: dt.datetime | None = None
+) -> DataFrame:
+    """Load a large landing in successive runs of at most ``files_per_run`` files, and count what each run did.
+
+    Each run starts from the table that the run before left, so a stop costs one
+    run at most. One row per run: ``run``, ``files``, ``rejected``, ``processed``,
+    ``failed`` and ``skipped``.
+    """
+    runs = []
+    while True:
+        treated = ingest(spark, incoming, store, labeller, clock, max_files=files_per_run).files
+        sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("processed", "failed", "skipped")]
+        found = treated.agg(F.count("*").alias("files"), F.count_if(F.col("status") == "rejected").alias("rejected"), *sums).first()
+        if not found["files"]:
+            return spark.createDataFrame(runs, "run long, files long, rejected long, processed long, failed long, skipped long")
+        runs.append((len(runs) + 1, *found))
+
+
+def load_good_rows(
+    spark: SparkSession, rows: DataFrame, store: FeedbackStore, labeller: Labeller, clock: dt.datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Load landed rows one by one instead of file by file, so that a bad row keeps no other out.
+
+    Of each id not stored yet, the first row in landing order with a valid
+    creation time is labelled and appended. Returns the appended rows, with
+    ``file_name``, and the rows set aside with the reason: ``bad_id``, or
+    ``bad_created_at`` where nothing had stored the id by then.
+    """
+    clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_id = uuid.uuid4().hex
+    store.ensure(spark)
+    typed(rows).write.parquet(store.staging_path(run_id, "rows"))
+    given = spark.read.parquet(store.staging_path(run_id, "rows"))
+    stored = store.read(spark)
+    fresh = without_known_keys(given.where("id_valid"), stored)
+    at = F.struct("landed_at", "file_name", "row_no")
+    first = fresh.where("created_at_valid").groupBy("id").agg(F.min_by(F.struct("file_name", "source", "text", "created_at", at.alias("at")), at).alias("r"))
+    label_records(first.select("id", "r.*"), labeller, clock).write.parquet(store.staging_path(run_id, "appended"))
+    appended = spark.read.parquet(store.staging_path(run_id, "appended"))
+    too_early = fresh.where("not created_at_valid").join(appended.select("id", F.col("at").alias("first_at")), "id", "left")
+    bad_times = too_early.where(F.col("first_at").isNull() | (at < F.col("first_at")))
+    kept = ["file_name", "row_no", "raw_id", "raw_created_at"]
+    aside = given.where("not id_valid").select(*kept, F.lit("bad_id").alias("reason")).unionByName(
+        bad_times.select(*kept, F.lit("bad_created_at").alias("reason"))
+    )
+    aside.write.parquet(store.staging_path(run_id, "set_aside"))
+    append_in_few_files(store, appended, appended.count())
+    store.discard_staged(spark, run_id, "rows")
+    return appended.drop("at"), spark.read.parquet(store.staging_path(run_id, "set_aside"))
+
+
+def recover_rejected_files(
+    spark: SparkSession, incoming: DataFrame, store: FeedbackStore, labeller: Labeller, clock: dt.datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Load the good rows of files that the ingest rejected; what is returned is described at ``load_good_rows``."""
+    rejected = store.read_log(spark).where("status = 'rejected'").select("file_name")
+    return load_good_rows(spark, incoming.join(rejected, "file_name", "left_semi"), store, labeller, clock)
+
+
 def finish_stopped_runs(spark: SparkSession, store: FeedbackStore) -> None:
     """Complete runs that stopped after deciding what to store: append the rows that are missing, then their ledger."""
     decided = read_or_empty(spark, store.staging_path("*", "ledger"), LOG_SCHEMA)

@@ -58,9 +58,10 @@ def validate_replies(replies: DataFrame) -> DataFrame:
     return checked.dropDuplicates(["reply_id"])
 
 
-def first_valid_reply(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Per feedback id: the labels of its first valid attempt (1 to
-    ``max_attempts``) and that attempt's number, or a failure flag.
+def first_valid_reply(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS, first_attempt: int = 1) -> DataFrame:
+    """Per feedback id: the labels of its first valid attempt among
+    ``max_attempts`` from ``first_attempt`` on, and that attempt's number, or a
+    failure flag.
 
     Each reply is validated where it is read; one aggregate per feedback id
     then keeps, for every attempt, the outcome of its smallest reply_id.
@@ -68,15 +69,15 @@ def first_valid_reply(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
     aggregate, never the raw reply text.
     """
     calls = replies.select("feedback_id", "attempt", "reply_id", "reply")
+    attempts = range(first_attempt, first_attempt + max_attempts)
     checked = with_reply_labels(calls, "reply", "l")
     outcome = F.struct(F.col("l").isNotNull().alias("ok"), F.col("l"))
     per_id = checked.groupBy("feedback_id").agg(
         *[
             F.min_by(outcome, F.when(F.col("attempt") == a, F.col("reply_id"))).alias(f"a{a}")
-            for a in range(1, max_attempts + 1)
+            for a in attempts
         ]
     )
-    attempts = range(1, max_attempts + 1)
     labels = F.coalesce(*[F.when(F.col(f"a{a}.ok"), F.col(f"a{a}.l")) for a in attempts])
     attempt_used = F.coalesce(*[F.when(F.col(f"a{a}.ok"), F.lit(a)) for a in attempts])
     chosen = per_id.select("feedback_id", labels.alias("l"), attempt_used.cast("int").alias("attempt_used"))

@@ -1,13 +1,14 @@
-"""Access to the three tables of a feedback deployment.
+"""Access to the tables of a feedback deployment.
 
 A deployment folder holds ``feedback.parquet`` (the stored, labelled table),
-``feedback_csv.parquet`` (rows of landed export files, as text) and
-``model_replies.parquet`` (the log of labelling calls).
+``feedback_csv.parquet`` (rows of landed export files, as text),
+``model_replies.parquet`` (the log of labelling calls) and
+``feedback_relabels.parquet`` (labels that reviewers gave by hand).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voclens.schema import FEEDBACK_COLUMNS, INCOMING_SCHEMA, REPLY_SCHEMA
+from voclens.schema import FEEDBACK_COLUMNS, INCOMING_SCHEMA, LABEL_COLUMNS, REPLY_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,3 +30,8 @@ def read_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model-call log."""
     cols = [f.name for f in REPLY_SCHEMA.fields]
     return spark.read.parquet(table_path(tables_dir, "model_replies")).select(*cols)
+
+
+def read_relabels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels given by hand to feedback that the model could not label."""
+    return spark.read.parquet(table_path(tables_dir, "feedback_relabels")).select("id", *LABEL_COLUMNS, "resolved_at")
