@@ -119,10 +119,25 @@ def test_wide_headers_are_read_whole(spark, scratch):
     assert rows == {"5": "hello", "6": "short"}
 
 
-def test_missing_column_fails(spark, scratch):
-    _write(scratch, "a.csv", "id,source,created_at\n5,s,2025-01-01\n")
-    with pytest.raises(Exception, match="a.csv has no column text"):
-        read_export_files(spark, scratch).collect()
+def test_file_without_a_column_is_set_aside(spark, scratch):
+    _write(f"{scratch}/landing", "a.csv", "id,source,created_at\n5,s,2025-01-01\n6,s,2025-01-01\n")
+    _write(f"{scratch}/landing", "b.csv", "id,source,text,created_at\n7,s,t,2025-01-01\n")
+    _write(f"{scratch}/landing", "c.csv", "source,text\ns,t\n")
+    store = FeedbackStore(f"{scratch}/store")
+    result = G.ingest(spark, read_export_files(spark, f"{scratch}/landing"), store, _no_labels)
+    assert [r["id"] for r in store.read(spark).collect()] == [7]
+    status = {r["file_name"]: (r["status"], r["reason"], r["bad_rows"]) for r in result.files.collect()}
+    assert status == {"a.csv": ("rejected", "missing_column", 2), "b.csv": ("loaded", None, 0), "c.csv": ("rejected", "missing_column", 1)}
+    told = {r["file_name"]: r["id"] for r in read_export_files(spark, f"{scratch}/landing").collect()}
+    assert told["a.csv"] == "file without column text"
+    assert told["c.csv"] == "file without column id, created_at"
+
+
+def test_files_of_one_name_do_not_mix(spark, scratch):
+    for folder in "ab":
+        _write(f"{scratch}/{folder}", "x.csv", "id,source,text,created_at\n1,s,t,2025-01-01\n")
+    with pytest.raises(Exception, match="another landed file has the same name.*x.csv"):
+        read_export_files(spark, [f"{scratch}/a", f"{scratch}/b"]).collect()
 
 
 def test_stream_takes_old_files_that_arrive_late(spark, scratch):

@@ -3,7 +3,8 @@
 Files are treated one at a time in (landed_at, file_name) order against the
 table as it stands after the files before them:
 
-1. a file with any invalid id is rejected (``bad_id``);
+1. a file with any invalid id is rejected (``bad_id``), as is one whose header
+   lacks a column (``missing_column``);
 2. otherwise each id keeps its lowest row_no, and ids already stored
    (failed ones included) are skipped;
 3. if a remaining row's creation time is invalid the file is rejected
@@ -39,6 +40,7 @@ from voclens.operators.joins import without_known_keys
 from voclens.plans.incoming import typed
 from voclens.plans.replies import first_valid_reply
 from voclens.schema import FEEDBACK_COLUMNS, LABEL_COLUMNS
+from voclens.sources.landing import NO_COLUMN
 from voclens.sources.store import LOG_SCHEMA, FeedbackStore, read_or_empty
 
 # A labeller takes the rows to append (id, text, ...) and returns one row per
@@ -154,6 +156,7 @@ def ingest(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(~F.col("id_valid")).alias("bad_id_rows"),
+        F.bool_or(F.coalesce(F.startswith("raw_id", F.lit(NO_COLUMN)), F.lit(False))).alias("lacks_column"),
     )
 
     # Step 2: per file and id the lowest row_no, without ids already stored.
@@ -209,7 +212,8 @@ def ingest(
             F.when((F.col("bad_id_rows") > 0) | F.col("date_bad_rows").isNotNull(), F.lit("rejected"))
             .otherwise(F.lit("loaded"))
             .alias("status"),
-            F.when(F.col("bad_id_rows") > 0, F.lit("bad_id"))
+            F.when(F.col("lacks_column"), F.lit("missing_column"))
+            .when(F.col("bad_id_rows") > 0, F.lit("bad_id"))
             .when(F.col("date_bad_rows").isNotNull(), F.lit("bad_created_at"))
             .alias("reason"),
             "row_count",
@@ -223,7 +227,7 @@ def ingest(
             F.when(F.col("status") == "loaded", F.col("row_count") - F.col("processed") - F.col("failed"))
             .otherwise(zero)
             .alias("skipped"),
-            F.when(F.col("reason") == "bad_id", F.col("bad_id_rows"))
+            F.when(F.col("reason").isin("bad_id", "missing_column"), F.col("bad_id_rows"))
             .when(F.col("reason") == "bad_created_at", F.col("date_bad_rows"))
             .otherwise(zero)
             .alias("bad_rows"),

@@ -16,12 +16,15 @@ import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voclens.schema import EXPORT_FIELDS
 
+#: What stands for the id in every row of a file that lacks a column; the names of missing columns follow.
+NO_COLUMN = "file without column "
+
 _CSV_OPTIONS = {
     "multiLine": "true",
     "quote": '"',
@@ -53,8 +56,10 @@ def parse_export_rows(raw: DataFrame) -> DataFrame:
     """Turn generic positional CSV rows into (file_name, row_no, landed_at,
     id, source, text, created_at), matching columns by the file's header.
 
-    A file whose header lacks one of the columns fails the job, so that its
-    rows are not stored with gaps.
+    Rows of a file whose header lacks one of the columns get an id that says so
+    (see NO_COLUMN) and no id can be, so that the ingest rejects that file and
+    loads the others. Two files of one name in different folders fail the job:
+    rows and the ledger know a file by its name.
 
     ``raw`` holds the ``_c*`` columns plus ``_file``, ``_name``, ``_landed``
     and ``_pos`` (read order). A file with quoted newlines is never split,
@@ -70,6 +75,10 @@ def parse_export_rows(raw: DataFrame) -> DataFrame:
     headers = rows.groupBy("_file").agg(
         F.min("_pos").alias("_start"), F.min_by("cells", "_pos").alias("header")
     )
+    # One row for each file, so a name's files meet cheaply.
+    same_name = F.count("*").over(Window.partitionBy(F.element_at(F.split("_file", "/"), -1)))
+    clash = F.raise_error(F.concat(F.lit("another landed file has the same name: "), F.col("_file"))).cast("long")
+    headers = headers.withColumn("_start", F.when(same_name == 1, F.col("_start")).otherwise(clash))
     numbered = rows.join(headers, "_file").select(
         "_file", "_name", "_landed", "cells", "header", (F.col("_pos") - F.col("_start")).alias("row_no")
     )
@@ -77,11 +86,12 @@ def parse_export_rows(raw: DataFrame) -> DataFrame:
 
     def field(name: str):
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        lacking = F.raise_error(F.concat(F.lit("export file "), F.col("_name"), F.lit(f" has no column {name}")))
-        return F.when(pos > 0, F.try_element_at(F.col("cells"), pos)).otherwise(lacking.cast("string"))
+        return F.when(pos > 0, F.try_element_at(F.col("cells"), pos))
 
+    lacking = F.filter(F.array(*[F.lit(name) for name in EXPORT_FIELDS]), lambda name: ~F.coalesce(F.array_contains(F.col("header"), name), F.lit(False)))
     return data.select(
-        *[field(name).alias(name) for name in EXPORT_FIELDS],
+        F.when(F.size(lacking) > 0, F.concat(F.lit(NO_COLUMN), F.array_join(lacking, ", "))).otherwise(field("id")).alias("id"),
+        *[field(name).alias(name) for name in EXPORT_FIELDS if name != "id"],
         F.col("_name").alias("file_name"),
         F.col("row_no").cast("long").alias("row_no"),
         _utc_ntz(F.col("_landed")).alias("landed_at"),
