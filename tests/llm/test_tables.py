@@ -158,3 +158,11 @@ def test_pipeline_over_tables(spark, table):
     found = corpus_pipeline.run(spark, folder)
     assert found.columns == [*docs.columns, "token_ids"]
     assert 0.5 * docs.count() < found.count() < docs.count()
+
+
+def test_pieces_are_checked_where_they_are_made(spark):
+    rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate([*ODD_TEXTS[:8], None])], "doc_id long, text string, round_trip int")
+    model = pieces.read_model(pieces.default_model_path())
+    apart = pieces.decode_pieces(pieces.encode_pieces(rows, model), model)
+    expected = {r["doc_id"]: (r["token_ids"], r["decoded"] == r["text"]) for r in apart.collect()}
+    assert {r["doc_id"]: (r["token_ids"], r["round_trip"]) for r in pieces.check_pieces(rows, model).collect()} == expected

@@ -12,6 +12,8 @@ threshold lies below the confidence of nearly all texts that were labelled
 correctly.
 """
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -142,7 +144,7 @@ def fit_language_model(
 
 
 def train_language_model(labelled: DataFrame, key: str, text: str = "text", lang: str = "lang", sample_rows: int = 2000) -> LanguageModel:
-    """Fit a model on about ``sample_rows`` rows with a language; only bucket counts reach the driver, no texts."""
+    """Fit a model on about ``sample_rows`` rows with a language. One task does it, on their bucket counts; the driver gets the model alone."""
 
     @F.pandas_udf("buckets array<int>, counts array<float>")
     def counts(texts: pd.Series) -> pd.DataFrame:
@@ -151,8 +153,14 @@ def train_language_model(labelled: DataFrame, key: str, text: str = "text", lang
     known = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     known = known.where("lang is not null and text is not null")
     sample = sample_about(known, "key", sample_rows).select("key", "lang", counts("text").alias("found"))
-    rows = sample.select("key", "lang", "found.buckets", "found.counts").toPandas()
-    return fit_language_model(rows.sort_values("key", ignore_index=True))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [*batches] or [pd.DataFrame(columns=["key", "lang", "buckets", "counts"])]
+        model = fit_language_model(pd.concat(parts).sort_values("key", ignore_index=True))
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    rows = sample.select("key", "lang", "found.buckets", "found.counts")
+    return pickle.loads(rows.repartition(1).mapInPandas(fit, "model binary").first()["model"])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -28,8 +28,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Characters that go to the tokenizer in one call; its results take about a hundred bytes for each token.
 CALL_CHARS = 1 << 18
-#: Words that a worker remembers before it starts afresh, some hundred bytes each.
-KEPT_WORDS = 500_000
+#: Words that a worker remembers before it starts afresh, some 200 bytes each.
+KEPT_WORDS = 150_000
 _WORD_START = re.compile(f"(?<!{MARK}){MARK}")
 
 
@@ -221,6 +221,27 @@ def decode_pieces(docs: DataFrame, model: bytes, token_ids: str = "token_ids") -
     return docs.withColumn("decoded", decode(F.col(token_ids)))
 
 
+def check_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``round_trip``, whether decoding them gives the text back; columns of those names are replaced.
+
+    Texts are decoded soon after they are encoded, a few at a time, so that a worker never holds all decoded ones.
+    """
+
+    @F.pandas_udf("token_ids array<int>, round_trip boolean")
+    def check(texts: pd.Series) -> pd.DataFrame:
+        tokenizer, given = _tokenizer(model), texts.tolist()
+        ids, same = [], []
+        for at in range(0, len(given), 256):
+            some = given[at : at + 256]
+            found = tokenizer.encode([t or "" for t in some])
+            same += [t is None or t == back for t, back in zip(some, tokenizer.decode(found), strict=True)]
+            ids += [None if t is None else f for t, f in zip(some, found, strict=True)]
+        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "round_trip": same})
+
+    found = docs.withColumn("_found", check(F.col(text)))
+    return found.withColumns({"token_ids": F.col("_found.token_ids"), "round_trip": F.col("_found.round_trip")}).drop("_found")
+
+
 def document_pieces_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Tokens of every document, their number, and whether decoding them gives the document back.
 
@@ -228,8 +249,7 @@ def document_pieces_job(spark: SparkSession, tables_dir: str, model_path: str |
     """
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     model = read_model(model_path or default_model_path())
-    found = decode_pieces(encode_pieces(docs, model), model)
-    return found.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    return check_pieces(docs, model).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "round_trip")
 
 
 def default_model_path() -> str:

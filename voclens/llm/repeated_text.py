@@ -117,7 +117,8 @@ def _pieces_by_part(length: int, parts: int):
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, data, shared = batch["key"].to_numpy(np.int64), [as_bytes(t) for t in batch["text"]], batch["shared"].to_list()
-            for a, b in slices(data, 8 << 20):
+            found = []
+            for a, b in slices(data):
                 flat, text, first, strings, names = named_pieces(data[a:b], length)
                 short = (names % np.uint64(parts)).astype(np.int64) << 32 | (names >> np.uint64(32)).astype(np.int64)
                 known = [np.concatenate([np.frombuffer(r["names"], np.uint32).astype(np.int64) | r["part"] << 32 for r in s]) for s in shared[a:b]]
@@ -125,16 +126,20 @@ def _pieces_by_part(length: int, parts: int):
                 for t, at in _runs(text):
                     wanted[at] = np.isin(short[at], known[t])
                 starts = np.cumsum([0] + [len(t) + 1 for t in data[a:b]])
-                text, first, strings, short = text[wanted], first[wanted], strings[wanted], short[wanted]
-                order = np.argsort(short >> 32, kind="stable")
-                text, first, strings, short = text[order], first[order], strings[order], short[order]
-                rows = []
-                for p, at in _runs(short >> 32):
-                    sizes = strings[at] + length - 1
-                    content = flat[np.repeat(first[at], sizes) + _ranges(sizes)]
-                    rows.append({"part": p, **_pack(docs=keys[a:b][text[at]], offsets=(first[at] - starts[text[at]]), sizes=sizes.astype(np.uint32), names=short[at].astype(np.uint32), content=content)})
-                if rows:
-                    yield pd.DataFrame(rows)
+                text, first, sizes, short = text[wanted], first[wanted], strings[wanted] + length - 1, short[wanted]
+                found.append((text + a, first - starts[text], sizes, short, flat[np.repeat(first, sizes) + _ranges(sizes)]))
+            if not found:
+                continue
+            text, offsets, sizes, short, content = (np.concatenate(x) for x in zip(*found, strict=True))
+            begin = np.cumsum(sizes) - sizes
+            order = np.argsort(short >> 32, kind="stable")
+            rows = []
+            for p, run in _runs((short >> 32)[order]):
+                at = order[run]
+                pieces = content[np.repeat(begin[at], sizes[at]) + _ranges(sizes[at])]
+                rows.append({"part": p, **_pack(docs=keys[text[at]], offsets=offsets[at], sizes=sizes[at].astype(np.uint32), names=short[at].astype(np.uint32), content=pieces)})
+            if rows:
+                yield pd.DataFrame(rows)
 
     return pack
 
