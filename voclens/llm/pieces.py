@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers
@@ -224,19 +225,23 @@ def decode_pieces(docs: DataFrame, model: bytes, token_ids: str = "token_ids") -
 def check_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``round_trip``, whether decoding them gives the text back; columns of those names are replaced.
 
-    Texts are decoded soon after they are encoded, a few at a time, so that a worker never holds all decoded ones.
+    A worker turns only a few hundred texts at a time into Python objects, and holds plain arrays of tokens for the others.
     """
 
-    @F.pandas_udf("token_ids array<int>, round_trip boolean")
-    def check(texts: pd.Series) -> pd.DataFrame:
-        tokenizer, given = _tokenizer(model), texts.tolist()
-        ids, same = [], []
-        for at in range(0, len(given), 256):
-            some = given[at : at + 256]
+    @F.arrow_udf("struct<token_ids: array<int>, round_trip: boolean>")
+    def check(texts: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(model)
+        parts = []
+        for at in range(0, len(texts), 256):
+            some = texts.slice(at, 256).to_pylist()
             found = tokenizer.encode([t or "" for t in some])
-            same += [t is None or t == back for t, back in zip(some, tokenizer.decode(found), strict=True)]
-            ids += [None if t is None else f for t, f in zip(some, found, strict=True)]
-        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "round_trip": same})
+            same = [t is None or t == back for t, back in zip(some, tokenizer.decode(found), strict=True)]
+            ends = np.cumsum([0] + [len(f) for f in found])
+            missing = pa.array([t is None for t in some])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found), pa.int32()), mask=missing)
+            parts.append(pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["token_ids", "round_trip"]))
+        kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("round_trip", pa.bool_())])
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     found = docs.withColumn("_found", check(F.col(text)))
     return found.withColumns({"token_ids": F.col("_found.token_ids"), "round_trip": F.col("_found.round_trip")}).drop("_found")

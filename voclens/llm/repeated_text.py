@@ -33,6 +33,8 @@ from voclens.sources.tables import table_path
 
 #: Bytes of a part that can name a string.
 PART = 20
+#: Text whose suffixes are sorted together, at some 60 bytes of memory for each of its own.
+SORTED_BYTES = 1 << 20
 #: Text for each part of the corpus.
 PART_BYTES = 12 << 20
 
@@ -183,7 +185,7 @@ def _string_owners(pieces: list[tuple[int, bytes]], owner: np.ndarray, length: i
     at = 0
     while at < len(groups):
         some, size = [], 0
-        while at < len(groups) and (not some or size < 4 << 20):
+        while at < len(groups) and (not some or size < SORTED_BYTES):
             some.append(groups[at])
             size += sum(len(pieces[i][1]) + 1 for i in groups[at])
             at += 1
