@@ -37,3 +37,15 @@ def test_report_options(spark, sf001, capsys):
         assert cli.main(["report", "mean_high_urgency_age", "--tables", sf001, "--as-of", day]) == 0
         means.append(json.loads(capsys.readouterr().out.strip().splitlines()[-1]))
     assert means[0] != means[1]
+
+
+def test_refresh_loads_files_and_writes_reports(spark, scratch, sf001, capsys):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w") as file:
+        file.write("id,source,text,created_at\n-5,web,hello,2025-01-01\n")
+    args = ["refresh", "--landing", landing, "--store", f"{scratch}/store", "--replies", sf001, "--out", f"{scratch}/out", "--urgency", "high"]
+    assert cli.main(args) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts == {"summary": 1, "issues": 0, "failed": 1, "top-category-by-week": 0, "sentiment-trend": 0, "stale-urgent-issues": 0}
+    assert spark.read.text(f"{scratch}/out/failed").count() == 1

@@ -1,6 +1,7 @@
 """Command line: ingest landed export files, or run a report.
 
     python -m voclens.cli ingest --landing PATH [PATH ...] --store ROOT --replies TABLES_DIR
+    python -m voclens.cli refresh --landing PATH [PATH ...] --store ROOT --replies TABLES_DIR --out FOLDER
     python -m voclens.cli watch --landing FOLDER --store ROOT --replies TABLES_DIR --progress FOLDER
     python -m voclens.cli report NAME --tables TABLES_DIR [--out FOLDER]
 
@@ -21,6 +22,7 @@ import sys
 
 from voclens.plans import reports
 from voclens.plans.ingest import ingest, reply_log_labeller
+from voclens.plans.refresh import refresh_reports
 from voclens.operators.labelling import ChatCompletionsBackend, model_labeller
 from voclens.session import build_session
 from voclens.sources.landing import read_export_files
@@ -49,6 +51,14 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--key-env", default="LABEL_API_KEY", help="environment variable holding the API key")
     ing.add_argument("--partitions", type=int, default=None, help="concurrent labelling tasks")
     ing.add_argument("--max-files", type=int, default=None, help="treat at most this many files")
+    ref = sub.add_parser("refresh", help="load landed export files, then write all six reports")
+    ref.add_argument("--landing", nargs="+", required=True, help="export files or folders")
+    ref.add_argument("--store", required=True, help="store folder on shared storage")
+    ref.add_argument("--replies", required=True, help="folder holding model_replies.parquet to label from")
+    ref.add_argument("--out", required=True, help="new folder for the reports, as JSON lines")
+    ref.add_argument("--urgency", help="only issues of this urgency")
+    ref.add_argument("--category", help="only issues of this category")
+    ref.add_argument("--as-of", type=dt.datetime.fromisoformat, help="UTC instant that ages end at (default: now)")
     watch = sub.add_parser("watch", help="ingest export files continuously as they land")
     watch.add_argument("--landing", required=True, help="landing folder")
     watch.add_argument("--store", required=True, help="store folder on shared storage")
@@ -77,6 +87,12 @@ def main(argv: list[str] | None = None) -> int:
                         max_files=args.max_files)
         print(json.dumps({"processed": result.processed, "failed": result.failed, "run_id": result.run_id}))
         return 0
+    if args.command == "refresh":
+        labeller = reply_log_labeller(read_replies(spark, args.replies))
+        counts = refresh_reports(spark, read_export_files(spark, args.landing), FeedbackStore(args.store), labeller, args.out,
+                                 args.urgency, args.category, args.as_of)
+        print(json.dumps({r["report"]: r["row_count"] for r in counts.collect()}))
+        return 0
     if args.command == "watch":
         labeller = reply_log_labeller(read_replies(spark, args.replies))
         query = ingest_stream.start(spark, args.landing, FeedbackStore(args.store), labeller, args.progress,
