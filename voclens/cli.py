@@ -9,7 +9,8 @@
 a chat-completions endpoint with ``--endpoint``/``--model``/``--key-env``)
 and prints the processed and failed counts. ``watch`` runs the same ingest
 continuously over a landing folder, keeping its progress in ``--progress``
-(add ``--once`` to stop after the files landed so far). ``report`` prints a report, or
+(add ``--once`` to stop after the files landed so far); with ``--endpoint`` it
+saves every model call in the store, so a restart repeats none. ``report`` prints a report, or
 writes it as JSON lines to ``--out``. Run it with ``spark-submit`` on a
 cluster; ``--master`` is for local runs only.
 """
@@ -24,6 +25,7 @@ from voclens.plans import reports
 from voclens.plans.ingest import ingest, reply_log_labeller
 from voclens.plans.refresh import refresh_reports
 from voclens.operators.labelling import ChatCompletionsBackend, model_labeller
+from voclens.operators.saved_calls import saving_labeller
 from voclens.session import build_session
 from voclens.sources.landing import read_export_files
 from voclens.sources.store import FeedbackStore
@@ -62,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     watch = sub.add_parser("watch", help="ingest export files continuously as they land")
     watch.add_argument("--landing", required=True, help="landing folder")
     watch.add_argument("--store", required=True, help="store folder on shared storage")
-    watch.add_argument("--replies", required=True, help="folder holding model_replies.parquet to label from")
+    watch.add_argument("--replies", help="folder holding model_replies.parquet to label from")
+    watch.add_argument("--endpoint", help="chat-completions base URL to label with instead")
+    watch.add_argument("--model", help="model name for --endpoint")
+    watch.add_argument("--key-env", default="LABEL_API_KEY", help="environment variable holding the API key")
     watch.add_argument("--progress", required=True, help="stream progress folder on shared storage")
     watch.add_argument("--files-per-batch", type=int, default=8)
     watch.add_argument("--once", action="store_true", help="stop once the files landed so far are treated")
@@ -72,6 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--urgency", help="only issues of this urgency")
     rep.add_argument("--category", help="only issues of this category")
     rep.add_argument("--as-of", type=dt.datetime.fromisoformat, help="UTC instant that ages and look-back windows end at (default: now)")
+    rep.add_argument("--days", type=int, dest="days_back", help="length of the look-back window")
     rep.add_argument("--out", help="write JSON lines here instead of printing")
     args = parser.parse_args(argv)
 
@@ -94,12 +100,17 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({r["report"]: r["row_count"] for r in counts.collect()}))
         return 0
     if args.command == "watch":
-        labeller = reply_log_labeller(read_replies(spark, args.replies))
+        if args.endpoint:
+            labeller = saving_labeller(ChatCompletionsBackend(args.endpoint, args.model, args.key_env), f"{args.store.rstrip('/')}/calls")
+        elif args.replies:
+            labeller = reply_log_labeller(read_replies(spark, args.replies))
+        else:
+            parser.error("give --replies or --endpoint")
         query = ingest_stream.start(spark, args.landing, FeedbackStore(args.store), labeller, args.progress,
                                     files_per_batch=args.files_per_batch, available_now=args.once)
         query.awaitTermination()
         return 0
-    given = {k: v for k in ("urgency", "category", "as_of") if (v := getattr(args, k)) is not None}
+    given = {k: v for k in ("urgency", "category", "as_of", "days_back") if (v := getattr(args, k)) is not None}
     report = REPORTS[args.name]
     if unknown := given.keys() - inspect.signature(report).parameters.keys():
         parser.error(f"{args.name} takes no {', '.join(sorted(unknown))}")

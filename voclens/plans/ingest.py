@@ -278,17 +278,18 @@ def ingest_in_runs(
 
 
 def load_good_rows(
-    spark: SparkSession, rows: DataFrame, store: FeedbackStore, labeller: Labeller, clock: dt.datetime | None = None
+    spark: SparkSession, rows: DataFrame, store: FeedbackStore, labeller: Labeller, clock: dt.datetime | None = None, run: str = "rows"
 ) -> tuple[DataFrame, DataFrame]:
     """Load landed rows one by one instead of file by file, so that a bad row keeps no other out.
 
     Of each id not stored yet, the first row in landing order with a valid
     creation time is labelled and appended. Returns the appended rows, with
     ``file_name``, and the rows set aside with the reason: ``bad_id``, or
-    ``bad_created_at`` where nothing had stored the id by then.
+    ``bad_created_at`` where nothing had stored the id by then. What the run
+    stages lies in a folder whose name starts with ``run``.
     """
     clock = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run_id = uuid.uuid4().hex
+    run_id = f"{run}-{uuid.uuid4().hex}"
     store.ensure(spark)
     typed(rows).write.parquet(store.staging_path(run_id, "rows"))
     given = spark.read.parquet(store.staging_path(run_id, "rows"))
