@@ -17,9 +17,16 @@ from voclens.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled ones teach."""
+    """Drop documents without letters or in no language that the labelled ones teach.
+
+    If none is labelled, nothing tells languages apart, and only documents without letters go.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     model = train_language_model(docs, "doc_id")
-    return identify_language(docs, model).where("not lang_rejected").select(docs.columns)
+    # The documents stay apart from the decision, so that no column of theirs is replaced.
+    apart = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return identify_language(apart, model).where("not lang_rejected").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
