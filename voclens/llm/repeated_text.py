@@ -96,7 +96,9 @@ def _names_by_part(length: int, parts: int):
 
 
 def _runs(sorted_values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    edges = np.flatnonzero(np.append(True, sorted_values[1:] != sorted_values[:-1]))[: len(sorted_values)]
+    if not len(sorted_values):
+        return
+    edges = np.flatnonzero(np.append(True, sorted_values[1:] != sorted_values[:-1]))
     for a, b in zip(edges, np.append(edges[1:], len(sorted_values)), strict=True):
         yield int(sorted_values[a]), slice(int(a), int(b))
 
