@@ -127,6 +127,21 @@ def test_leaks_with_merged_values_and_opening_names(spark):
     assert {(r.doc_id, r.item_id): (r.share, r.changed_slots) for r in found} == {(1, 1): (1, 2), (2, 2): (1, 4), (3, 2): (1, 0)}
 
 
+def test_other_german_nouns_are_another_question(spark):
+    # Made-up questions; German writes nouns like names.
+    items = [
+        (1, "Warum hat der Hund im Garten so lange mit dem Ball gespielt und dann die alte Katze geweckt?"),
+        (2, "Heute kauft Anna im Laden 12 Äpfel und gibt Peter 5 davon, wie viele Äpfel hat Anna dann noch?"),
+    ]
+    docs = [
+        (1, "Warum hat der Richter im Prozess so lange mit dem Urteil gespielt und dann die neue Zeugin geweckt?"),
+        (2, "Heute kauft Lena im Laden 17 Äpfel und gibt Jonas 8 davon, wie viele Äpfel hat Lena dann noch?"),
+        (3, items[0][1]),
+    ]
+    found = decontamination.find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.changed_slots for r in found} == {(2, 2): 4, (3, 1): 0}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     stock = {"en": "the of and that with from this have which their", "de": "der und nicht eine auch werden schon über für ist", "fr": "les des dans pour avec être cette mais où sont"}

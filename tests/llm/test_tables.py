@@ -1,6 +1,7 @@
 """Operators on pages, vectors, tokens and tool calls, on rows made up for the tests."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -24,11 +25,12 @@ def field(number, value):
     return varint(number << 3 | 2) + varint(len(value)) + value
 
 
-def unigram_model():
+def unigram_model(spells_bytes=False, more=()):
     """A tiny model file, written by hand."""
-    rows = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), ("▁", -3.0, 1), ("a", -3.5, 1), ("b", -3.6, 1), ("ab", -4.0, 1), ("▁ab", -4.2, 1), ("▁a", -5.0, 1), ("ba", -4.9, 1)]
+    rows = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), ("▁", -3.0, 1), ("a", -3.5, 1), ("b", -3.6, 1), ("ab", -4.0, 1), ("▁ab", -4.2, 1), ("▁a", -5.0, 1), ("ba", -4.9, 1), ("s", -9.0, 1), *more]
+    rows += [(f"<0x{i:02X}>", 0.0, 6) for i in range(256 * spells_bytes)]
     body = b"".join(field(1, field(1, t.encode()) + field(2, s) + field(3, k)) for t, s, k in rows)
-    return body + field(2, field(3, 1)) + field(3, field(1, b"identity") + field(3, 1) + field(4, 1) + field(5, 1))
+    return body + field(2, field(3, 1) + field(35, int(spells_bytes))) + field(3, field(1, b"identity") + field(3, 1) + field(4, 1) + field(5, 1))
 
 
 def test_tokens_equal_sentencepiece():
@@ -39,14 +41,20 @@ def test_tokens_equal_sentencepiece():
     assert mine.differs_from(reference, ODD_TEXTS) == []
 
 
-def test_unigram_tokens_equal_sentencepiece():
-    model = unigram_model()
+@pytest.mark.parametrize("spells_bytes", [False, True])
+def test_unigram_tokens_equal_sentencepiece(spells_bytes):
+    model = unigram_model(spells_bytes)
     mine = pieces.PieceTokenizer(pieces.parse_model(model))
     reference = sentencepiece.SentencePieceProcessor(model_proto=model)
-    texts = ["ab ab", "abab baab", " a  b ", "", "bbaab abba"]
+    texts = ["ab ab", "abab baab", " a  b ", "", "bbaab abba", "<s>", "a<s>b </s>", "<unk> x", "é🙂 aé", "<0x0A> b", "xaby s"]
     assert [x.tolist() for x in mine.encode(texts)] == reference.encode(texts)
 
 
+def test_models_that_need_more_are_refused():
+    with pytest.raises(ValueError, match="defined by their user"):
+        pieces.parse_model(unigram_model(more=[("[x]", 0.0, 4)]))
+
+
 def test_token_columns(spark):
     model = pieces.read_model(pieces.default_model_path())
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*ODD_TEXTS[:4], None, "same", "same"])], "id long, text string, decoded int")
@@ -66,7 +74,38 @@ def test_main_text():
     weights = main_text.PageWeights({k: counts[k, True] / (counts[k, True] + counts[k, False]) for k in kinds if k != "div.ad"} | {"div.ad": 0.0})
     assert main_text.extract_text(page, weights) == "A & B\n\nOne two three four.\n\nSee this link.\n\nx < y"
     assert main_text.extract_text(page.replace("article>", "section>"), weights) == main_text.extract_text(page, weights)
-    assert [main_text.extract_text(t, weights) for t in (None, "", "<p>", "just text", "<p class='a")] == ["", "", "", "just text", "<p class='a"]
+    assert [main_text.extract_text(t, weights) for t in (None, "", "<p>", "just text", "<p class='a")] == ["", "", "", "just text", ""]
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p>a</p><a href='x", "a"),
+        ("<p title=it's>one</p><p>two</p><p>it's three</p>", "one\n\ntwo\n\nit's three"),
+        ("<img alt='a>b'>1 < 2 <3", "1 < 2 <3"),
+        ("x<!-->y<!--->z<!-- <p>no", "xyz"),
+        ("a<script>if (a</b) '</scripts>' </SCRIPT\n>b", "ab"),
+        ("<p a='x'b=\"y>\">q<br/>r</p x>s", "q r\n\ns"),
+    ],
+)
+def test_main_text_of_broken_markup(page, text):
+    assert main_text.extract_text(page, main_text.PageWeights()) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<b>", "<b>x</i>", "<!--", "<a x='", "</", "<main>x</i>"])
+def test_main_text_takes_time_in_proportion(part):
+    def seconds(size):
+        page, started = part * (size // len(part)), time.process_time()
+        main_text.content_counts(page)
+        main_text.extract_text(page, main_text.PageWeights())
+        return time.process_time() - started
+
+    assert seconds(800_000) < 0.2 + 16 * seconds(100_000)
+
+
+def test_unknown_boxes_go_by_their_classes():
+    weights = main_text.PageWeights({"div.ad.big": 0.0, ".ad": 0.0, ".big": 0.9, "div.big": 1.0})
+    assert [weights.holds_content(k) for k in ("div.ad.small", "section.big", "div.new", "div.big", "nav")] == [False, True, True, True, False]
 
 
 def test_main_text_around_a_list_of_links():
@@ -147,6 +186,18 @@ def test_tool_calls(spark):
     assert tool_calls.link_tool_calls(calls.limit(0), results, tools).count() == 0
 
 
+def test_calls_that_cannot_be_checked():
+    number = '{"type": "object", "properties": {"n": {"type": "integer"}}}'
+    check = lambda arguments, schema=number: tool_calls.check_call("i", "x", arguments, schema, None)
+    assert check('{"n": 1}') == (None, '{"call":{"arguments":{"n":1},"id":"i","name":"x"},"result":null}')
+    assert check('{"a": "\\ud83d\\ude00"}')[1] == '{"call":{"arguments":{"a":"😀"},"id":"i","name":"x"},"result":null}'
+    for arguments in ('{"a": "\\ud83d"}', '{"\\ude00": 1}', "", None, '{"a": NaN}', "[" * 100_000, "{"):
+        assert check(arguments) == ("arguments: not JSON", None)
+    for schema in ("{", "[]", '"x"', '{"type": "made up"}', '{"type": 3}', '{"properties": {"n": 5}}', '{"required": 1}'):
+        assert check('{"n": 1}', schema) == ("tool: broken schema", None)
+    assert check("{}", None) == ("unknown tool", None)
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_pipeline_over_tables(spark, table):
     import corpus_pipeline

@@ -11,6 +11,9 @@ A capital at the start of a sentence may open a name or any other word. Each
 text therefore has two templates: in one such words are names, in the other
 they are literal. A window may meet in either.
 
+German nouns look like names. Where one has changed, the word counts as another
+word, and a window of equal words must remain without it.
+
 Everything here is a DataFrame expression.
 """
 
@@ -28,6 +31,10 @@ UNITS = (
     "mg|g|kg|grams?|kilograms?|tons?|pounds?|ounces?|mm|cm|m|km|metres?|meters?|kilometres?|kilometers?|inch|inches|feet|foot|yards?|miles?|"
     "ml|l|litres?|liters?|gallons?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|cents?|dollars?|euros?|pounds?|percent|degrees?"
 )
+#: German writes every noun with a capital. Behind one of these words, also with an adjective between, stands a noun, not a name.
+BEFORE_NOUNS = (
+    "(?:der|die|das|den|dem|des|im|ins|vom|zum|zur|beim|(?:[dkms]?ein|ihr|unser)(?:e[mnrs]?)?|(?:dies|jed|welch)e[mnrs]?)"
+)
 #: Words in a window. Shorter items are one window of their own length.
 WORDS = 8
 
@@ -99,9 +106,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         own("words").alias("a"), part("doc_words").alias("b"), own("named").alias("c"), part("doc_named").alias("d"), own("raw").alias("x"), part("doc_raw").alias("y")
     )
     beside = meets.join(there, "doc_id").join(items, "item_id").select("doc_id", "item_id", F.size("words").alias("n"), both.alias("both"))
-    same = F.filter("both", lambda w: (w["a"] == w["b"]) | (w["c"] == w["d"]))
     bare = lambda word: F.regexp_replace(F.lower(word), r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", "")
     is_slot = lambda word: word.isin(NUMBER, NAME, UNIT)
+    equal = lambda w: (w["a"] == w["b"]) | (w["c"] == w["d"])
+    before = lambda i: F.concat_ws(" ", F.get("both", i - 2)["x"], F.get("both", i - 1)["x"])
+    other_noun = lambda w, i: (w["c"] == NAME) & (w["d"] == NAME) & (bare(w["x"]) != bare(w["y"])) & before(i).rlike(rf"(?:^| )(?i:{BEFORE_NOUNS})(?: \p{{Ll}}+e[mnrs]?)?$")
+    # One letter for each word: equal, another noun, or different.
+    marks = F.transform("both", lambda w, i: F.when(~equal(w), "d").when(other_noun(w, i), "n").otherwise("e"))
+    beside = beside.withColumn("marks", F.array_join(marks, ""))
+    beside = beside.where(~F.contains("marks", F.lit("n")) | F.contains("marks", F.repeat(F.lit("e"), F.least("n", F.lit(WORDS)))))
+    same = F.filter("both", lambda w, i: F.substring("marks", i + 1, F.lit(1)) == "e")
     slots = F.transform(
         F.filter("same", lambda w: is_slot(w["c"]) & (w["c"] == w["d"])),
         lambda w: F.struct(w["c"].alias("kind"), bare(w["x"]).alias("x"), bare(w["y"]).alias("y"), (is_slot(w["a"]) & is_slot(w["b"])).alias("sure")),

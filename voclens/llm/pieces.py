@@ -91,6 +91,8 @@ def parse_model(data: bytes) -> PieceModel:
         raise ValueError("only unigram and byte-pair models are supported")
     if any(MARK in text.lstrip(MARK) for text, _, kind in pieces if kind == NORMAL):
         raise ValueError("models with pieces that span words are not supported")
+    if any(kind == USER_DEFINED for *_, kind in pieces):
+        raise ValueError("models with pieces defined by their user are not supported")
     return found
 
 
@@ -117,13 +119,18 @@ class PieceTokenizer:
 
     def __init__(self, model: PieceModel):
         unknown = next((i for i, p in enumerate(model.pieces) if p[2] == UNKNOWN), None)
+        self.byte_ids: dict[int, int] = {}
         if model.kind == BPE:
             ids = {text: i for i, (text, _, _) in enumerate(model.pieces)}
             name = None if unknown is None else model.pieces[unknown][0]
             core = models.BPE(ids, _merges(model), unk_token=name, fuse_unk=True, byte_fallback=model.byte_fallback, cache_capacity=0)
         else:
-            # Pieces that ordinary text must not match keep their id but are never worth choosing.
-            core = models.Unigram([(t, s if k in (NORMAL, BYTE, UNKNOWN) else -1e9) for t, s, k in model.pieces], unknown, model.byte_fallback)
+            # A space never reaches the model, so text cannot match a piece with one. Scores stay, as that of an unknown character depends on the lowest.
+            lowest = min((s for _, s, k in model.pieces if k == NORMAL), default=0.0)
+            core = models.Unigram([(t, s) if k == NORMAL else (f" {i}", max(s, lowest)) for i, (t, s, k) in enumerate(model.pieces)], unknown, False)
+            if model.byte_fallback:
+                self.byte_ids = {int(t[3:5], 16): i for i, (t, _, k) in enumerate(model.pieces) if k == BYTE}
+        self.unknown = unknown
         self.core = Tokenizer(core)
         steps = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
         if model.squeeze_spaces:
@@ -154,7 +161,14 @@ class PieceTokenizer:
         return found
 
     def _call(self, parts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.int32) for e in self.core.encode_batch_fast(parts, add_special_tokens=False)]
+        found = [np.array(e.ids, dtype=np.int32) for e in self.core.encode_batch_fast(parts, add_special_tokens=False)]
+        return [self._spelled(p, ids) if (ids == self.unknown).any() else ids for p, ids in zip(parts, found, strict=True)] if self.byte_ids else found
+
+    def _spelled(self, part: str, ids: np.ndarray) -> np.ndarray:
+        """The tokens of a text with the bytes of its unknown characters in their place."""
+        places = self.core.encode(part, add_special_tokens=False).offsets
+        spelled = [[self.byte_ids[b] for b in part[slice(*place)].encode()] if i == self.unknown else [i] for i, place in zip(ids, places, strict=True)]
+        return np.concatenate(spelled).astype(np.int32)
 
     def _learn(self, new: set[str]) -> None:
         """Encode many words in few calls; the tokens that start with a mark tell where each word begins."""

@@ -32,7 +32,10 @@ def canonical_json(value: object) -> str:
 
 
 def schema_error(value: object, schema: dict, path: str = "arguments") -> str | None:
-    """The first departure of ``value`` from a schema that uses type, enum, properties, required, additionalProperties and items."""
+    """The first departure of ``value`` from a schema that uses type, enum, properties, required, additionalProperties and items.
+
+    A schema that is none, for instance with an unknown type, raises ValueError, TypeError, KeyError or AttributeError.
+    """
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     if kinds and not any(_TYPES[k](value) for k in kinds):
@@ -73,6 +76,23 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return state.select(*keys, F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
 
+def check_call(call_id: str, name: str, arguments: object, schema: object, result: object) -> tuple[str | None, str | None]:
+    """What is wrong with a call, or else its message. ``schema`` and ``arguments`` are JSON; nulls count as missing."""
+    if not isinstance(schema, str):
+        return "unknown tool", None
+    try:
+        value = json.loads(arguments or "")
+        # Half of a character made of two escapes is no text.
+        canonical_json(value).encode()
+    except (ValueError, RecursionError, TypeError):
+        return "arguments: not JSON", None
+    try:
+        problem = schema_error(value, json.loads(schema))
+    except (ValueError, RecursionError, TypeError, KeyError, AttributeError):
+        return "tool: broken schema", None
+    return problem, None if problem else canonical_json({"call": {"arguments": value, "id": call_id, "name": name}, "result": result if isinstance(result, str) else None})
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row for each call: ``conv_id``, ``call_id``, ``depth``, ``turn``, ``problem`` and ``message``.
 
@@ -91,16 +111,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     @F.pandas_udf("problem string, message string")
     def serialise(call_id: pd.Series, name: pd.Series, arguments: pd.Series, schema: pd.Series, content: pd.Series) -> pd.DataFrame:
-        schemas = {s: json.loads(s) for s in schema.dropna().unique()}
-        rows = []
-        for i, n, a, s, c in zip(call_id, name, arguments, schema, content, strict=True):
-            try:
-                value = json.loads(a or "")
-                problem = schema_error(value, schemas[s]) if isinstance(s, str) else "unknown tool"
-                message = None if problem else canonical_json({"call": {"arguments": value, "id": i, "name": n}, "result": c if isinstance(c, str) else None})
-            except (ValueError, RecursionError):
-                problem, message = "arguments: not JSON", None
-            rows.append((problem, message))
+        rows = [check_call(*row) for row in zip(call_id, name, arguments, schema, content, strict=True)]
         return pd.DataFrame(rows, columns=["problem", "message"])
 
     found = found.withColumn("s", serialise(F.col("call_id").cast("string"), "name", "arguments", "schema", "content"))
