@@ -49,3 +49,11 @@ def test_refresh_loads_files_and_writes_reports(spark, scratch, sf001, capsys):
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert counts == {"summary": 1, "issues": 0, "failed": 1, "top-category-by-week": 0, "sentiment-trend": 0, "stale-urgent-issues": 0}
     assert spark.read.text(f"{scratch}/out/failed").count() == 1
+
+
+def test_length_of_the_look_back(spark, sf001, capsys):
+    totals = []
+    for days in ("1", "3650"):
+        assert cli.main(["report", "feedback_summary_lookback", "--tables", sf001, "--as-of", "2026-01-01", "--days", days]) == 0
+        totals.append(json.loads(capsys.readouterr().out.strip().splitlines()[-1])["total_reviews"])
+    assert totals[0] < totals[1]
