@@ -81,6 +81,27 @@ def test_repeated_text_of_nothing(spark):
     assert repeated_text.remove_repeated_text(frame(spark, [])).count() == 0
 
 
+def test_repeated_text_in_many_parts(spark, monkeypatch):
+    # Made-up notices: each passage is in every third document, with words of its own around it.
+    passages = [" ".join(f"notice{p} says{k}" for k in range(12)) for p in range(3)]
+    docs = [(i, f"opening{i * 7919} {passages[i % 3]} closing{i * 104729}") for i in range(300)]
+    whole = {r.doc_id: r.text for r in repeated_text.remove_repeated_text(frame(spark, docs)).collect()}
+    monkeypatch.setattr(repeated_text, "PART_BYTES", 10_000)
+    assert {r.doc_id: r.text for r in repeated_text.remove_repeated_text(frame(spark, docs)).collect()} == whole
+    assert all(passages[i % 3] in whole[i] if i < 3 else len(whole[i]) < 60 for i in whole)
+
+
+def test_rows_between_parts_do_not_grow_with_documents():
+    # A made-up passage that all documents share.
+    batch = pd.DataFrame({"key": range(500), "text": [f"{i} " + "the same passage in each and every document of this made-up table" for i in range(500)]})
+    names = pd.concat(repeated_text._names_by_part(50, 1)(iter([batch])))
+    shared = repeated_text._shared_names(4)(names)
+    assert len(shared) <= 4
+    batch["shared"] = pd.concat([repeated_text._by_document(rows) for _, rows in shared.groupby("block")]).sort_values("key")["values"].to_list()
+    pieces = pd.concat(repeated_text._pieces_by_part(50, 1)(iter([batch])))
+    assert len(repeated_text._earlier_ranges(50, 4)(pieces)) <= 4
+
+
 def test_suffix_arrays_equal_sorting():
     rng = np.random.default_rng(0)
     for turn in range(100):

@@ -17,6 +17,8 @@ out first:
 
 Pieces travel packed, many in one row, which takes a fraction of the space.
 Rows are packed by ``parts``, a number that grows with the size of the corpus.
+What a part finds out about documents is packed by blocks of documents, so that
+no row stands for a single document in a single part.
 """
 
 import hashlib
@@ -27,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voclens.llm.suffixes import _ranges, suffix_arrays
+from voclens.llm.suffixes import _ranges, packed_values, suffix_arrays
 from voclens.llm.text_arrays import _powers, as_bytes, lay_out, mix, slices
 from voclens.sources.tables import table_path
 
@@ -103,18 +105,36 @@ def _runs(sorted_values: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(sorted_values[a]), slice(int(a), int(b))
 
 
-def _shared_names(rows: pd.DataFrame) -> pd.DataFrame:
-    """The names in a part that more than one document has, by document. Half a name is kept; a rare mix-up only costs time."""
-    docs = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.uint32)) for d, c in zip(rows["docs"], rows["counts"], strict=True)])
-    names = np.concatenate([np.frombuffer(n, np.uint32) for n in rows["names"]])
-    order = np.argsort(names, kind="stable")
-    same = names[order][1:] == names[order][:-1]
-    shared = np.zeros(len(names), dtype=bool)
-    shared[order[1:][same]] = shared[order[:-1][same]] = True
-    docs, names = docs[shared], names[shared]
+def _by_block(docs: np.ndarray, values: np.ndarray, parts: int) -> pd.DataFrame:
+    """Values of documents, given in the order of ``docs``, with one row for each block of documents."""
+    block = (mix(docs) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((docs, block))
+    docs, values, block = docs[order], values[order], block[order]
+    rows = [{"block": b, **_pack(docs=docs[at], values=values[at])} for b, at in _runs(block)]
+    return pd.DataFrame(rows, columns=["block", "docs", "values"])
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """All values of a block's documents, with one row for each document."""
+    docs = np.frombuffer(b"".join(rows["docs"]), np.int64)
+    values = np.frombuffer(b"".join(rows["values"]), np.int64).reshape(len(docs), -1)
     order = np.argsort(docs, kind="stable")
-    docs, names, part = docs[order], names[order], int(rows["part"].iloc[0])
-    return pd.DataFrame([{"key": d, "part": part, "names": names[at].tobytes()} for d, at in _runs(docs)], columns=["key", "part", "names"])
+    docs, values = docs[order], values[order]
+    return pd.DataFrame([{"key": d, "values": values[at].tobytes()} for d, at in _runs(docs)], columns=["key", "values"])
+
+
+def _shared_names(parts: int):
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        """The names in a part that more than one document has. Half a name is kept; a rare mix-up only costs time."""
+        docs = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.uint32)) for d, c in zip(rows["docs"], rows["counts"], strict=True)])
+        names = np.frombuffer(b"".join(rows["names"]), np.uint32)
+        order = np.argsort(names, kind="stable")
+        same = names[order][1:] == names[order][:-1]
+        shared = np.zeros(len(names), dtype=bool)
+        shared[order[1:][same]] = shared[order[:-1][same]] = True
+        return _by_block(docs[shared], names[shared].astype(np.int64) | int(rows["part"].iloc[0]) << 32, parts)
+
+    return find
 
 
 def _pieces_by_part(length: int, parts: int):
@@ -125,7 +145,7 @@ def _pieces_by_part(length: int, parts: int):
             for a, b in slices(data):
                 flat, text, first, strings, names = named_pieces(data[a:b], length)
                 short = (names % np.uint64(parts)).astype(np.int64) << 32 | (names >> np.uint64(32)).astype(np.int64)
-                known = [np.concatenate([np.frombuffer(r["names"], np.uint32).astype(np.int64) | r["part"] << 32 for r in s]) for s in shared[a:b]]
+                known = [np.frombuffer(s, np.int64) for s in shared[a:b]]
                 wanted = np.zeros(len(text), dtype=bool)
                 for t, at in _runs(text):
                     wanted[at] = np.isin(short[at], known[t])
@@ -148,31 +168,32 @@ def _pieces_by_part(length: int, parts: int):
     return pack
 
 
-def _earlier_ranges(length: int):
+def _earlier_ranges(length: int, parts: int):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        """Ranges in the pieces of one part that stand in a document with a smaller key, by document."""
-        docs, offsets, sizes, names, content = (np.concatenate([np.frombuffer(x, kind) for x in rows[c]]) for c, kind in (("docs", np.int64), ("offsets", np.int64), ("sizes", np.uint32), ("names", np.uint32), ("content", np.uint8)))
-        sizes, data = sizes.astype(np.int64), content.tobytes()
+        """Ranges in the pieces of one part that stand in a document with a smaller key."""
+        docs, offsets, sizes, names = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("docs", np.int64), ("offsets", np.int64), ("sizes", np.uint32), ("names", np.uint32)))
+        sizes, data = sizes.astype(np.int64), b"".join(rows["content"])
         ends = np.cumsum(sizes)
         # Equal pieces of a name need to be sorted only once.
         ids: dict[tuple[int, bytes], int] = {}
         of = np.array([ids.setdefault((n, data[e - s : e]), len(ids)) for n, s, e in zip(names.tolist(), sizes.tolist(), ends.tolist(), strict=True)])
+        del data
         owner = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(owner, of, docs)
         owners = _string_owners(list(ids), owner, length)
-        counts = np.array([len(o) for o in owners])
-        flat, begin = np.concatenate(owners), np.cumsum(counts) - counts
-        repeat = counts[of]
-        step = _ranges(repeat)
-        earlier = flat[np.repeat(begin[of], repeat) + step] < np.repeat(docs, repeat)
-        doc, at = np.repeat(docs, repeat)[earlier], (np.repeat(offsets, repeat) + step)[earlier]
-        order = np.lexsort((at, doc))
-        doc, at = doc[order], at[order]
-        new = np.append(True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + length))[: len(doc)]
-        first = np.flatnonzero(new)
-        final = np.append(first[1:], len(doc)) - 1
-        spans = np.stack((at[first], at[final[: len(first)]] + length), axis=1)
-        return pd.DataFrame([{"key": d, "spans": spans[x].tobytes()} for d, x in _runs(doc[first])], columns=["key", "spans"])
+        # A later copy of a piece goes as a whole. Single strings matter only in the first document that has the piece.
+        later = docs > owner[of]
+        at = np.flatnonzero(~later)
+        counts = np.array([len(owners[i]) for i in of[at]], dtype=np.int64)
+        earlier = np.concatenate([owners[i] for i in of[at]]) < np.repeat(docs[at], counts)
+        doc, start = np.repeat(docs[at], counts)[earlier], (np.repeat(offsets[at], counts) + _ranges(counts))[earlier]
+        doc, start, end = np.append(doc, docs[later]), np.append(start, offsets[later]), np.append(start + length, (offsets + sizes)[later])
+        order = np.lexsort((start, doc))
+        doc, start, end = doc[order], start[order], end[order]
+        # In a document, what starts later never ends earlier.
+        first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))[: len(doc)])
+        last = np.append(first[1:], len(doc))[: len(first)] - 1
+        return _by_block(doc[first], np.stack((start[first], end[last]), axis=1), parts)
 
     return find
 
@@ -208,14 +229,15 @@ def _compare(groups: list[np.ndarray], pieces: list[tuple[int, bytes]], owner: n
     group = np.repeat(np.arange(len(groups)), np.diff(starts))
     sorted_at = suffix_arrays(text, starts)
     sorted_at = sorted_at[whole[sorted_at]]
-    equal = np.zeros(len(sorted_at), dtype=bool)
-    for a in range(1, len(sorted_at), 1 << 16):
-        here = slice(a, min(a + (1 << 16), len(sorted_at)))
-        left, right = sorted_at[here.start - 1 : here.stop - 1], sorted_at[here]
-        same = group[left] == group[right]
-        for k in range(length):
-            same[same] = text[left[same] + k] == text[right[same] + k]
-        equal[here] = same
+    # Neighbours are compared several bytes at a time; the last step may overlap the one before.
+    width = min(7, length)
+    words = packed_values(text, 9, width)
+    equal = np.append(False, group[sorted_at[1:]] == group[sorted_at[:-1]])[: len(sorted_at)]
+    same = np.flatnonzero(equal)
+    for k in [*range(0, length - width, width), length - width]:
+        same = same[words[sorted_at[same - 1] + k] == words[sorted_at[same] + k]]
+    equal[:] = False
+    equal[same] = True
     first = np.flatnonzero(~equal)
     smallest = np.minimum.reduceat(owner[ids[piece[sorted_at]]], first)
     found = np.zeros(len(text), dtype=np.int64)
@@ -245,11 +267,11 @@ def find_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = max(1, size // PART_BYTES)
     names = docs.mapInPandas(_names_by_part(length, parts), "part long, docs binary, counts binary, names binary")
-    shared = names.groupBy("part").applyInPandas(_shared_names, "key long, part long, names binary")
-    shared = shared.groupBy("key").agg(F.collect_list(F.struct("part", "names")).alias("shared"))
-    pieces = docs.join(shared, "key").mapInPandas(_pieces_by_part(length, parts), "part long, docs binary, offsets binary, sizes binary, names binary, content binary")
-    spans = pieces.groupBy("part").applyInPandas(_earlier_ranges(length), "key long, spans binary")
-    return docs.join(spans.groupBy("key").agg(F.collect_list("spans").alias("spans")), "key", "left")
+    by_block, by_document = "block long, docs binary, values binary", "key long, values binary"
+    shared = names.groupBy("part").applyInPandas(_shared_names(parts), by_block).groupBy("block").applyInPandas(_by_document, by_document)
+    pieces = docs.join(shared.withColumnRenamed("values", "shared"), "key").mapInPandas(_pieces_by_part(length, parts), "part long, docs binary, offsets binary, sizes binary, names binary, content binary")
+    spans = pieces.groupBy("part").applyInPandas(_earlier_ranges(length, parts), by_block).groupBy("block").applyInPandas(_by_document, by_document)
+    return docs.join(spans.select("key", F.array("values").alias("spans")), "key", "left")
 
 
 def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:

@@ -1,19 +1,24 @@
-"""Suffix arrays by linear grouping, for many short strings at once.
+"""Suffix arrays by prefix doubling, for many short strings at once.
 
-The Lyndon prefix of a suffix is its longest prefix that is smaller than all of
-its own proper suffixes. Suffixes are grouped by it in one pass over the groups
-from the largest down: each member of a group points to the nearest suffix
-before it in a smaller group, and that suffix's prefix grows by the group's.
-A second pass, from the smallest suffix up, walks the same pointers and puts
-every suffix in the next free place of its group. No names are sorted again.
-
-Both passes take one group, or one suffix, after the other. To do that with
-arrays, all strings take their steps together.
+Suffixes are first sorted by as many values as fit into one number. Those that
+still agree are sorted again by what follows, which the sort before has already
+ranked, so that each round looks twice as far. Suffixes whose place is known
+take no further part, and all strings take their rounds together.
 """
 
 import numpy as np
 
 
+def packed_values(text: np.ndarray, bits: int, count: int) -> np.ndarray:
+    """For each position, the ``count`` values from there on in one number, which sorts as they do; 0 follows the end."""
+    padded = np.append(text.astype(np.int64), np.zeros(count, np.int64))
+    packed = np.zeros(len(text), np.int64)
+    for k in range(count):
+        packed <<= bits
+        packed |= padded[k : k + len(text)]
+    return packed
+
+
 def suffix_arrays(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sorted suffixes of each string in ``text``: positions, string after string.
 
@@ -24,52 +29,26 @@ def suffix_arrays(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     n, lengths = len(text), np.diff(starts)
     if not n:
         return np.zeros(0, dtype=np.int64)
-    string = np.repeat(np.arange(len(lengths)), lengths)
-    last = np.zeros(n, dtype=bool)
-    last[starts[1:] - 1] = True
-    # First groups: equal first values. The closing 0 of a string is smaller than zeros inside.
-    value = text.astype(np.int64) * 2 + ~last
-    order = np.lexsort((value, string))
-    new = np.ones(n, dtype=bool)
-    new[1:] = (value[order][1:] != value[order][:-1]) | (string[order][1:] != string[order][:-1])
-    heads = np.flatnonzero(new)
-    group, size, place = np.empty(n, np.int64), np.zeros(n, np.int64), np.empty(n, np.int64)
-    group[order] = np.repeat(heads, np.diff(np.append(heads, n)))
-    size[heads] = np.diff(np.append(heads, n))
-    place[order] = np.arange(n)
-    before = np.full(n, -1, dtype=np.int64)
-
-    top = starts[1:].copy()
-    active = np.arange(len(lengths))
-    while len(active):
-        head = group[order[top[active] - 1]]
-        count = size[head]
-        top[active] = head
-        active = active[head > starts[active]]
-        members = order[np.repeat(head, count) + _ranges(count)]
-        _link(members, group, before)
-        _grow(before[members], starts[string[members]], order, place, group, size)
-
-    out, free = np.full(n, -1, dtype=np.int64), np.arange(n)
-    placed = np.zeros(n, dtype=bool)
-    out[starts[:-1]] = starts[1:] - 1
-    placed[starts[1:] - 1] = True
-    by_length = np.argsort(-lengths, kind="stable")
-    longer = np.searchsorted(-lengths[by_length], -np.arange(lengths.max()), side="left")
-    for step in range(int(lengths.max())):
-        now = starts[by_length[: longer[step]]]
-        at = out[now + step] - 1
-        live = at >= now
-        at, now = at[live], now[live]
-        while len(at):
-            live = ~placed[at]
-            at, now = at[live], now[live]
-            out[free[group[at]]] = at
-            free[group[at]] += 1
-            placed[at] = True
-            at = before[at]
-            live = at >= now
-            at, now = at[live], now[live]
+    # The closing 0 of a string is smaller than zeros inside, and no two suffixes of a string reach it
+    # after equally many values. So no comparison within a string is decided by what stands behind it.
+    value = text.astype(np.int64) + 1
+    value[starts[1:] - 1] = 0
+    bits = int(value.max()).bit_length()
+    seen = max(1, (63 - len(lengths).bit_length()) // max(1, bits))
+    key = packed_values(value, bits, seen) | np.repeat(np.arange(len(lengths)), lengths) << bits * seen
+    out, rank = np.empty(n, np.int64), np.empty(n, np.int64)
+    open_at, slots = np.arange(n), np.arange(n)
+    while len(open_at):
+        order = np.argsort(key)
+        key, open_at = key[order], open_at[order]
+        new = np.append(True, key[1:] != key[:-1])
+        heads = np.flatnonzero(new)
+        out[slots] = open_at
+        rank[open_at] = np.repeat(slots[heads], np.diff(np.append(heads, len(key))))
+        tied = ~(new & np.append(new[1:], True))
+        open_at, slots = open_at[tied], slots[tied]
+        key = rank[open_at] * n + rank[open_at + seen]
+        seen *= 2
     return out
 
 
@@ -77,43 +56,3 @@ def _ranges(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... for each count, one after the other."""
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
-
-
-def _link(members: np.ndarray, group: np.ndarray, before: np.ndarray) -> None:
-    """Point each member to the nearest position before it that is in a smaller group (-1: none)."""
-    before[members] = members - 1
-    waiting = members
-    while len(waiting):
-        at = before[waiting]
-        waiting, at = waiting[at >= 0], at[at >= 0]
-        stay = group[at] >= group[waiting]
-        waiting, at = waiting[stay], at[stay]
-        before[waiting] = before[at]
-
-
-def _grow(targets: np.ndarray, bounds: np.ndarray, order: np.ndarray, place: np.ndarray, group: np.ndarray, size: np.ndarray) -> None:
-    """Move the suffixes pointed to behind the rest of their groups, those with more pointers further back."""
-    grown, pointers = np.unique(targets[targets >= bounds], return_counts=True)
-    if not len(grown):
-        return
-    rank = np.lexsort((pointers, group[grown]))
-    grown, pointers, old = grown[rank], pointers[rank], group[grown][rank]
-    first = np.flatnonzero(np.append(True, old[1:] != old[:-1]))
-    moved = np.diff(np.append(first, len(old)))
-    slots = np.repeat(old[first] + size[old[first]] - moved, moved) + _ranges(moved)
-    # What stays in the group but stands in those last places changes places with what leaves.
-    inside = order[slots]
-    leaving = np.zeros(0, np.int64)
-    mark = place[grown] < np.repeat(slots[first], moved)
-    leaving = np.sort(place[grown[mark]])
-    going = np.isin(inside, grown, assume_unique=True)
-    order[leaving] = inside[~going]
-    place[order[leaving]] = leaving
-    order[slots] = grown
-    place[grown] = slots
-    size[old[first]] -= moved
-    new = np.append(True, (old[1:] != old[:-1]) | (pointers[1:] != pointers[:-1]))
-    heads = np.flatnonzero(new)
-    counts = np.diff(np.append(heads, len(old)))
-    group[grown] = np.repeat(slots[heads], counts)
-    size[slots[heads]] = counts
