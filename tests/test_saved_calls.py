@@ -51,6 +51,16 @@ def test_no_call_is_repeated_after_a_stop(spark, scratch, monkeypatch):
     assert S.read_calls(spark, folder).count() == len(needed)
 
 
+def test_saved_calls_are_read_once_and_not_for_each_part(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(i, "t") for i in range(0, 400, 10)], "id long, text string")
+    reads = []
+    read = S.read_calls
+    monkeypatch.setattr(S, "read_calls", lambda *args: reads.append(1) or read(*args))
+    labels = S.saving_labeller(Model(), f"{scratch}/calls", rows_per_save=10, backoff_seconds=0)(rows)
+    assert labels.count() == 40
+    assert len(reads) == 2
+
+
 def test_saved_attempts_count_even_if_they_failed(spark, scratch):
     rows = spark.createDataFrame([(2, "t"), (18, "t")], "id long, text string")
     at = F.lit("2025-01-01").cast("timestamp_ntz")

@@ -28,16 +28,24 @@ def read_calls(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, folder, REPLY_SCHEMA)
 
 
-def missing_calls(rows: DataFrame, saved: DataFrame, backend_factory: BackendFactory, backoff_seconds: float = 1.0, concurrency: int = 4) -> DataFrame:
+def with_saved_calls(rows: DataFrame, saved: DataFrame) -> DataFrame:
+    """``rows`` with the attempts already made for each, as ``_saved``."""
+    known = saved.where(F.col("attempt") <= MAX_ATTEMPTS).groupBy("feedback_id", "attempt").agg(F.min_by(F.struct("reply"), "reply_id").alias("call"))
+    known = known.groupBy(F.col("feedback_id").alias("id")).agg(F.collect_list(F.struct("attempt", "call.reply")).alias("_saved"))
+    return rows.join(known, "id", "left")
+
+
+def missing_calls(rows: DataFrame, saved: DataFrame | None, backend_factory: BackendFactory, backoff_seconds: float = 1.0, concurrency: int = 4) -> DataFrame:
     """Make the calls that ``rows`` (``id``, ``text``) still need and return these, as rows of the call log.
 
     A text needs attempts from the first on until one is valid, three at most. A
     saved attempt counts as made, also if it failed. The backend finds the number
-    of the attempt in the row, as ``attempt``.
+    of the attempt in the row, as ``attempt``. Without ``saved``, ``rows`` come
+    from ``with_saved_calls``.
     """
-    known = saved.where(F.col("attempt") <= MAX_ATTEMPTS).groupBy("feedback_id", "attempt").agg(F.min_by(F.struct("reply"), "reply_id").alias("call"))
-    known = known.groupBy(F.col("feedback_id").alias("id")).agg(F.collect_list(F.struct("attempt", "call.reply")).alias("_saved"))
-    prompts = rows.withColumn("_prompt", F.concat(F.lit(PROMPT_HEAD), F.col("text"), F.lit(PROMPT_TAIL))).join(known, "id", "left")
+    if saved is not None:
+        rows = with_saved_calls(rows, saved)
+    prompts = rows.withColumn("_prompt", F.concat(F.lit(PROMPT_HEAD), F.col("text"), F.lit(PROMPT_TAIL)))
     columns = [f.name for f in REPLY_SCHEMA.fields]
 
     def ask(complete, row: dict) -> list[tuple]:
@@ -73,14 +81,20 @@ def saving_labeller(backend_factory: BackendFactory, folder: str, rows_per_save:
 
     def label(rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
-        staged = f"{new_run_folder(spark, 'to-label')}/rows"
-        rows.write.parquet(staged)
-        rows = spark.read.parquet(staged)
+        root, tasks = new_run_folder(spark, "to-label"), spark.sparkContext.defaultParallelism
+        rows.write.parquet(f"{root}/rows")
+        rows = spark.read.schema(rows.schema).parquet(f"{root}/rows")
         parts = -(-rows.count() // rows_per_save)
-        for part in range(parts):
-            some = rows.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part)
-            saved = read_calls(spark, folder).join(some.select(F.col("id").alias("feedback_id")), "feedback_id", "left_semi")
-            missing_calls(some, saved, backend_factory, backoff_seconds, concurrency).write.mode("append").parquet(folder)
+        if parts:
+            # Rows meet the calls saved before once, and lie apart by part: making the calls of one part reads no other.
+            wanted = rows.select(F.col("id").alias("feedback_id"))
+            part, spread = F.pmod(F.xxhash64("id"), F.lit(parts)), F.pmod(F.hash("id"), F.lit(tasks))
+            known = with_saved_calls(rows, read_calls(spark, folder).join(wanted, "feedback_id", "left_semi")).withColumn("_part", part)
+            known.repartition(max(parts, tasks), "_part", spread).write.partitionBy("_part").parquet(f"{root}/parts")
+            schema = known.drop("_part").schema
+            for number in range(parts):
+                some = read_or_empty(spark, f"{root}/parts/_part={number}", schema)
+                missing_calls(some, None, backend_factory, backoff_seconds, concurrency).write.mode("append").parquet(folder)
         asked = read_calls(spark, folder).join(rows.select(F.col("id").alias("feedback_id")), "feedback_id", "left_semi")
         return first_valid_reply(asked).where("processing_failed = 0").select(F.col("feedback_id").alias("id"), *LABEL_COLUMNS)
 
