@@ -1,11 +1,14 @@
 """Streaming jobs end in the same state as their batch counterparts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from voclens.plans import ingest as G
 from voclens.plans import replies as RP
 from voclens.plans.incoming import distinct_rows
+from voclens.schema import LABEL_COLUMNS
 from voclens.sources.landing import read_export_files, write_export_files
 from voclens.sources.store import FeedbackStore
 from voclens.sources.tables import read_feedback, read_incoming, read_replies
@@ -69,3 +72,18 @@ def test_ingest_stream_with_restart_equals_batch(spark, sf001, scratch):
     assert log.count() == log.select("file_name").distinct().count()
 
 
+def _small_exports(spark, landing, count):
+    """Made-up export files of one row each."""
+    at = dt.datetime(2025, 12, 1)
+    rows = [(str(i), "email", f"made-up text {i}", "2025-11-30", f"export-{i:02d}.csv", 1, at + dt.timedelta(minutes=i)) for i in range(count)]
+    write_export_files(spark.createDataFrame(rows, "id string, source string, text string, created_at string, file_name string, row_no long, landed_at timestamp_ntz"), landing)
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    _small_exports(spark, f"{scratch}/landing", 10)
+    store = FeedbackStore(f"{scratch}/store")
+    labeller = lambda rows: rows.select("id", *[F.lit(None).cast("string").alias(c) for c in LABEL_COLUMNS])
+    ingest_stream.run_until_caught_up(spark, f"{scratch}/landing", store, labeller, f"{scratch}/progress")
+    log = store.read_log(spark)
+    assert (log.count(), log.select("run_id").distinct().count()) == (10, 1)
+    assert store.read(spark).count() == 10

@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     watch.add_argument("--model", help="model name for --endpoint")
     watch.add_argument("--key-env", default="LABEL_API_KEY", help="environment variable holding the API key")
     watch.add_argument("--progress", required=True, help="stream progress folder on shared storage")
-    watch.add_argument("--files-per-batch", type=int, default=8)
+    watch.add_argument("--files-per-batch", type=int, help="files to treat together at most (default: about 1 GB of them)")
     watch.add_argument("--once", action="store_true", help="stop once the files landed so far are treated")
     rep = sub.add_parser("report", help="run one report over a deployment folder")
     rep.add_argument("name", choices=sorted(REPORTS))
