@@ -27,3 +27,11 @@ def test_rounds(spark, scratch):
     assert [r["id"] for r in labeller(rows.where("id = 1")).collect()] == [1]
     assert [tuple(r) for r in labeller.rounds(spark).collect()] == [(1, 1, 1, 0, 0), (2, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
     assert labeller(rows.limit(0)).collect() == []
+
+
+def test_only_prompts_to_send_again_are_kept(spark, scratch):
+    # Replies made up for the test.
+    model = lambda requests, number: spark.createDataFrame([(1, GOOD), (2, "")], "id long, reply string")
+    BulkLabeller(model, f"{scratch}/bulk")(spark.createDataFrame([(1, "text"), (2, "text")], "id long, text string"))
+    kept = spark.read.parquet(f"{scratch}/bulk/*/round-1/outcomes").where("prompt is not null")
+    assert [r["id"] for r in kept.collect()] == [2]

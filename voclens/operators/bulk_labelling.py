@@ -54,13 +54,13 @@ class BulkLabeller:
         return spark.read.parquet(*outcomes).where("l is not null").select("id", *[f"l.{c}" for c in LABEL_COLUMNS])
 
     def _round(self, left: DataFrame, number: int, folder: str) -> DataFrame:
-        """Ask for all rows of ``left``: their prompts, whether there was a reply (``replied``), and the labels of a valid one (``l``)."""
+        """Ask for all rows of ``left``: whether there was a reply (``replied``), the labels of a valid one (``l``), or the prompt to send again."""
         spark = left.sparkSession
         left.write.option("maxRecordsPerFile", self.requests_per_file).json(f"{folder}/requests")
         asked = spark.read.schema(REQUEST_SCHEMA).json(f"{folder}/requests")
         replies = self.model(f"{folder}/requests", number).groupBy("id").agg(F.min("reply").alias("reply"))
         checked = with_reply_labels(asked.join(replies, "id", "left"), "reply", "l")
-        checked.select("id", "prompt", F.col("reply").isNotNull().alias("replied"), "l").write.parquet(f"{folder}/outcomes")
+        checked.select("id", F.when(F.col("l").isNull(), F.col("prompt")).alias("prompt"), F.col("reply").isNotNull().alias("replied"), "l").write.parquet(f"{folder}/outcomes")
         return spark.read.parquet(f"{folder}/outcomes")
 
     def rounds(self, spark: SparkSession) -> DataFrame:
