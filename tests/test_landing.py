@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voclens.plans import ingest as G
 from voclens.schema import LABEL_COLUMNS
-from voclens.sources.landing import read_export_files
+from voclens.sources.landing import read_export_files, write_export_files
 from voclens.sources.store import FeedbackStore
 from voclens.streaming import ingest_stream
 
@@ -172,3 +172,16 @@ def test_stop_between_rows_and_ledger(spark, scratch):
     G.ingest(spark, read_export_files(spark, f"{scratch}/landing"), store, labeller)
     assert [r["id"] for r in store.read(spark).collect()] == [9] and asked == [9]
     assert {r["file_name"]: r["status"] for r in store.read_log(spark).collect()} == {"r.csv": "rejected", "l.csv": "loaded"}
+
+
+def test_reading_exports_moves_no_texts(spark, scratch):
+    # A made-up export.
+    rows = [("1", "email", "made-up text", "2025-11-30", "export.csv", 1, dt.datetime(2025, 12, 1))]
+    schema = "id string, source string, text string, created_at string, file_name string, row_no long, landed_at timestamp_ntz"
+    write_export_files(spark.createDataFrame(rows, schema), f"{scratch}/landing")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_export_files(spark, f"{scratch}/landing")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
