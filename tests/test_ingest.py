@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voclens.operators.joins import without_known_keys
 from voclens.plans import ingest as G
 from voclens.plans.incoming import distinct_rows
+from voclens.schema import LABEL_COLUMNS
 from voclens.sources.landing import read_export_files, write_export_files
 from voclens.sources.store import FeedbackStore
 from voclens.sources.tables import read_feedback, read_incoming, read_replies
@@ -176,3 +177,17 @@ def test_runs_of_few_files_add_up_to_one_run(spark, sf001, scratch):
         expected.append((start // 4 + 1, len(part), sum(x[1] == "rejected" for x in part), *(sum(x[k] for x in part) for k in (4, 5, 6))))
     assert [tuple(r) for r in runs] == expected
     _check_table(spark, store, sf001, appended)
+
+
+def test_copies_of_landed_rows_count_once(spark, scratch):
+    # A made-up export that landed twice.
+    rows = [(str(i % 2), "email", f"made-up text {i}", "2025-11-30", "export.csv", i, dt.datetime(2025, 12, 1)) for i in (1, 2, 3)] * 2
+    schema = "id string, source string, text string, created_at string, file_name string, row_no long, landed_at timestamp_ntz"
+
+    def labeller(new):
+        return new.select("id", *[F.lit(None).cast("string").alias(c) for c in LABEL_COLUMNS])
+
+    store = FeedbackStore(f"{scratch}/store")
+    result = G.ingest(spark, spark.createDataFrame(rows, schema), store, labeller)
+    assert result.files.select("row_count", "failed", "skipped").first() == (3, 2, 1)
+    assert sorted((r["id"], r["text"]) for r in store.read(spark).collect()) == [(0, "made-up text 2"), (1, "made-up text 1")]

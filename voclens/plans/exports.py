@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voclens.functions.exact import ntz
-from voclens.plans.incoming import distinct_rows, new_rows_only, quarantine_bad_rows
+from voclens.plans.incoming import new_rows_only, quarantine_bad_rows
 from voclens.plans.replies import first_valid_reply
 from voclens.plans.reports import issues
 from voclens.schema import LABEL_COLUMNS
@@ -83,7 +83,7 @@ def csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the incoming rows as header CSV files, one per file name, and
     read them back by header name."""
     folder = f"{new_run_folder(spark, 'exports')}/landing"
-    write_export_files(distinct_rows(read_incoming(spark, tables_dir)), folder)
+    write_export_files(read_incoming(spark, tables_dir), folder)
     back = read_export_files(spark, folder)
     return back.select("file_name", "row_no", "id", "source", "text", "created_at")
 
