@@ -179,6 +179,24 @@ def test_runs_of_few_files_add_up_to_one_run(spark, sf001, scratch):
     _check_table(spark, store, sf001, appended)
 
 
+def test_successive_runs_parse_landed_rows_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    # Made-up exports of one row each.
+    rows = [(str(i), "email", f"made-up text {i}", "2025-11-30", f"export-{i}.csv", 1, dt.datetime(2025, 12, 1 + i)) for i in range(4)]
+    schema = "id string, source string, text string, created_at string, file_name string, row_no long, landed_at timestamp_ntz"
+    incoming = spark.createDataFrame(rows, schema).withColumn("text", counted("text"))
+    labeller = lambda new: new.select("id", *[F.lit(None).cast("string").alias(c) for c in LABEL_COLUMNS])
+    runs = G.ingest_in_runs(spark, incoming, FeedbackStore(f"{scratch}/store"), labeller, files_per_run=1)
+    assert [tuple(r) for r in runs.collect()] == [(i, 1, 0, 0, 1, 0) for i in range(1, 5)]
+    assert read.value == 4
+
+
 def test_copies_of_landed_rows_count_once(spark, scratch):
     # A made-up export that landed twice.
     rows = [(str(i % 2), "email", f"made-up text {i}", "2025-11-30", "export.csv", i, dt.datetime(2025, 12, 1)) for i in (1, 2, 3)] * 2
