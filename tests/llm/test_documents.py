@@ -136,6 +136,16 @@ def test_short_items_at_every_place(spark, size):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 1) for i in range(6)} | {(61, 2)}
 
 
+def test_windows_of_both_templates_without_functions_over_elements(spark, capsys):
+    rows = spark.createDataFrame([(1, ["a", "b", "c"], ["a", "x", "c"]), (2, None, None), (3, ["a"], ["b"])], "doc_id long, words array<string>, named array<string>")
+    windows = decontamination._windows(rows, "doc_id", [2, 3])
+    found = windows.groupBy("doc_id", "at").count().collect()
+    assert {(r.doc_id, r.at): r["count"] for r in found} == {(1, 0): 4, (1, 1): 2}
+    # Spark interprets such functions for each element, which took most of the time.
+    windows.explain()
+    assert "lambda" not in capsys.readouterr().out
+
+
 def test_leaks_with_merged_values_and_opening_names(spark):
     # Made-up questions.
     items = [(1, "Tom buys 3 apples and 2 pears, so how many pieces of fruit has he now?"), (2, "Anna has 5 pens. Anna buys 2 pens. Anna loses 4 pens. How many are left?")]

@@ -66,15 +66,16 @@ def _templates(text: Column) -> list[Column]:
 
 
 def _windows(rows: DataFrame, key: str, lengths: list[int]) -> DataFrame:
-    """Hash and position (from 0) of every window of these lengths of the columns ``words`` and ``named``."""
+    """Hash and position (from 0) of every window of these lengths of the columns ``words`` and ``named``.
 
-    def of(words: str, length: int) -> Column:
-        last = F.size(words) - length
-        windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(length), F.slice(words, i + 1, length)).alias("window")))
-        # A filter on the length would make Spark compute the words twice.
-        return F.when(last >= 0, windows).otherwise(F.array().cast("array<struct<at: int, window: bigint>>"))
-
-    return rows.select(key, F.explode(F.concat(*(of(words, n) for n in lengths for words in ("words", "named")))).alias("w")).select(key, "w.at", "w.window")
+    Each window becomes a row before it is hashed: Spark compiles that, but not functions over the elements of an array.
+    """
+    kinds = F.array(*(F.struct(F.col(words).alias("words"), F.lit(n).alias("n")) for n in lengths for words in ("words", "named")))
+    each = rows.select(key, F.explode(kinds).alias("kind")).select(key, "kind.words", "kind.n")
+    last = F.size("words") - F.col("n")
+    # A filter on the length would make Spark compute the words twice.
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return each.select(key, "words", "n", F.explode(starts).alias("at")).select(key, "at", F.xxhash64("n", F.slice("words", F.col("at") + 1, F.col("n"))).alias("window"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", least_share: float = 0.5) -> DataFrame:
