@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from voclens.llm.staging import staged
 
 WORDS = "on a cold bright morning the old ferry crossed the wide river with nobody aboard except one quiet painter who".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, lang_pred string, kept int"
@@ -21,6 +22,11 @@ def kept(stage, docs, tables_dir=""):
     return {r["doc_id"]: r for r in rows}
 
 
+def test_stages_leave_small_files(spark):
+    files = staged(documents(spark, ["text"])).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_languages(spark):
     english, german = "the cat and the dog are in the house with her", "der Hund und die Katze sind mit ihr in dem Haus"
     texts = [f"{t} {i}" for i in range(40) for t in (english, german)]
