@@ -220,6 +220,17 @@ def test_toxicity_of_odd_texts(spark):
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(frame(spark, ODD), model).collect())
 
 
+def test_training_sends_only_changed_weights():
+    network = fluency.Network.fresh(np.arange(1, 400))
+    old, new = network.flat(), network.flat()
+    new[5::7] += 1
+    pieces = [network.piece(at, 1000) for at in range(0, len(old), 1000)]
+    assert np.concatenate(pieces).tobytes() == old.tobytes()
+    which, values = fluency.changes(new, old)
+    assert len(values) == 4 * len(new[5::7]) and len(which) <= len(old) // 8 + 1
+    assert fluency.changed(old, which, values).tobytes() == new.tobytes()
+
+
 def test_fluent_text_scores_higher(spark):
     rng = random.Random(3)
     cycle = [f"w{i}" for i in range(12)]

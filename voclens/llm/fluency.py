@@ -137,6 +137,14 @@ class Network:
     def flat(self) -> np.ndarray:
         return np.concatenate((self.words.ravel(), self.sides.ravel(), self.forks.ravel()))
 
+    def piece(self, at: int, size: int) -> np.ndarray:
+        """Weights ``at`` to ``at + size`` of ``flat``."""
+        parts = []
+        for table in (self.words, self.sides, self.forks):
+            parts.append(table.reshape(-1)[max(at, 0) : max(at + size, 0)])
+            at -= table.size
+        return np.concatenate(parts)
+
     def filled(self, values: np.ndarray) -> "Network":
         a, b = self.words.size, self.words.size + self.sides.size
         return Network(self.tree, values[:a].reshape(self.words.shape), values[a:b].reshape(self.sides.shape), values[b:].reshape(self.forks.shape))
@@ -176,6 +184,18 @@ class Network:
         self.sides += turn
 
 
+def changes(new: np.ndarray, old: np.ndarray) -> tuple[bytes, bytes]:
+    """Which weights differ, as bits, and their new values."""
+    return np.packbits(new != old).tobytes(), new[new != old].tobytes()
+
+
+def changed(old: np.ndarray, which: bytes, values: bytes) -> np.ndarray:
+    """The new weights, from the old ones and their ``changes``."""
+    new = old.copy()
+    new[np.unpackbits(np.frombuffer(which, np.uint8), count=len(old)).astype(bool)] = np.frombuffer(values, np.float32)
+    return new
+
+
 def _padded(texts: list, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of texts as word classes with edges around each text: first text, classes, positions of words, their text, and their hashes."""
     data = [as_bytes(t.lower()) if isinstance(t, str) else b"" for t in texts]
@@ -237,15 +257,18 @@ def train_network(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: in
                         own.learn(words, some[i : i + batch], rate, shares)
                     n += len(some)
             if n:
-                weights = own.flat()
+                # A task meets a part of the vocabulary, and only what that changed is sent.
+                weights, before = own.flat(), start.flat()
                 for i in range(0, len(weights), PIECE):
-                    yield pd.DataFrame({"at": [i], "weights": [weights[i : i + PIECE].tobytes()], "n": [n]})
+                    which, values = changes(weights[i : i + PIECE], before[i : i + PIECE])
+                    yield pd.DataFrame({"at": [i], "which": [which], "weights": [values], "n": [n]})
 
-        def mean(pieces: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(w, np.float32) * float(n) for w, n in zip(pieces["weights"], pieces["n"], strict=True))
+        def mean(pieces: pd.DataFrame, *, shared: Broadcast = shared) -> pd.DataFrame:
+            before = shared.value[2].piece(int(pieces["at"].iloc[0]), PIECE)
+            total = sum(changed(before, *change) * float(n) for *change, n in zip(pieces["which"], pieces["weights"], pieces["n"], strict=True))
             return pd.DataFrame({"at": pieces["at"][:1], "weights": [(total / pieces["n"].sum()).astype(np.float32).tobytes()]})
 
-        learned = docs.select(F.col(text).alias("text")).mapInPandas(learn, "at long, weights binary, n long")
+        learned = docs.select(F.col(text).alias("text")).mapInPandas(learn, "at long, which binary, weights binary, n long")
         means = learned.groupBy("at").applyInPandas(mean, "at long, weights binary").toPandas()
         shared.destroy()
         if len(means):
