@@ -1,5 +1,6 @@
 """A labelling run that stops does not pay twice for the replies it has."""
 
+import time
 from collections import Counter
 
 import pytest
@@ -61,6 +62,27 @@ def test_saved_calls_are_read_once_and_not_for_each_part(spark, scratch, monkeyp
     assert len(reads) == 2
 
 
+class StopsLate:
+    """Made up for the test: the reply for id 0 comes late and ends its task, since it is no text."""
+
+    def __call__(self):
+        def complete(prompt, row):
+            if row["id"] == 0:
+                time.sleep(3)
+                return 0
+            return GOOD
+
+        return complete
+
+
+def test_ended_tasks_keep_their_calls_when_the_job_stops(spark, scratch):
+    rows = spark.createDataFrame([(i, "t") for i in range(40)], "id long, text string")
+    with pytest.raises(Exception, match="PythonException|strip"):
+        S.saving_labeller(StopsLate(), f"{scratch}/calls", rows_per_save=40, backoff_seconds=0)(rows)
+    saved = {r["feedback_id"] for r in S.read_calls(spark, f"{scratch}/calls").collect()}
+    assert saved and 0 not in saved
+
+
 def test_saved_attempts_count_even_if_they_failed(spark, scratch):
     rows = spark.createDataFrame([(2, "t"), (18, "t")], "id long, text string")
     at = F.lit("2025-01-01").cast("timestamp_ntz")

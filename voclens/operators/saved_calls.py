@@ -1,7 +1,8 @@
 """Labelling that keeps every reply of the model, so that a run that stopped does not pay for it twice.
 
 The calls lie in a folder on shared storage, in the form of the model-call log.
-They are written while the run goes on, a bounded number of rows at a time.
+They are written while the run goes on: each task saves its calls as it ends, and
+the tasks that run at the same time have a bounded number of rows together.
 """
 
 import datetime as dt
@@ -19,8 +20,10 @@ from voclens.plans.replies import first_valid_reply
 from voclens.schema import LABEL_COLUMNS, MAX_ATTEMPTS, REPLY_SCHEMA
 from voclens.sources.store import new_run_folder, read_or_empty
 
-#: Rows whose calls are saved together: what a stop can cost at most.
+#: Rows whose calls are being made at the same time: about what a stop can cost at most.
 ROWS_PER_SAVE = 20_000
+#: What a task has written counts when the task ends, also if the job stops later.
+SAVED_BY_TASK = ("mapreduce.fileoutputcommitter.algorithm.version", "2")
 
 
 def read_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,20 +84,22 @@ def saving_labeller(backend_factory: BackendFactory, folder: str, rows_per_save:
 
     def label(rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
-        root, tasks = new_run_folder(spark, "to-label"), spark.sparkContext.defaultParallelism
+        root, tasks = new_run_folder(spark, "to-label"), min(spark.sparkContext.defaultParallelism, rows_per_save)
         rows.write.parquet(f"{root}/rows")
         rows = spark.read.schema(rows.schema).parquet(f"{root}/rows")
         parts = -(-rows.count() // rows_per_save)
         if parts:
-            # Rows meet the calls saved before once, and lie apart by part: making the calls of one part reads no other.
+            # Rows meet the calls saved before once, and lie apart by job. Jobs double in size: a backend
+            # that does not work shows early, and the fixed costs of a job hardly count.
             wanted = rows.select(F.col("id").alias("feedback_id"))
-            part, spread = F.pmod(F.xxhash64("id"), F.lit(parts)), F.pmod(F.hash("id"), F.lit(tasks))
-            known = with_saved_calls(rows, read_calls(spark, folder).join(wanted, "feedback_id", "left_semi")).withColumn("_part", part)
-            known.repartition(max(parts, tasks), "_part", spread).write.partitionBy("_part").parquet(f"{root}/parts")
-            schema = known.drop("_part").schema
-            for number in range(parts):
-                some = read_or_empty(spark, f"{root}/parts/_part={number}", schema)
-                missing_calls(some, None, backend_factory, backoff_seconds, concurrency).write.mode("append").parquet(folder)
+            part = F.pmod(F.xxhash64("id"), F.lit(parts)) + 1
+            known = with_saved_calls(rows, read_calls(spark, folder).join(wanted, "feedback_id", "left_semi"))
+            known.withColumn("_job", F.length(F.bin(part))).write.partitionBy("_job").parquet(f"{root}/jobs")
+            for job in range(1, parts.bit_length() + 1):
+                parts_here = min(2**job - 1, parts) - 2 ** (job - 1) + 1
+                some = read_or_empty(spark, f"{root}/jobs/_job={job}", known.schema).repartition(parts_here * tasks, "id")
+                made = missing_calls(some, None, backend_factory, backoff_seconds, concurrency)
+                made.write.mode("append").option(*SAVED_BY_TASK).parquet(folder)
         asked = read_calls(spark, folder).join(rows.select(F.col("id").alias("feedback_id")), "feedback_id", "left_semi")
         return first_valid_reply(asked).where("processing_failed = 0").select(F.col("feedback_id").alias("id"), *LABEL_COLUMNS)
 
