@@ -24,7 +24,8 @@ TS_CASES = [
     "2025-03-04T10:00+24:00", "0000-01-01", "2025-13-01", "2025-00-10", "2025-03-04t10:00", "2025-03-04  10:00",
     "2025-03-04\n", "2025-03-04\u2028", "2025-03-04T10:00\r\n", "2025-03-04T10:00:00.", "yesterday", "n/a", "",
 ]
-TEXT_CASES = [None, "", "   ", " a\tb\r\nc ", "a\u00a0\u00a0b", "x\u200by", "a\u001fb", "\u3000a\u2028b\u0085",
+TEXT_CASES = [None, "", "a \u00a0b", "a  \u00e9 \u00e9", "a \u2028 ~ !", "\u00e9 \u0085", "a \U0001f600  b", "a \x7f b", "~ \t ~", "a b ",
+              "   ", " a\tb\r\nc ", "a\u00a0\u00a0b", "x\u200by", "a\u001fb", "\u3000a\u2028b\u0085",
               "soft\u00adhyphen", "\ufeffbom", "a\x00b", "  lead", "trail\n\n"]
 
 
