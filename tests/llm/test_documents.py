@@ -244,6 +244,23 @@ def test_fluent_text_scores_higher(spark):
     assert found[900].n_words == 0 and found[900].log_likelihood == 0 and found[900].mean_log_likelihood is None
 
 
+def test_many_partitions_train_few_networks(spark):
+    docs = spark.range(1000).selectExpr("'a b' text").repartition(300)
+    few = fluency.for_training(docs)
+    assert few.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert few.count() == 1000
+
+
+def test_ways_turn_off_as_often_as_the_counts_say():
+    """A fresh network gives each class its share of the running words, above and below the upper forks."""
+    counts = np.arange(1, 400)
+    network = fluency.Network.fresh(counts)
+    words = np.full(7 * 399 + 3, 399)
+    at = np.arange(399) * 7 + 3
+    words[at] = np.arange(399)
+    assert np.exp(network.predict(words, at)) == pytest.approx(counts / counts.sum(), rel=1e-3)
+
+
 def test_chances_of_words_add_up(spark):
     """Every word has its own chance, also a rare one, and all chances together are 1."""
     rng = random.Random(5)

@@ -69,8 +69,15 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Tree:
-    """Ways from the root to each class: the way to class ``c`` is ``forks[starts[c]:starts[c + 1]]``, with 1 in ``turns`` for right and -1 for left."""
+    """Ways from the root to each class.
 
+    Most words turn off within the first forks, which are the last ones in order: row ``exits[c]`` of ``upper``
+    has the turns of class ``c`` at the last ``upper.shape[1]`` forks, 1 for right, -1 for left and 0 where it does
+    not pass. From there on its way is ``forks[starts[c]:starts[c + 1]]``, with its turns in ``turns``.
+    """
+
+    exits: np.ndarray
+    upper: np.ndarray
     starts: np.ndarray
     forks: np.ndarray
     turns: np.ndarray
@@ -79,7 +86,7 @@ class Tree:
     lean: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> "Tree":
+    def of(cls, counts: np.ndarray, upper: int = 64) -> "Tree":
         """The tree with the shortest ways for these counts, by Huffman's method."""
         size = len(counts)
         heap = [(max(int(n), 1), i) for i, n in enumerate(counts)]
@@ -90,25 +97,41 @@ class Tree:
             a, i = heapq.heappop(heap)
             b, j = heapq.heapreplace(heap, (a + heap[0][0], size + fork))
             above[[i, j]], turn[i], left[fork], right[fork] = size + fork, -1, a, b
-        leaves, at, steps = np.arange(size), np.arange(size), []
+        upper = min(upper, size - 1)
+        # Two rows for each upper fork: the way to it, and then left or right.
+        first, table = 2 * size - 1 - upper, np.zeros((2 * upper, upper), np.float32)
+        row = lambda node: 2 * (above[node] - first) + (turn[node] > 0)
+        for node in range(2 * size - 2, first - 1, -1):
+            if node < 2 * size - 2:
+                table[2 * (node - first) : 2 * (node - first) + 2] = table[row(node)]
+            table[2 * (node - first) : 2 * (node - first) + 2, node - first] = -1, 1
+        leaves, at, steps, exits = np.arange(size), np.arange(size), [], np.zeros(size, np.int32)
         while len(leaves):
+            out = above[at] >= first
+            exits[leaves[out]] = row(at[out])
+            leaves, at = leaves[~out], at[~out]
             steps.append((leaves, above[at] - size, turn[at]))
-            up = above[at] < 2 * size - 2
-            leaves, at = leaves[up], above[at][up]
+            at = above[at]
         leaves, forks, turns = (np.concatenate(c) for c in zip(*steps, strict=True))
         order = np.argsort(leaves, kind="stable")
-        return cls(np.searchsorted(leaves[order], np.arange(size + 1)), forks[order].astype(np.int32), turns[order].astype(np.int8), (left + right).astype(np.float32), np.log(right / left))
-
-    def ways(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forks and turns to all these classes, one way behind the other, and where each way begins."""
-        first, steps = self.starts[classes], self.starts[classes + 1] - self.starts[classes]
+        starts = np.searchsorted(leaves[order], np.arange(size + 1))
+        return cls(exits, table, starts, forks[order].astype(np.int32), turns[order].astype(np.int8), (left + right).astype(np.float32), np.log(right / left))
+
+    def ways(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Which of these classes lie below the upper forks; the forks and turns from there on, one way behind the other, where each begins, and its length."""
+        steps = self.starts[classes + 1] - self.starts[classes]
+        deep = np.flatnonzero(steps)
+        steps = steps[deep]
         begin = np.cumsum(steps) - steps
-        at = np.arange(steps.sum()) + np.repeat(first - begin, steps)
-        return self.forks[at], self.turns[at], begin
+        at = np.arange(steps.sum()) + np.repeat(self.starts[classes[deep]] - begin, steps)
+        return deep, self.forks[at], self.turns[at], begin, steps
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each of ``values`` to its row; rows may repeat."""
+    if table.shape[1] % 2 == 0:
+        # As complex numbers, two weights are added at once.
+        table, values = table.view(np.complex64), values.view(np.complex64)
     width = table.shape[1]
     np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
 
@@ -149,41 +172,78 @@ class Network:
         a, b = self.words.size, self.words.size + self.sides.size
         return Network(self.tree, values[:a].reshape(self.words.shape), values[a:b].reshape(self.sides.shape), values[b:].reshape(self.forks.shape))
 
-    def _hidden(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The hidden layer at the positions ``at`` of a padded text, with a 1 behind it for the bias."""
-        hidden = np.ones((len(at), self.forks.shape[1]), np.float32)
-        hidden[:, :-1] = np.einsum("noh,oh->nh", self.words[words[at[:, None] + _OFFSETS]], self.sides)
+    def _hidden(self, beside: np.ndarray) -> np.ndarray:
+        """The hidden layer for the weights of the words beside each position, with a 1 behind it for the bias."""
+        hidden = np.ones((len(beside), self.forks.shape[1]), np.float32)
+        hidden[:, :-1] = np.einsum("noh,oh->nh", beside, self.sides)
         np.tanh(hidden[:, :-1], out=hidden[:, :-1])
         return hidden
 
     def predict(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log-chance of the class that stands at each of the positions ``at`` of a padded text."""
-        forks, turns, begin = self.tree.ways(words[at])
-        hidden = np.repeat(self._hidden(words, at), np.diff(begin, append=len(forks)), axis=0)
-        lean = np.einsum("nh,nh->n", hidden, self.forks[forks]) * turns
-        return -np.add.reduceat(np.logaddexp(0, -lean), begin, dtype=np.float64)
+        classes, tree = words[at], self.tree
+        hidden = self._hidden(self.words.take(words[at[:, None] + _OFFSETS], axis=0))
+        turns = tree.upper.take(tree.exits[classes], axis=0)
+        lean = hidden @ self.forks[len(self.forks) - turns.shape[1] :].T
+        lean *= turns
+        # Forks that a way does not pass have lean 0 and no part in its chance.
+        logs = -np.einsum("nk,nk->n", _cost(lean), np.abs(turns)).astype(np.float64)
+        deep, forks, turns, begin, steps = tree.ways(classes)
+        if len(deep):
+            lean = np.einsum("nh,nh->n", hidden.take(np.repeat(deep, steps), axis=0), self.forks.take(forks, axis=0)) * turns
+            logs[deep] -= np.add.reduceat(_cost(lean), begin, dtype=np.float64)
+        return logs
 
     def learn(self, words: np.ndarray, at: np.ndarray, rate: float, shares: np.ndarray) -> None:
         """One step of gradient descent on the words at ``at``; ``shares`` has the part of each class in the running words.
 
         A row that many words of the batch use moves by about the mean of what they ask for.
         """
-        forks, turns, begin = self.tree.ways(words[at])
-        short = self._hidden(words, at)
-        hidden, weights = np.repeat(short, np.diff(begin, append=len(forks)), axis=0), self.forks[forks]
-        pull = turns / (1 + np.exp(np.minimum(np.einsum("nh,nh->n", hidden, weights) * turns, np.float32(60))))
-        weights *= pull[:, None]
-        back = np.add.reduceat(weights[:, :-1], begin, axis=0) * (1 - short[:, :-1] ** 2) * np.float32(rate)
-        many = np.float32(len(at) / self.tree.below[-1])
-        hidden *= (np.float32(rate) * pull / np.maximum(1, self.tree.below[forks] * many))[:, None]
-        _add_rows(self.forks, forks, hidden)
-        beside = words[at[:, None] + _OFFSETS]
-        turn = np.einsum("nh,noh->oh", back, self.words[beside]) / np.float32(len(at))
-        step = back[:, None] * self.sides / np.maximum(1, shares[beside] * np.float32(beside.size))[:, :, None]
-        _add_rows(self.words, beside.ravel(), step.reshape(beside.size, -1))
+        classes, tree, beside = words[at], self.tree, words[at[:, None] + _OFFSETS]
+        near = self.words.take(beside, axis=0)
+        hidden = self._hidden(near)
+        many = np.float32(len(at) / tree.below[-1])
+        turns = tree.upper.take(tree.exits[classes], axis=0)
+        upper = self.forks[len(self.forks) - turns.shape[1] :]
+        pull = _pull(hidden @ upper.T, turns)
+        back = pull @ upper[:, :-1]
+        moves = (pull.T @ hidden) * (np.float32(rate) / np.maximum(1, tree.below[len(self.forks) - len(upper) :] * many))[:, None]
+        deep, forks, turns, begin, steps = tree.ways(classes)
+        if len(deep):
+            short, weights = hidden.take(np.repeat(deep, steps), axis=0), self.forks.take(forks, axis=0)
+            pull = _pull(np.einsum("nh,nh->n", short, weights), turns)
+            weights *= pull[:, None]
+            back[deep] += np.add.reduceat(weights, begin, axis=0)[:, :-1]
+            short *= (np.float32(rate) * pull / np.maximum(1, tree.below[forks] * many))[:, None]
+            _add_rows(self.forks, forks, short)
+        upper += moves
+        back *= (1 - hidden[:, :-1] ** 2) * np.float32(rate)
+        turn = np.einsum("nh,noh->oh", back, near) / np.float32(len(at))
+        np.multiply(back[:, None], self.sides, out=near)
+        near /= np.maximum(1, shares[beside] * np.float32(beside.size))[:, :, None]
+        _add_rows(self.words, beside.ravel(), near.reshape(beside.size, -1))
         self.sides += turn
 
 
+def _cost(lean: np.ndarray) -> np.ndarray:
+    """``log(1 + exp(-lean))``, also for numbers whose exponential is too large."""
+    cost = np.abs(lean)
+    np.exp(np.negative(cost, out=cost), out=cost)
+    cost += 1
+    np.log(cost, out=cost)
+    cost -= np.minimum(lean, 0)
+    return cost
+
+
+def _pull(lean: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """How much each fork should lean further towards its turn."""
+    lean *= turns
+    np.minimum(lean, np.float32(60), out=lean)
+    np.exp(lean, out=lean)
+    lean += 1
+    return np.divide(turns, lean, out=lean)
+
+
 def changes(new: np.ndarray, old: np.ndarray) -> tuple[bytes, bytes]:
     """Which weights differ, as bits, and their new values."""
     return np.packbits(new != old).tobytes(), new[new != old].tobytes()
@@ -237,6 +297,15 @@ def count_words(docs: DataFrame, text: str, least: int) -> Vocabulary:
     return replace(vocabulary, counts=np.concatenate((vocabulary.counts, shared)), rare_words=others.where("n > 1"))
 
 
+def for_training(docs: DataFrame) -> DataFrame:
+    """The documents in one partition for each core at most.
+
+    Each partition trains a network of its own and sends it. With a partition for every few MB of text, both the
+    number of networks and their size would grow with the corpus.
+    """
+    return docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def train_network(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: int = 2, masked: int = 2, rate: float = 0.1, batch: int = 1024) -> Network:
     """Train on every document; each round predicts another one of every ``masked`` words, so ``masked`` rounds predict them all."""
     network, vocabulary = Network.fresh(vocabulary.counts), vocabulary.for_tasks()
@@ -268,7 +337,7 @@ def train_network(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: in
             total = sum(changed(before, *change) * float(n) for *change, n in zip(pieces["which"], pieces["weights"], pieces["n"], strict=True))
             return pd.DataFrame({"at": pieces["at"][:1], "weights": [(total / pieces["n"].sum()).astype(np.float32).tobytes()]})
 
-        learned = docs.select(F.col(text).alias("text")).mapInPandas(learn, "at long, which binary, weights binary, n long")
+        learned = for_training(docs.select(F.col(text).alias("text"))).mapInPandas(learn, "at long, which binary, weights binary, n long")
         means = learned.groupBy("at").applyInPandas(mean, "at long, weights binary").toPandas()
         shared.destroy()
         if len(means):
